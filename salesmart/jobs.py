@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts
+from salesmart.operators import analysis, baskets, customers, marts, quality, sketches
+from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.tables import sales_tables
 
 
@@ -58,3 +59,230 @@ def revenue_by_product_month(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_revenue(sales_tables(spark, root).purchases)
+
+
+# Analyses ------------------------------------------------------------------------------------
+
+def find_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Pending orders of January 2024 with customer and product details."""
+    t = sales_tables(spark, root)
+    return analysis.find_orders(t.purchases, t.buyers, t.goods, status="pending",
+                                start="2024-01-01", end="2024-01-31")
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.customer_summary(t.purchases, t.buyers)
+
+
+def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.status_breakdown(sales_tables(spark, root).purchases)
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.top_products(t.purchases, t.goods)
+
+
+def least_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.least_selling_products(t.purchases, t.goods)
+
+
+def monthly_change(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.monthly_change(monthly_trend(spark, root))
+
+
+def year_over_year_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.year_over_year(monthly_trend(spark, root))
+
+
+def rolling_three_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.rolling_revenue(monthly_trend(spark, root), 3)
+
+
+def running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.running_revenue(monthly_trend(spark, root))
+
+
+def region_share(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.region_share(t.purchases, t.buyers)
+
+
+def product_share(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.product_share(t.purchases, t.goods)
+
+
+def rollup_region_month(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.rollup_region_month(t.purchases, t.buyers)
+
+
+def cube_region_category(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.cube_region_category(t.purchases, t.buyers, t.goods)
+
+
+def region_month_pivot(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.region_month_pivot(t.purchases, t.buyers)
+
+
+def discount_vs_list(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.discount_vs_list(t.purchases, t.goods)
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.price_outliers(sales_tables(spark, root).purchases)
+
+
+def order_value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.order_value_histogram(sales_tables(spark, root).purchases)
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.order_value_percentiles(t.purchases, t.buyers)
+
+
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.mart_reconciliation(t.purchases, t.buyers, t.goods)
+
+
+def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.customers_without_orders(t.purchases, t.buyers)
+
+
+def unsold_products(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.unsold_products(t.purchases, t.goods)
+
+
+def top_customers_per_region(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.top_customers_per_region(t.purchases, t.buyers)
+
+
+def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.top_products_per_category(t.purchases, t.goods)
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return analysis.revenue_forecast(t.purchases, t.buyers)
+
+
+def late_orders(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.late_orders(sales_tables(spark, root).purchases)
+
+
+def late_row_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.late_row_restatement(sales_tables(spark, root).purchases)
+
+
+# Customers -----------------------------------------------------------------------------------
+
+def distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return customers.distinct_customers_by_month(sales_tables(spark, root).purchases)
+
+
+def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return customers.signup_cohorts(t.buyers, t.purchases)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_retention(sales_tables(spark, root).purchases)
+
+
+def first_order_lag(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return customers.first_order_lag(t.buyers, t.purchases)
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_rate(sales_tables(spark, root).purchases)
+
+
+def order_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.order_gaps(sales_tables(spark, root).purchases)
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.rfm_scores(sales_tables(spark, root).purchases)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return customers.customer_segments(sales_tables(spark, root).purchases)
+
+
+def co_purchased_products(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.co_purchased_products(sales_tables(spark, root).purchases)
+
+
+# Sketches ------------------------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(sales_tables(spark, root).purchases)
+
+
+def approx_distinct_products_by_region(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return sketches.approx_distinct_products_by_region(t.purchases, t.buyers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return sketches.approx_order_value_quantiles(t.purchases, t.buyers)
+
+
+def heavy_hitter_customers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_customers(sales_tables(spark, root).purchases)
+
+
+# Data quality --------------------------------------------------------------------------------
+
+def contract_check(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return quality.contract_check(t.purchases, t.buyers, t.goods, t.allowed_values)
+
+
+def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return quality.orphan_orders(t.purchases, t.buyers, t.goods)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return quality.duplicate_keys({"orders": (t.purchases, "order_id"), "customers": (t.buyers, "customer_id"),
+                                   "products": (t.goods, "product_id")})
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.exact_duplicate_rows(sales_tables(spark, root).purchases)
+
+
+def dedup_orders(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedup_rows(sales_tables(spark, root).purchases)
+
+
+def status_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return quality.status_variants(t.purchases, t.allowed_values)
+
+
+def region_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return quality.region_variants(t.buyers, t.allowed_values)
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_tables(spark, root)
+    return quality.column_profile({"purchases": t.purchases, "buyers": t.buyers, "goods": t.goods})

@@ -21,4 +21,9 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys])
-    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    if how in ("full", "outer", "full_outer", "fullouter", "right", "right_outer", "rightouter"):
+        others = [c for c in joined.columns if c not in keys and not c.startswith("__r_")]
+        joined = joined.select(*[F.coalesce(F.col(k), F.col(f"__r_{k}")).alias(k) for k in keys], *others)
+        return joined
+    return joined.drop(*[f"__r_{k}" for k in keys])
