@@ -74,7 +74,7 @@ def parse_date(text: Column) -> Column:
     m = F.lpad(F.regexp_extract(t, DATE_PATTERN, 2), 2, "0")
     d = F.lpad(F.regexp_extract(t, DATE_PATTERN, 3), 2, "0")
     return F.when(t.rlike(DATE_PATTERN),
-                  F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def typed(text: Column, data_type: T.DataType) -> Column:

@@ -9,10 +9,15 @@ keep state write under the session's shared work folder (see :mod:`salesmart.ses
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart import schemas
 from salesmart.operators import analysis, baskets, customers, marts, quality, sketches
-from salesmart.session import ensure_checkpoint_dir
-from salesmart.sources.tables import sales_tables
+from salesmart.plans import publish, refresh, serving, tables
+from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id
+from salesmart.sources import delimited
+from salesmart.sources.catalog import declare_sources, ensure_namespace, table_row_counts
+from salesmart.sources.tables import sales_tables, table_path
 
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -286,3 +291,139 @@ def region_variants(spark: SparkSession, root: str) -> DataFrame:
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     t = sales_tables(spark, root)
     return quality.column_profile({"purchases": t.purchases, "buyers": t.buyers, "goods": t.goods})
+
+
+# Delivered files -----------------------------------------------------------------------------
+
+def scan_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+    return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "orders")
+
+
+def scan_customers_csv(spark: SparkSession, root: str) -> DataFrame:
+    return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "customers")
+
+
+def scan_products_csv(spark: SparkSession, root: str) -> DataFrame:
+    return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "products")
+
+
+def scan_orders_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
+    return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "orders", quoted=True)
+
+
+# Current-state tables ------------------------------------------------------------------------
+
+def _merged_twice(spark: SparkSession, root: str, table: str, key: str) -> DataFrame:
+    """Upsert a raw table into a fresh current-state table, then upsert the same rows again."""
+    rows = getattr(sales_tables(spark, root), table)
+    path = new_run_dir(spark, f"current_{table}")
+    tables.merge_latest(spark, path, rows, key)
+    version = tables.merge_latest(spark, path, rows, key)
+    return spark.read.parquet(version)
+
+
+def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_twice(spark, root, "purchases", "order_id")
+
+
+def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_twice(spark, root, "buyers", "customer_id")
+
+
+def current_products(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_twice(spark, root, "goods", "product_id")
+
+
+def current_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """The regional mart over current orders and current customers."""
+    t = sales_tables(spark, root)
+    orders = analysis.latest_rows(t.purchases, "order_id")
+    people = analysis.latest_rows(t.buyers, "customer_id")
+    return marts.revenue_by_region(orders, people)
+
+
+# Publishing and the daily job ----------------------------------------------------------------
+
+def _parquet_sources(root: str) -> dict[str, str]:
+    return {"orders": table_path(root, "purchases"), "customers": table_path(root, "buyers"),
+            "products": table_path(root, "goods")}
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job over the typed raw tables, published under a fresh work folder."""
+    tag = new_run_id()
+    out = new_run_dir(spark, "full_refresh")
+    return refresh.full_refresh(spark, _parquet_sources(root), out, fmt="parquet",
+                                raw_namespace=f"sales_{tag}", mart_namespace=f"sales_processed_{tag}")
+
+
+def publish_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Publish an older regional mart (orders before 2024), replace it with the full one, read it back."""
+    t = sales_tables(spark, root)
+    out = new_run_dir(spark, "publish")
+    ns = f"sales_processed_{new_run_id()}"
+    ensure_namespace(spark, ns, f"{out}/_catalog")
+    table = f"{ns}.revenue_by_region"
+    older = t.purchases.where(F.col("order_date") < F.lit("2024-01-01").cast("date"))
+    publish.publish(spark, marts.revenue_by_region(older, t.buyers), table, out)
+    publish.publish(spark, marts.revenue_by_region(t.purchases, t.buyers), table, out)
+    return spark.table(table)
+
+
+def serve_raw_views(spark: SparkSession, root: str) -> DataFrame:
+    """Raw orders, customers and products as views of a serving namespace (created twice)."""
+    tag = new_run_id()
+    out = new_run_dir(spark, "serve")
+    raw = declare_sources(spark, f"sales_{tag}", _parquet_sources(root), schemas.FEEDS, fmt="parquet",
+                          location=f"{out}/_catalog/raw")
+    for _ in range(2):
+        views = serving.serve_raw_views(spark, f"sales_raw_{tag}", raw, location=f"{out}/_catalog/serving")
+    return table_row_counts(spark, views, label="view_name")
+
+
+def _served(spark: SparkSession, root: str) -> str:
+    """Publish the marts and the raw views under one tag; returns the tag."""
+    tag = new_run_id()
+    out = new_run_dir(spark, "adhoc")
+    refresh.full_refresh(spark, _parquet_sources(root), out, fmt="parquet",
+                         raw_namespace=f"sales_{tag}", mart_namespace=f"sales_processed_{tag}")
+    raw = {name: f"sales_{tag}.{name}" for name in ("orders", "customers", "products")}
+    serving.serve_raw_views(spark, f"sales_raw_{tag}", raw, location=f"{out}/_catalog/serving")
+    return tag
+
+
+def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per status from the raw views beside the published regional revenue totals."""
+    tag = _served(spark, root)
+    sql = f"""
+        SELECT o.status, COUNT(o.order_id) AS orders,
+               (SELECT SUM(total_revenue) FROM sales_processed_{tag}.revenue_by_region) AS mart_revenue
+        FROM sales_raw_{tag}.orders o
+        GROUP BY o.status"""
+    return serving.run_sql(spark, sql)
+
+
+def fetch_sql_result(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 records of the completed orders from the raw views, as JSON, or an error row."""
+    tag = _served(spark, root)
+    sql = f"SELECT order_id, status, quantity * unit_price AS amount FROM sales_raw_{tag}.orders WHERE status = 'completed'"
+    return serving.fetch_frame(spark, sql, max_rows=100)
+
+
+def write_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Order history partitioned by month, with the last two months rewritten in place."""
+    rows = sales_tables(spark, root).purchases
+    path = new_run_dir(spark, "orders_by_month")
+    tables.write_by_month(rows, path)
+    tables.rewrite_months(rows, path, ["2025-11", "2025-12"])
+    return tables.rows_per_month(spark, path)
+
+
+def validate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with its failed rules, written split into clean and quarantine tables."""
+    t = sales_tables(spark, root)
+    checked = quality.validate_orders(t.purchases, t.allowed_values)
+    out = new_run_dir(spark, "validate_orders")
+    tables.split_validated(checked, f"{out}/clean", f"{out}/quarantine")
+    clean = spark.read.parquet(f"{out}/clean").withColumn("reasons", F.array().cast("array<string>"))
+    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))

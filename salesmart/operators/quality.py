@@ -209,7 +209,7 @@ SELECT *, list_filter([
     CASE WHEN customer_id IS NULL THEN 'null_customer_id' END,
     CASE WHEN order_date IS NULL THEN 'null_order_date' END,
     CASE WHEN order_id IS NULL THEN 'null_order_id' END,
-    CASE WHEN product_id IS NULL THEN 'null_product_id' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN product_id IS NULL THEN 'null_product_id' END], lambda x: x IS NOT NULL) AS reasons
 FROM purchases
 """
 

@@ -5,7 +5,8 @@ Two entry points share one set of parsing rules (:mod:`salesmart.functions.text`
 * :func:`parse_feed_lines` types lines that are already rows of a table (``feed, file_name,
   line_no, line``), keeping the file name and line number of every row;
 * :func:`read_delimited` reads a folder of delivered files with Spark's CSV reader, which splits
-  large files across tasks and skips the header line of each file, then applies the same typing.
+  large files across tasks, skips the header line of each file and types fields by the same
+  conventions (positional schema, ``\\N`` and empty fields NULL, bad values NULL).
 """
 
 from __future__ import annotations
@@ -37,34 +38,16 @@ def parse_feed_lines(lines: DataFrame, feed: str, schema: T.StructType | None =
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, quoted: bool = False,
                    with_file_name: bool = False) -> DataFrame:
-    """Read a folder of delivered delimited files as a typed table.
+    """Read a folder of delivered delimited files as a typed table with Spark's CSV reader.
 
-    Files are read positionally with the declared schema (the header is skipped, not matched),
-    quotes are ordinary characters unless ``quoted`` is set, short rows get NULLs and extra
-    fields are ignored. Field values are typed with the same rules as :func:`parse_feed_lines`.
-    """
-    raw = read_delimited_text(spark, path, schema, quoted)
-    cols = [text.typed(text.normalise_text(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields]
+    Files are read positionally with the declared schema (the header line of each file is
+    skipped, not matched), quotes are ordinary characters unless ``quoted`` is set, short rows
+    get NULLs, extra fields are ignored and a value that does not fit its type becomes NULL
+    without dropping the row. Large files are split across tasks."""
+    df = spark.read.schema(schema).options(**reader_options(quoted)).csv(path)
     if with_file_name:
-        cols.append(F.col("_metadata.file_path").alias("file_name"))
-    return raw.select(*cols)
-
-
-def read_delimited_text(spark: SparkSession, path: str, schema: T.StructType, quoted: bool = False) -> DataFrame:
-    """The schema's columns as untyped text, split by Spark's CSV reader."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    reader = (spark.read.schema(text_schema)
-              .option("header", "true")
-              .option("sep", ",")
-              .option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .option("recursiveFileLookup", "true"))
-    if quoted:
-        reader = reader.option("quote", '"').option("escape", '"')
-    else:
-        reader = reader.option("quote", "")
-    return reader.csv(path)
+        df = df.select("*", F.col("_metadata.file_path").alias("file_name"))
+    return df
 
 
 def reader_options(quoted: bool = False) -> dict[str, str]:
@@ -74,3 +57,34 @@ def reader_options(quoted: bool = False) -> dict[str, str]:
             "recursiveFileLookup": "true"}
     opts.update({"quote": '"', "escape": '"'} if quoted else {"quote": ""})
     return opts
+
+
+# Reference SQL (DuckDB dialect) stating what each scan of delivered lines returns.
+def _scan_sql(feed: str, schema: T.StructType) -> str:
+    cols = []
+    for i, f in enumerate(schema.fields, 1):
+        v = f"x[{i}]"
+        if isinstance(f.dataType, T.IntegerType):
+            e = f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+        elif isinstance(f.dataType, T.DoubleType):
+            e = (f"CASE WHEN trim({v}) = 'NaN' THEN CAST('NaN' AS DOUBLE) WHEN regexp_full_match(trim({v}), "
+                 f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({v}) AS DOUBLE) END")
+        elif isinstance(f.dataType, T.DateType):
+            e = (f"CASE WHEN regexp_full_match(trim({v}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+                 f"THEN CAST(try_strptime(trim({v}), '%Y-%m-%d') AS DATE) END")
+        else:
+            e = v
+        cols.append(f"{e} AS {f.name}")
+    return f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line
+           FROM landing_lines WHERE feed = '{feed}' AND line_no > 1),
+s AS (SELECT file_name, line_no,
+             list_transform(string_split(line, ','), lambda v: CASE WHEN v = '' OR v = '\\N' THEN NULL ELSE v END) AS x
+      FROM l WHERE line <> '')
+SELECT file_name, line_no, {", ".join(cols)} FROM s
+"""
+
+
+SCAN_ORDERS_CSV_SQL = _scan_sql("orders", schemas.ORDERS)
+SCAN_CUSTOMERS_CSV_SQL = _scan_sql("customers", schemas.CUSTOMERS)
+SCAN_PRODUCTS_CSV_SQL = _scan_sql("products", schemas.PRODUCTS)
