@@ -32,3 +32,13 @@ def co_purchased_products(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     pairs = a.join(b, ["customer_id", "order_date"]).where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
+
+
+# Reference SQL (DuckDB dialect) stating what the pair counts are.
+CO_PURCHASED_PRODUCTS_SQL = """
+WITH i AS (SELECT DISTINCT customer_id, order_date, product_id FROM purchases
+           WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL AND product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS baskets
+FROM i a JOIN i b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 3
+"""
