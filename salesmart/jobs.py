@@ -8,13 +8,15 @@ keep state write under the session's shared work folder (see :mod:`salesmart.ses
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import analysis, baskets, customers, marts, quality, sketches
 from salesmart.plans import publish, refresh, serving, tables
-from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id
+from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id, path_exists
 from salesmart.sources import delimited
 from salesmart.sources.catalog import declare_sources, ensure_namespace, table_row_counts
 from salesmart.sources.tables import sales_tables, table_path
@@ -420,10 +422,10 @@ def write_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Every order row with its failed rules, written split into clean and quarantine tables."""
+    """Every order row with its failed rules, written split into clean and quarantine tables and
+    read back from both."""
     t = sales_tables(spark, root)
     checked = quality.validate_orders(t.purchases, t.allowed_values)
-    out = new_run_dir(spark, "validate_orders")
-    tables.split_validated(checked, f"{out}/clean", f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("reasons", F.array().cast("array<string>"))
-    return clean.unionByName(spark.read.parquet(f"{out}/quarantine"))
+    folders = tables.split_validated(checked, new_run_dir(spark, "validate_orders"))
+    parts = [spark.read.schema(checked.schema).parquet(f) for f in folders.values() if path_exists(spark, f)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], checked.schema)

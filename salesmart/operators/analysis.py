@@ -162,7 +162,8 @@ def with_revenue_share(mart: DataFrame, revenue: str = "total_revenue") -> DataF
     so no step needs the whole mart in one task."""
     total = mart.agg(F.sum(revenue)).scalar()
     nonnull = mart.agg(F.count(revenue)).scalar()
-    ranked = ranking.count_strictly_below(mart, revenue, "__greater", above=True)
+    # Revenues are rounded to cents, so recomputing them gives the same values: no checkpoint needed.
+    ranked = ranking.count_strictly_below(mart, revenue, "__greater", above=True, checkpoint=False)
     share = F.when(total != 0, F.col(revenue) / total)
     rank = F.when(F.col(revenue).isNull(), nonnull + 1).otherwise(F.col("__greater") + 1)
     return ranked.select(*mart.columns, ratio4(share).alias("revenue_share"), rank.cast("int").alias("revenue_rank"))

@@ -15,21 +15,32 @@ def basket_items(orders: DataFrame) -> DataFrame:
             .select("customer_id", "order_date", "product_id").distinct())
 
 
-def co_purchased_products(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
+def co_purchased_products(orders: DataFrame, min_baskets: int = 3, chunk_size: int = 256) -> DataFrame:
     """Unordered product pairs (product_a < product_b) found together in at least ``min_baskets``
     baskets, with the number of such baskets.
 
     A pair can only reach the threshold if each of its products does, so items are first pruned
-    to products present in ``min_baskets`` baskets or more. Pairs are then formed by an equi-join
-    of the pruned items on the basket key, which Spark distributes like any join (adaptive
-    execution splits a very large basket's partition across tasks), and counted with a map-side
-    combined aggregate."""
+    to products present in ``min_baskets`` baskets or more. Each basket's items are then cut into
+    chunks of about ``chunk_size`` by a hash of the product, and pairs are formed per block of two
+    chunks by an equi-join on (basket, block). A small basket is one block; a very large one — a
+    reseller buying thousands of products in a day — is spread over many blocks and so over many
+    tasks, each producing at most ``chunk_size``² pairs, instead of one task producing them all.
+    Pair counts are then summed with a map-side combined aggregate."""
+    basket = ["customer_id", "order_date"]
     items = basket_items(orders)
     frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__b")).where(F.col("__b") >= min_baskets)
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("customer_id", "order_date", F.col("product_id").alias("product_a"))
-    b = kept.select("customer_id", "order_date", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, ["customer_id", "order_date"]).where(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_size)).cast("int").alias("__chunks"))
+    chunked = kept.join(sizes, basket).withColumn("__chunk", F.pmod(F.xxhash64("product_id"), F.col("__chunks")).cast("int"))
+    blocks = chunked.select(*basket, "product_id", "__chunk",
+                            F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)).alias("__other"))
+    blocks = blocks.select(*basket, "product_id", "__chunk",
+                           F.least("__chunk", "__other").alias("__lo"), F.greatest("__chunk", "__other").alias("__hi"))
+    left = blocks.where(F.col("__chunk") == F.col("__lo")).select(*basket, "__lo", "__hi", F.col("product_id").alias("__x"))
+    right = blocks.where(F.col("__chunk") == F.col("__hi")).select(*basket, "__lo", "__hi", F.col("product_id").alias("__y"))
+    pairs = (left.join(right, [*basket, "__lo", "__hi"])
+             .where((F.col("__lo") < F.col("__hi")) | (F.col("__x") < F.col("__y")))
+             .select(F.least("__x", "__y").alias("product_a"), F.greatest("__x", "__y").alias("product_b")))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
 

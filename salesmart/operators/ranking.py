@@ -46,14 +46,16 @@ def with_value_bucket(values: DataFrame, value: str, buckets: int = DEFAULT_BUCK
 
 
 def count_strictly_below(df: DataFrame, value: str, out: str, above: bool = False,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         buckets: int = DEFAULT_BUCKETS, checkpoint: bool = True) -> DataFrame:
     """Add ``out``: how many rows of ``df`` have a non-NULL value strictly below this row's value
     (strictly above with ``above=True``). Rows with a NULL value get NULL.
 
-    The input is checkpointed first: its values are counted and then joined back, and a
-    floating-point aggregate recomputed twice may differ in its last bits between the two."""
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
+    The input is checkpointed first (unless the caller already did): its values are counted and
+    then joined back, and a floating-point aggregate recomputed twice may differ in its last bits
+    between the two."""
+    if checkpoint:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     key = f"__{value}_key"
     keyed = df.withColumn(key, -F.col(value).cast("double") if above else F.col(value).cast("double"))
     counts = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))

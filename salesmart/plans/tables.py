@@ -84,15 +84,28 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, o
 
 # Validation split ------------------------------------------------------------------------------
 
-def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write rows without reasons to the clean table and the others (with reasons) to quarantine;
-    returns (table, rows) for both."""
-    validated.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)
-    validated.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_path)
-    spark = validated.sparkSession
-    clean = spark.read.parquet(clean_path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("clean").alias("table"), "rows")
-    bad = spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("quarantine").alias("table"), "rows")
-    return clean.unionByName(bad)
+def split_validated(validated: DataFrame, out: str) -> dict[str, str]:
+    """Write validated rows once, split by outcome: rows without reasons land in the clean table
+    folder, the others (with their reasons) in the quarantine folder. One pass over the input
+    writes both tables; returns table -> folder."""
+    kind = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    (validated.withColumn("outcome", kind).write.mode("errorifexists").partitionBy("outcome")
+     .option("compression", "snappy").parquet(out))
+    return {"clean": f"{out}/outcome=clean", "quarantine": f"{out}/outcome=quarantine"}
+
+
+def split_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Rows written to each table of a validation split (a missing folder holds no rows)."""
+    from functools import reduce
+
+    parts = []
+    for table, folder in folders.items():
+        if path_exists(spark, folder):
+            n = spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows"))
+        else:
+            n = spark.createDataFrame([(0,)], "rows long")
+        parts.append(n.select(F.lit(table).alias("table"), "rows"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB dialect) stating what the maintained tables hold.

@@ -122,3 +122,29 @@ def test_repartitioning_changes_nothing(frames):
     a = rows(marts.revenue_by_region(orders, customers), lambda r: r)
     b = rows(marts.revenue_by_region(orders.repartition(7, "order_date"), customers.repartition(3)), lambda r: r)
     assert a == b
+
+
+def test_co_purchased_pairs_split_large_baskets(spark):
+    from itertools import combinations
+
+    from salesmart.operators.baskets import co_purchased_products
+    rows = []
+    for day in range(1, 5):
+        for p in range(40 if day < 4 else 7):
+            rows.append((f"O{day}-{p}", "C_BIG", f"P{p:02d}", 1, 1.0, D(2024, 1, day), "completed"))
+        rows.append((f"Q{day}", "C_SMALL", "P00", 1, 1.0, D(2024, 1, day), "completed"))
+        rows.append((f"R{day}", "C_SMALL", "P01", 1, 1.0, D(2024, 1, day), "pending"))
+    orders = spark.createDataFrame(rows, schemas.ORDERS)
+    baskets = {}
+    for o, c, p, _, _, d, s in rows:
+        if s == "completed":
+            baskets.setdefault((c, d), set()).add(p)
+    expect = {}
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            expect[(a, b)] = expect.get((a, b), 0) + 1
+    expect = {k: v for k, v in expect.items() if v >= 3}
+    for chunk in (256, 8, 3):
+        got = {(r["product_a"], r["product_b"]): r["baskets"]
+               for r in co_purchased_products(orders, chunk_size=chunk).collect()}
+        assert got == expect, chunk

@@ -46,7 +46,9 @@ def test_rewrite_months_touches_only_those_partitions(spark):
 
 
 def test_split_validated_keeps_every_row(spark):
-    out = tempfile.mkdtemp(prefix="salesmart-split-")
+    out = tempfile.mkdtemp(prefix="salesmart-split-") + "/v"
     rows = spark.createDataFrame([("O1", []), ("O2", ["bad_status"]), ("O3", [])], "order_id string, reasons array<string>")
-    counts = {r["table"]: r["rows"] for r in tables.split_validated(rows, f"{out}/clean", f"{out}/q").collect()}
+    folders = tables.split_validated(rows, out)
+    counts = {r["table"]: r["rows"] for r in tables.split_counts(spark, folders).collect()}
     assert counts == {"clean": 2, "quarantine": 1}
+    assert [r["order_id"] for r in spark.read.parquet(folders["quarantine"]).collect()] == ["O2"]
