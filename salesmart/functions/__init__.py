@@ -2,6 +2,10 @@
 
 from salesmart.functions.measures import (
     COMPLETED,
+    avg_order_value,
+    total_orders,
+    total_revenue,
+    units_sold,
     is_completed,
     money,
     month_from_index,
@@ -15,6 +19,10 @@ from salesmart.functions.measures import (
 
 __all__ = [
     "COMPLETED",
+    "avg_order_value",
+    "total_orders",
+    "total_revenue",
+    "units_sold",
     "is_completed",
     "money",
     "month_from_index",

@@ -62,3 +62,25 @@ def month_from_index(idx: str | Column) -> Column:
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den, NULL when the denominator is 0 or NULL (ANSI-safe)."""
     return F.try_divide(col(num), col(den))
+
+
+# The mart measures, as aggregate expressions over order rows.
+
+def total_orders() -> Column:
+    """Orders with a non-NULL id; repeats count, nothing is deduplicated."""
+    return F.count("order_id")
+
+
+def units_sold() -> Column:
+    """Sum of non-NULL quantities; NULL if there are none."""
+    return F.sum("quantity")
+
+
+def total_revenue() -> Column:
+    """Sum of non-NULL order amounts, rounded once to cents; NULL if there are none."""
+    return money(F.sum(order_amount()))
+
+
+def avg_order_value() -> Column:
+    """Mean of the non-NULL order amounts (not revenue ÷ orders), rounded to cents."""
+    return money(F.avg(order_amount()))

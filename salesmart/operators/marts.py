@@ -17,7 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import is_completed, money, month_of, order_amount, safe_ratio
+from salesmart.functions import (
+    is_completed,
+    money,
+    month_of,
+    order_amount,
+    safe_ratio,
+    total_orders,
+    total_revenue,
+    units_sold,
+)
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "unit_price", "order_date", "status"]
 
@@ -41,17 +50,25 @@ def completed_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Inner equi-join of order rows to customer rows on ``customer_id``, adding ``region``."""
+    return orders.join(customers.select("customer_id", "region"), "customer_id", "inner")
+
+
+def with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Inner equi-join of order rows to product rows on ``product_id``, adding name and category
+    (the product's list price is not carried: revenue always uses the order's price)."""
+    return orders.join(products.select("product_id", "product_name", "category"), "product_id", "inner")
+
+
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed orders paired with every customer row of equal id, adding ``region``."""
-    return (completed(orders).select(*ORDER_COLUMNS)
-            .join(customers.select("customer_id", "region"), "customer_id", "inner")
-            .select(*ORDER_COLUMNS, "region"))
+    return with_customers(completed(orders).select(*ORDER_COLUMNS), customers).select(*ORDER_COLUMNS, "region")
 
 
 def orders_with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Completed orders paired with every product row of equal id, adding name and category."""
-    return (completed(orders).select(*ORDER_COLUMNS)
-            .join(products.select("product_id", "product_name", "category"), "product_id", "inner")
+    return (with_products(completed(orders).select(*ORDER_COLUMNS), products)
             .select(*ORDER_COLUMNS, "product_name", "category"))
 
 
@@ -121,8 +138,7 @@ def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_trend(orders: DataFrame) -> DataFrame:
     """Completed-order count and revenue per calendar month of the order date (no join)."""
     return (completed(orders).groupBy(month_of("order_date").alias("month"))
-            .agg(F.count("order_id").alias("total_orders"),
-                 money(F.sum(order_amount())).alias("total_revenue")))
+            .agg(total_orders().alias("total_orders"), total_revenue().alias("total_revenue")))
 
 
 def revenue_by_region_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -136,13 +152,13 @@ def revenue_by_product_month(orders: DataFrame) -> DataFrame:
     """Completed units and revenue per (product id, month), from orders alone."""
     return (completed(orders)
             .groupBy("product_id", month_of("order_date").alias("month"))
-            .agg(F.sum("quantity").alias("units_sold"), money(F.sum(order_amount())).alias("total_revenue")))
+            .agg(units_sold().alias("units_sold"), total_revenue().alias("total_revenue")))
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Completed orders and revenue per order day."""
     return (completed(orders).groupBy("order_date")
-            .agg(F.count("order_id").alias("total_orders"), money(F.sum(order_amount())).alias("total_revenue")))
+            .agg(total_orders().alias("total_orders"), total_revenue().alias("total_revenue")))
 
 
 def in_published_order(mart: str, df: DataFrame) -> DataFrame:

@@ -37,8 +37,18 @@ def register_published(spark: SparkSession, table: str, path: str, fmt: str = "p
 
 
 def publish(spark: SparkSession, df: DataFrame, table: str, root: str, run_id: str | None = None,
-            compression: str = "snappy") -> str:
-    """Write ``df`` as a new version of ``table`` under ``root`` and switch the name to it."""
+            compression: str = "snappy", table_format: str = "parquet") -> str:
+    """Write ``df`` as a new version of ``table`` under ``root`` and switch the name to it.
+
+    With ``table_format='iceberg'`` and an Iceberg catalog configured in the session, the table
+    is instead replaced atomically by the catalog (``createOrReplace``), which keeps the old
+    snapshot readable until the commit; that path needs the Iceberg runtime on the classpath."""
+    if table_format == "iceberg":
+        (df.writeTo(table).using("iceberg")
+         .tableProperty("write.format.default", "parquet")
+         .tableProperty("write.parquet.compression-codec", compression)
+         .createOrReplace())
+        return table
     path = write_version(df, version_path(root, table, run_id or new_run_id()), compression)
     register_published(spark, table, path)
     return path

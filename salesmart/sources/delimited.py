@@ -50,6 +50,21 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, quoted:
     return df
 
 
+def read_orders(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """The delivered orders files as the seven-column order table."""
+    return read_delimited(spark, path, schemas.ORDERS, quoted)
+
+
+def read_customers(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """The delivered customers files as the five-column customer table."""
+    return read_delimited(spark, path, schemas.CUSTOMERS, quoted)
+
+
+def read_products(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+    """The delivered products files as the four-column product table."""
+    return read_delimited(spark, path, schemas.PRODUCTS, quoted)
+
+
 def reader_options(quoted: bool = False) -> dict[str, str]:
     """Options that declare a folder of delivered files as a CSV table in the catalog."""
     opts = {"header": "true", "sep": ",", "mode": "PERMISSIVE", "nullValue": text.NULL_TOKEN,
