@@ -257,20 +257,22 @@ def order_value_histogram(orders: DataFrame) -> DataFrame:
 
 
 def _region_amounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Non-NULL completed amounts per customer-region pair, repeats and multiplied pairs kept.
+    """Non-NULL completed amounts per customer region with their multiplicity (``copies``),
+    repeats and multiplied pairs counted.
 
-    Amounts are first counted per (customer, amount) so the join carries distinct values with
-    their multiplicity, which the ranking helpers expand exactly."""
+    Amounts are counted per (customer, amount) before the join, so the join carries distinct
+    values rather than order rows and a reseller's many identical orders collapse map-side."""
     rows = marts.completed(orders).where(F.col("customer_id").isNotNull())
-    return (rows.select("customer_id", order_amount().alias("amount")).where(F.col("amount").isNotNull())
-            .join(customers.select("customer_id", "region"), "customer_id")
-            .select("region", "amount"))
+    per_customer = (rows.select("customer_id", order_amount().alias("amount")).where(F.col("amount").isNotNull())
+                    .groupBy("customer_id", "amount").agg(F.count(F.lit(1)).alias("copies")))
+    return (per_customer.join(customers.select("customer_id", "region"), "customer_id")
+            .select("region", "amount", "copies"))
 
 
 def order_value_percentiles(orders: DataFrame, customers: DataFrame, percents=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles of completed order amounts per customer region."""
     values = _region_amounts(orders, customers)
-    return ranking.nearest_rank_percentiles(values, ["region"], "amount", percents)
+    return ranking.nearest_rank_percentiles(values, ["region"], "amount", percents, weight="copies")
 
 
 def mart_reconciliation(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -71,21 +71,24 @@ def count_strictly_below(df: DataFrame, value: str, out: str, above: bool = Fals
 
 
 def values_at_ranks(values: DataFrame, groups: Sequence[str], value: str, targets: DataFrame,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
     """The value at given 1-based ranks of each group's ascending order.
 
-    ``values`` holds ``groups`` and a non-NULL ``value`` per row (repeats count); the value must
-    be computed the same way each time it is read (a row expression, not a floating-point sum). ``targets`` holds
+    ``values`` holds ``groups`` and a non-NULL ``value`` per row (repeats count), or per distinct
+    value with its multiplicity in ``weight``; the value must be computed the same way each time
+    it is read (a row expression, not a floating-point sum). ``targets`` holds
     ``groups``, a ``target`` label and a ``rank``. Returns ``groups, target, value``: the smallest
     value whose count of values less than or equal to it reaches ``rank``.
     """
     groups = list(groups)
     if not groups:
         whole = F.lit(0).alias("__all")
-        picked = values_at_ranks(values.select(whole, value), ["__all"], value,
-                                 targets.select(whole, "target", "rank"), buckets)
+        cols = [whole, value] + ([weight] if weight else [])
+        picked = values_at_ranks(values.select(*cols), ["__all"], value,
+                                 targets.select(whole, "target", "rank"), buckets, weight)
         return picked.drop("__all")
-    counts = values.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = values.groupBy(*groups, value).agg(n.cast("long").alias("__n"))
     counts = with_value_bucket(counts, value, buckets, "__bucket")
     cells = counts.groupBy(*groups, "__bucket").agg(F.sum("__n").alias("__cn"))
     by_group = Window.partitionBy(*groups).orderBy("__bucket")
@@ -113,20 +116,24 @@ def median_by(values: DataFrame, groups: Sequence[str], value: str, out: str = "
 
 
 def nearest_rank_percentiles(values: DataFrame, groups: Sequence[str], value: str,
-                             percents: Sequence[int], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                             percents: Sequence[int], buckets: int = DEFAULT_BUCKETS,
+                             weight: str | None = None) -> DataFrame:
     """Nearest-rank percentiles per group: for p% the smallest value with at least ceil(p·n/100)
-    values at or below it. Returns ``groups, n`` and one column ``p<percent>`` per percent."""
+    values at or below it. Returns ``groups, n`` and one column ``p<percent>`` per percent.
+    With ``weight``, each row stands for that many copies of its value."""
     groups = list(groups)
     if not groups:
         whole = F.lit(0).alias("__all")
-        return nearest_rank_percentiles(values.select(whole, value), ["__all"], value, percents,
-                                        buckets).drop("__all")
-    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+        cols = [whole, value] + ([weight] if weight else [])
+        return nearest_rank_percentiles(values.select(*cols), ["__all"], value, percents,
+                                        buckets, weight).drop("__all")
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    sizes = values.groupBy(*groups).agg(n.cast("long").alias("n"))
     targets = None
     for p in percents:
         t = sizes.select(*groups, F.lit(f"p{p}").alias("target"),
                          F.floor((F.col("n") * p + 99) / 100).cast("long").alias("rank"))
         targets = t if targets is None else targets.unionByName(t)
-    picked = values_at_ranks(values, groups, value, targets, buckets)
+    picked = values_at_ranks(values, groups, value, targets, buckets, weight)
     wide = picked.groupBy(*groups).pivot("target", [f"p{p}" for p in percents]).agg(F.first(value))
     return join_on_groups(sizes, wide, groups)

@@ -21,9 +21,11 @@ from salesmart.session import new_run_id, path_exists
 # Partitioned history ---------------------------------------------------------------------------
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "order_date", mode: str = "append") -> None:
-    """Write rows partitioned by ``month`` of ``date_col`` (a NULL date gets its own partition)."""
+    """Write rows partitioned by ``month`` of ``date_col`` (a NULL date gets its own partition).
+
+    There is no shuffle: every task writes its own rows into the month folders they belong to,
+    so a busy month is written by many tasks in parallel and file sizes follow the input splits."""
     (df.withColumn("month", month_of(date_col))
-     .repartition("month")
      .write.mode(mode).partitionBy("month").option("compression", "snappy").parquet(path))
 
 
@@ -32,7 +34,7 @@ def rewrite_months(df: DataFrame, path: str, months: list[str], date_col: str =
 
     Dynamic partition overwrite touches only the partitions present in the written rows."""
     rows = df.withColumn("month", month_of(date_col)).where(F.col("month").isin(months))
-    (rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").option("compression", "snappy").parquet(path))
 
 

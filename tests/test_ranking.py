@@ -53,3 +53,14 @@ def test_count_strictly_below(spark, above):
         else:
             expect = sum(1 for w in vals if w is not None and (w > v if above else w < v))
             assert got[i] == expect
+
+
+def test_weighted_percentiles_equal_expanded_rows(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", None]), float(rnd.randint(0, 30)), rnd.randint(1, 9)) for _ in range(200)]
+    weighted = spark.createDataFrame(rows, "g string, v double, w long")
+    expanded = spark.createDataFrame([(g, v) for g, v, w in rows for _ in range(w)], "g string, v double")
+    a = sorted((tuple(r) for r in ranking.nearest_rank_percentiles(weighted, ["g"], "v", [50, 90], 8, weight="w")
+                .collect()), key=str)
+    b = sorted((tuple(r) for r in ranking.nearest_rank_percentiles(expanded, ["g"], "v", [50, 90], 8).collect()), key=str)
+    assert a == b
