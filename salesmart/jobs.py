@@ -429,3 +429,16 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     folders = tables.split_validated(checked, new_run_dir(spark, "validate_orders"))
     parts = [spark.read.schema(checked.schema).parquet(f) for f in folders.values() if path_exists(spark, f)]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], checked.schema)
+
+
+# Added reports ------------------------------------------------------------------------------
+
+def canonical_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Regional revenue with region spellings mapped onto the stated regions."""
+    t = sales_tables(spark, root)
+    return quality.canonical_revenue_by_region(t.purchases, t.buyers, t.allowed_values)
+
+
+def customer_region_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose re-delivered rows changed region."""
+    return quality.customer_region_moves(sales_tables(spark, root).buyers)

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions import money, safe_ratio
+from salesmart.operators import marts
+
 # Largest domain accepted as a literal list.
 MAX_DOMAIN_VALUES = 10_000
 
@@ -69,6 +72,36 @@ def region_variants(customers: DataFrame, allowed: DataFrame) -> DataFrame:
     return variants(customers, "region", domain(allowed, "customers", "region"))
 
 
+def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The regional mart with each customer's region spelling mapped to its stated value (white
+    space trimmed, case ignored); spellings that match no stated region fall into a NULL region.
+    ``raw_variants`` tells how many distinct raw spellings fed each row."""
+    values = domain(allowed, "customers", "region")
+    mapped = customers.select("customer_id", F.col("region").alias("raw_region"),
+                              canonical_value(F.col("region"), values).alias("region"))
+    per_customer = marts.partial_sums(orders, "customer_id")
+    pairs = per_customer.join(mapped, "customer_id")
+    agg = pairs.groupBy("region").agg(
+        F.sum("n_orders").alias("total_orders"), F.sum("revenue").alias("revenue"),
+        F.sum("n_amounts").alias("n_amounts"), F.count_distinct("raw_region").alias("raw_variants"))
+    return agg.select("region", "total_orders", money("revenue").alias("total_revenue"),
+                      money(safe_ratio("revenue", "n_amounts")).alias("avg_order_value"), "raw_variants")
+
+
+def customer_region_moves(customers: DataFrame) -> DataFrame:
+    """Re-deliveries of a customer that changed its region: the region before and after and when
+    the changing row landed. Versions are ordered by landing time per customer; a customer has a
+    handful of deliveries, so the per-customer window stays small."""
+    versions = (customers.where(F.col("customer_id").isNotNull())
+                .select("customer_id", "region", "loaded_at").distinct())
+    w = Window.partitionBy("customer_id").orderBy("loaded_at", F.asc_nulls_first("region"))
+    moves = versions.select("customer_id", F.lag("region").over(w).alias("old_region"),
+                            F.col("region").alias("new_region"), F.col("loaded_at").alias("changed_at"),
+                            F.row_number().over(w).alias("__n"))
+    return (moves.where((F.col("__n") > 1) & ~F.col("old_region").eqNullSafe(F.col("new_region")))
+            .drop("__n"))
+
+
 def _unknown_refs(orders: DataFrame, ref: str, dim: DataFrame) -> Column:
     """Rows of ``orders`` whose non-NULL ``ref`` matches no key of ``dim``, counted on per-id totals."""
     per_id = orders.where(F.col(ref).isNotNull()).groupBy(ref).agg(F.count(F.lit(1)).alias("__n"))
@@ -255,6 +288,30 @@ FROM s
 
 
 STATUS_VARIANTS_SQL = _variants_sql("purchases", "status", "orders")
+
+CANONICAL_REVENUE_BY_REGION_SQL = f"""
+WITH a AS {_allowed('customers', 'region')},
+c AS (SELECT customer_id, region AS raw_region,
+             (SELECT MIN(value) FROM a WHERE lower(a.value) = lower(regexp_replace(b.region, '^\s+|\s+$', '', 'g')))
+               AS region
+      FROM buyers b)
+SELECT c.region, COUNT(o.order_id) AS total_orders,
+       ROUND(SUM(o.quantity * o.unit_price), 2) AS total_revenue,
+       ROUND(AVG(o.quantity * o.unit_price), 2) AS avg_order_value,
+       COUNT(DISTINCT c.raw_region) AS raw_variants
+FROM purchases o JOIN c ON o.customer_id = c.customer_id
+WHERE o.status = 'completed'
+GROUP BY c.region
+"""
+
+CUSTOMER_REGION_MOVES_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, region, loaded_at FROM buyers WHERE customer_id IS NOT NULL),
+m AS (SELECT customer_id, LAG(region) OVER w AS old_region, region AS new_region, loaded_at AS changed_at,
+             ROW_NUMBER() OVER w AS n
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at, region NULLS FIRST))
+SELECT customer_id, old_region, new_region, changed_at FROM m
+WHERE n > 1 AND old_region IS DISTINCT FROM new_region
+"""
 REGION_VARIANTS_SQL = _variants_sql("buyers", "region", "customers")
 
 _PROFILED = {
