@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import analysis, baskets, customers, marts, quality, sketches
-from salesmart.plans import publish, refresh, serving, tables
+from salesmart.plans import incremental, publish, refresh, serving, tables
 from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id, path_exists
 from salesmart.sources import delimited
 from salesmart.sources.catalog import declare_sources, ensure_namespace, table_row_counts
@@ -442,3 +442,16 @@ def canonical_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
 def customer_region_moves(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose re-delivered rows changed region."""
     return quality.customer_region_moves(sales_tables(spark, root).buyers)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Daily runs over the first three landing days, a catch-up run over the rest, then a repeat
+    run that finds nothing new; returns the trend published by the last run."""
+    path = table_path(root, "purchases")
+    state = new_run_dir(spark, "incremental")
+    days = incremental.landing_days(spark, path)
+    for day in days[:3]:
+        incremental.run(spark, path, state, through=day)
+    incremental.run(spark, path, state)
+    incremental.run(spark, path, state)
+    return incremental.published_trend(spark, state)

@@ -141,17 +141,20 @@ GROUP BY c.region
 WRITE_ORDERS_BY_MONTH_SQL = "SELECT strftime(order_date, '%Y-%m') AS month, COUNT(*) AS rows FROM purchases GROUP BY 1"
 
 
-def replace_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], commit: str) -> bool:
+def replace_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], commit: str,
+                   drop: DataFrame | None = None) -> bool:
     """Replace the rows of ``keys`` present in ``rows`` in the versioned table at ``path`` and
     commit the result under the name ``commit`` (for example a zero-padded micro-batch id).
 
     Returns False without writing when ``commit`` is already committed, so replaying a batch
-    after a failure never applies it twice. Keys compare NULL-safely."""
+    after a failure never applies it twice. Keys compare NULL-safely. Keys listed in ``drop``
+    are removed as well, whether or not ``rows`` brings them back."""
     markers = _versions_dir(path)
     if path_exists(spark, f"{markers}/{commit}"):
         return False
     current = read_current(spark, path, rows.schema)
-    kept = current.join(rows.select(*keys), [current[k].eqNullSafe(rows[k]) for k in keys], "left_anti")
+    gone = rows.select(*keys) if drop is None else rows.select(*keys).unionByName(drop.select(*keys))
+    kept = current.join(gone, [current[k].eqNullSafe(gone[k]) for k in keys], "left_anti")
     version = f"{path.rstrip('/')}/v-{commit}-{new_run_id()}"
     kept.unionByName(rows).write.mode("errorifexists").option("compression", "snappy").parquet(version)
     marker = spark.createDataFrame([(version,)], "value string").coalesce(1)
