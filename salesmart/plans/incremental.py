@@ -1,18 +1,20 @@
 """The incremental daily run: merge the newly landed order rows into current orders and keep
 the monthly trend of current orders up to date.
 
-State lives under one folder:
+State lives under one folder and is only ever added to:
 
-* ``current/`` — the current row of every order, partitioned by order month;
+* ``current/<stamp>/`` — the current rows of the order months a run touched, one folder per run;
+* ``current_index/`` — (stamp, month) for every month a run rewrote; a month's live rows are
+  those in the folder of its latest stamp, so older folders are superseded without deleting them;
 * ``trend/`` — the monthly trend of current completed orders, one committed version per run;
 * ``days/`` — the landing days already done, appended by each run.
 
 A run reads only the rows that landed on days not yet done (a filter on ``loaded_at`` that
 reaches the Parquet scan); on a daily schedule that is the new day. Its rows are merged with the
-existing versions of the same order ids, only the order months those ids touch are rewritten
-(dynamic partition overwrite), and only those months of the trend are recomputed. The merge is
-idempotent (the latest delivery wins, ties broken by content), so a run that stopped half way
-is simply run again: it resumes at the first day not recorded as done.
+existing versions of the same order ids, only the order months those ids touch are rewritten,
+and only those months of the trend are recomputed. The merge is idempotent (the latest delivery
+wins, ties broken by content), so a run that stopped half way is simply run again: it resumes
+at the first day not recorded as done.
 """
 
 from __future__ import annotations
@@ -49,12 +51,28 @@ def last_done_day(spark: SparkSession, state: str) -> dt.date | None:
     return done_days(spark, state).agg(F.max("day")).first()[0]
 
 
+def _live_months(spark: SparkSession, state: str) -> list[tuple[str | None, str]]:
+    """(month, stamp) of the folder holding each month's live rows; one entry per order month."""
+    path = f"{state}/current_index"
+    if not path_exists(spark, path):
+        return []
+    index = spark.read.schema("stamp string, month string").parquet(path)
+    return [(r["month"], r["stamp"]) for r in index.groupBy("month").agg(F.max("stamp").alias("stamp")).collect()]
+
+
 def read_current_orders(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
-    path = f"{state}/current"
+    """The current row of every order seen so far, with its order ``month``."""
     with_month = T.StructType([*schema.fields, T.StructField("month", T.StringType())])
-    if not path_exists(spark, path):
+    live = _live_months(spark, state)
+    if not live:
         return spark.createDataFrame([], with_month)
-    return spark.read.schema(with_month).parquet(path)
+    stored = T.StructType([*with_month.fields, T.StructField("stamp", T.StringType())])
+    folders = [f"{state}/current/{stamp}" for stamp in sorted({stamp for _, stamp in live})]
+    rows = spark.read.schema(stored).parquet(*folders)
+    # One row per order month: a calendar-bounded list, safe to broadcast.
+    pointer = F.broadcast(spark.createDataFrame(live, "live_month string, live_stamp string"))
+    cond = [rows["month"].eqNullSafe(pointer["live_month"]), rows["stamp"] == pointer["live_stamp"]]
+    return rows.join(pointer, cond, "left_semi").drop("stamp")
 
 
 def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date | None = None) -> list[dt.date]:
@@ -72,6 +90,7 @@ def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date |
     if not days:
         return []
     run_id = new_run_id()
+    stamp = f"{time.time_ns():020d}-{run_id}"
     incoming = latest_rows(rows, "order_id")
     current = read_current_orders(spark, state, purchases.schema)
     ids = incoming.select("order_id")
@@ -82,11 +101,12 @@ def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date |
                .unionByName(merged.select("month")).distinct().checkpoint())
     in_touched = current.join(touched, current["month"].eqNullSafe(touched["month"]), "left_semi")
     rewritten = in_touched.join(ids, "order_id", "left_anti").unionByName(merged).checkpoint()
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").option("compression", "snappy").parquet(f"{state}/current"))
+    (rewritten.withColumn("stamp", F.lit(stamp)).write.mode("errorifexists")
+     .option("compression", "snappy").parquet(f"{state}/current/{stamp}"))
+    touched.select(F.lit(stamp).alias("stamp"), "month").write.mode("append").parquet(f"{state}/current_index")
     trend_rows = (rewritten.where(is_completed()).groupBy("month")
                   .agg(F.count("order_id").alias("total_orders"), F.sum(order_amount()).alias("revenue")))
-    replace_by_key(spark, f"{state}/trend", trend_rows, ["month"], f"{time.time_ns():020d}-{run_id}", drop=touched)
+    replace_by_key(spark, f"{state}/trend", trend_rows, ["month"], stamp, drop=touched)
     per_day = rows.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     (per_day.select("day", F.lit(run_id).alias("run_id"), "rows", F.current_timestamp().alias("finished_at"))
      .write.mode("append").parquet(f"{state}/days"))
