@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import money, safe_ratio
+from salesmart.functions import money, safe_ratio, utc_day
 from salesmart.operators import marts
 
 # Largest domain accepted as a literal list.
@@ -90,16 +90,30 @@ def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed
 
 def customer_region_moves(customers: DataFrame) -> DataFrame:
     """Re-deliveries of a customer that changed its region: the region before and after and when
-    the changing row landed. Versions are ordered by landing time per customer; a customer has a
-    handful of deliveries, so the per-customer window stays small."""
+    the changing row landed.
+
+    Versions are ordered by landing time within each (customer, landing day), and the first
+    version of a day is compared with the last version of the customer's previous landing day,
+    so even a customer delivered very many times is spread over one window per day."""
     versions = (customers.where(F.col("customer_id").isNotNull())
-                .select("customer_id", "region", "loaded_at").distinct())
-    w = Window.partitionBy("customer_id").orderBy("loaded_at", F.asc_nulls_first("region"))
-    moves = versions.select("customer_id", F.lag("region").over(w).alias("old_region"),
-                            F.col("region").alias("new_region"), F.col("loaded_at").alias("changed_at"),
-                            F.row_number().over(w).alias("__n"))
-    return (moves.where((F.col("__n") > 1) & ~F.col("old_region").eqNullSafe(F.col("new_region")))
-            .drop("__n"))
+                .select("customer_id", "region", "loaded_at").distinct()
+                .withColumn("__day", utc_day("loaded_at")))
+    in_day = Window.partitionBy("customer_id", "__day").orderBy("loaded_at", F.asc_nulls_first("region"))
+    ordered = versions.select("*", F.lag("region").over(in_day).alias("__prev"),
+                              F.row_number().over(in_day).alias("__pos"))
+    day_last = (versions.groupBy("customer_id", "__day")
+                .agg(F.max(F.struct("loaded_at", "region")).alias("__last")))
+    by_day = Window.partitionBy("customer_id").orderBy("__day")
+    carried = day_last.select("customer_id", "__day",
+                              F.lag("__last.region").over(by_day).alias("__carried"),
+                              (F.row_number().over(by_day) > 1).alias("__has_earlier"))
+    joined = ordered.join(carried, ["customer_id", "__day"])
+    first = F.col("__pos") == 1
+    old = F.when(first, F.col("__carried")).otherwise(F.col("__prev"))
+    has_old = F.when(first, F.col("__has_earlier")).otherwise(F.lit(True))
+    moves = joined.where(has_old & ~old.eqNullSafe(F.col("region")))
+    return moves.select("customer_id", old.alias("old_region"), F.col("region").alias("new_region"),
+                        F.col("loaded_at").alias("changed_at"))
 
 
 def _unknown_refs(orders: DataFrame, ref: str, dim: DataFrame) -> Column:
