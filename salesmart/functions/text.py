@@ -93,8 +93,3 @@ def typed(text: Column, data_type: T.DataType) -> Column:
 def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
     """Field i of a split line, typed and named as column i of the schema."""
     return [typed(field(fields, i + 1), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-
-
-def normalise_text(text: Column) -> Column:
-    """NULL for an empty or ``\\N`` field already split by a reader."""
-    return F.when((text == "") | (text == NULL_TOKEN), F.lit(None).cast("string")).otherwise(text)

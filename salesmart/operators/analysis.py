@@ -40,7 +40,7 @@ def find_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, st
     or product stay, with NULL details; k matching dimension rows give k rows."""
     rows = orders
     if status is not None:
-        rows = rows.where(F.col("status") == F.lit(status))
+        rows = marts.with_status(rows, status)
     if customer_id is not None:
         rows = rows.where(F.col("customer_id") == F.lit(customer_id))
     if start is not None:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import types as T
 
 from salesmart import schemas
-from salesmart.sources.delimited import parse_feed_lines, read_delimited
+from salesmart.sources.delimited import parse_feed_lines, read_customers, read_delimited, read_orders, read_products
 
 EDGE = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType()),
                      T.StructField("d", T.DateType()), T.StructField("z", T.StringType())])
@@ -143,3 +143,26 @@ def test_feed_schemas_are_positional(spark, feed):
     out = parse_feed_lines(lines_frame(spark, [header, "X1"], feed=feed), feed)
     assert out.columns == ["file_name", "line_no", *schema.fieldNames()]
     assert out.collect()[0][2] == "X1"
+
+
+def test_named_feed_readers(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-feeds-")
+    bodies = {
+        "orders": "order_id,customer_id,product_id,quantity,unit_price,order_date,status\n"
+                  "O1,C1,P1,2, 3.50,2024-1-5,completed\nO2,C1,P1,x,\\N,,pending\n",
+        "customers": "customer_id,name,email,region,signup_date\nC1,\"Doe, Jo\",jo@example.com,North,2023-01-01\n",
+        "products": "product_id,product_name,unit_price,category\nP1,Lamp,NaN,Furniture\n",
+    }
+    for feed, body in bodies.items():
+        os.makedirs(os.path.join(folder, feed))
+        with open(os.path.join(folder, feed, "part-0.csv"), "w") as fh:
+            fh.write(body)
+    orders = sorted(tuple(r) for r in read_orders(spark, os.path.join(folder, "orders")).collect())
+    assert orders == [("O1", "C1", "P1", 2, 3.5, dt.date(2024, 1, 5), "completed"),
+                      ("O2", "C1", "P1", None, None, None, "pending")]
+    people = read_customers(spark, os.path.join(folder, "customers")).collect()[0]
+    assert (people["name"], people["email"], people["region"]) == ('"Doe', ' Jo"', "jo@example.com")
+    quoted = read_customers(spark, os.path.join(folder, "customers"), quoted=True).collect()[0]
+    assert (quoted["name"], quoted["region"]) == ("Doe, Jo", "North")
+    product = read_products(spark, os.path.join(folder, "products")).collect()[0]
+    assert product["unit_price"] != product["unit_price"]
