@@ -70,6 +70,18 @@ def count_strictly_below(df: DataFrame, value: str, out: str, above: bool = Fals
     return keyed.join(ranked, key, "left").drop(key)
 
 
+def count_strictly_below_small_domain(df: DataFrame, value: str, out: str, above: bool = False) -> DataFrame:
+    """:func:`count_strictly_below` for a value whose number of distinct values is small and
+    bounded — days in a date range, or per-key counts (distinct counts summing to at most n
+    number at most sqrt(2n)). The distinct values with their counts are ordered in one window
+    and joined back, skipping the bucket bounds."""
+    key = f"__{value}_key"
+    keyed = df.withColumn(key, -F.col(value) if above else F.col(value))
+    counts = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    ranked = counts.select(key, (F.sum("__n").over(Window.orderBy(key)) - F.col("__n")).alias(out))
+    return keyed.join(ranked, key, "left").drop(key)
+
+
 def values_at_ranks(values: DataFrame, groups: Sequence[str], value: str, targets: DataFrame,
                     buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
     """The value at given 1-based ranks of each group's ascending order.

@@ -64,3 +64,13 @@ def test_weighted_percentiles_equal_expanded_rows(spark):
                 .collect()), key=str)
     b = sorted((tuple(r) for r in ranking.nearest_rank_percentiles(expanded, ["g"], "v", [50, 90], 8).collect()), key=str)
     assert a == b
+
+
+def test_small_domain_count_matches_bucketed(spark):
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice([None, 1, 2, 2, 3, 7, 7, 7])) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    for above in (False, True):
+        a = {r["id"]: r["c"] for r in ranking.count_strictly_below_small_domain(df, "v", "c", above).collect()}
+        b = {r["id"]: r["c"] for r in ranking.count_strictly_below(df, "v", "c", above, buckets=4).collect()}
+        assert a == b
