@@ -148,3 +148,40 @@ def test_co_purchased_pairs_split_large_baskets(spark):
         got = {(r["product_a"], r["product_b"]): r["baskets"]
                for r in co_purchased_products(orders, chunk_size=chunk).collect()}
         assert got == expect, chunk
+
+
+def test_customer_segments_separate_clear_groups(spark):
+    """Three made-up groups of customers with very different spend and frequency."""
+    from salesmart.operators.customers import customer_segments
+    rows = []
+    groups = {"low": (1, 5.0, D(2023, 2, 1)), "mid": (6, 80.0, D(2025, 3, 1)), "high": (25, 900.0, D(2025, 12, 20))}
+    for name, (orders_each, price, last_day) in groups.items():
+        for c in range(12):
+            for o in range(orders_each):
+                rows.append((f"{name}-{c}-{o}", f"{name}-{c}", "P1", 1, price * (1 + 0.01 * c),
+                             last_day, "completed"))
+    orders = spark.createDataFrame(rows, schemas.ORDERS)
+    out = customer_segments(orders, k=3).collect()
+    assert len(out) == 36 and len({r["customer_id"] for r in out}) == 36
+    seg = {}
+    for r in out:
+        seg.setdefault(r["customer_id"].split("-")[0], set()).add(r["segment"])
+    assert all(len(v) == 1 for v in seg.values())
+    assert seg["low"] == {0} and seg["mid"] == {1} and seg["high"] == {2}
+
+
+def test_with_clean_keys_all_marts_sum_to_the_same_revenue(spark):
+    """Made-up rows whose ids all match exactly one dimension row."""
+    import random
+    rnd = random.Random(2)
+    people = [(f"C{i}", "n", "e", rnd.choice(["North", "South", None]), None) for i in range(20)]
+    items = [(f"P{i}", rnd.choice(["Lamp", None]), 9.0, rnd.choice(["Furniture", "Office"])) for i in range(15)]
+    rows = [(f"O{i}", f"C{rnd.randrange(20)}", f"P{rnd.randrange(15)}", rnd.choice([1, 2, None]),
+             rnd.choice([1.25, 3.5, None]), rnd.choice([D(2024, 1, 1), D(2024, 5, 5), None]),
+             rnd.choice(["completed", "completed", "pending"])) for i in range(300)]
+    orders = spark.createDataFrame(rows, schemas.ORDERS)
+    sums = [sum(r["total_revenue"] or 0 for r in df.collect()) for df in (
+        marts.revenue_by_region(orders, spark.createDataFrame(people, schemas.CUSTOMERS)),
+        marts.revenue_by_product(orders, spark.createDataFrame(items, schemas.PRODUCTS)),
+        marts.monthly_trend(orders))]
+    assert sums[0] == pytest.approx(sums[1]) and sums[1] == pytest.approx(sums[2])
