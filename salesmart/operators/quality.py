@@ -306,7 +306,7 @@ STATUS_VARIANTS_SQL = _variants_sql("purchases", "status", "orders")
 CANONICAL_REVENUE_BY_REGION_SQL = f"""
 WITH a AS {_allowed('customers', 'region')},
 c AS (SELECT customer_id, region AS raw_region,
-             (SELECT MIN(value) FROM a WHERE lower(a.value) = lower(regexp_replace(b.region, '^\s+|\s+$', '', 'g')))
+             (SELECT MIN(value) FROM a WHERE lower(a.value) = lower(regexp_replace(b.region, '^\\s+|\\s+$', '', 'g')))
                AS region
       FROM buyers b)
 SELECT c.region, COUNT(o.order_id) AS total_orders,
