@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from conftest import data_dir
@@ -12,9 +14,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["revenue_by_region", "revenue_by_product", "monthly_trend", "customer_summary",
-                                  "rollup_region_month", "cube_region_category", "order_gaps", "cohort_retention",
-                                  "top_customers_per_region", "contract_check", "orphan_orders"])
+BATCH_JOBS = sorted(name for name, fn in vars(jobs).items()
+                    if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+                    and name not in ("incremental_refresh",))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_no_cartesian(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
