@@ -23,48 +23,58 @@ from salesmart.sources.tables import sales_tables, table_path
 
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Completed-order count, revenue and average order value per customer region."""
     t = sales_tables(spark, root)
     return marts.revenue_by_region(t.purchases, t.buyers)
 
 
 def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Completed units and revenue per product id, name and category."""
     t = sales_tables(spark, root)
     return marts.revenue_by_product(t.purchases, t.goods)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Completed-order count and revenue per calendar month of the order date."""
     return marts.monthly_trend(sales_tables(spark, root).purchases)
 
 
 def completed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Completed order rows with their rounded amount and month bucket."""
     return marts.completed_orders(sales_tables(spark, root).purchases)
 
 
 def orders_with_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders joined to their customers, adding region."""
     t = sales_tables(spark, root)
     return marts.orders_with_customers(t.purchases, t.buyers)
 
 
 def orders_with_products(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders joined to their products, adding product name and category."""
     t = sales_tables(spark, root)
     return marts.orders_with_products(t.purchases, t.goods)
 
 
 def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders and revenue per customer region and month."""
     t = sales_tables(spark, root)
     return marts.revenue_by_region_month(t.purchases, t.buyers)
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Completed units and revenue per product category."""
     t = sales_tables(spark, root)
     return marts.revenue_by_category(t.purchases, t.goods)
 
 
 def revenue_by_product_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed units and revenue per product and month, from orders alone."""
     return marts.revenue_by_product_month(sales_tables(spark, root).purchases)
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders and revenue per order day."""
     return marts.daily_revenue(sales_tables(spark, root).purchases)
 
 
@@ -78,219 +88,265 @@ def find_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: completed orders, revenue, average order value, first and last order dates."""
     t = sales_tables(spark, root)
     return analysis.customer_summary(t.purchases, t.buyers)
 
 
 def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Order count and value for every status value as delivered."""
     return analysis.status_breakdown(sales_tables(spark, root).purchases)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the highest completed revenue."""
     t = sales_tables(spark, root)
     return analysis.top_products(t.purchases, t.goods)
 
 
 def least_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten sold products with the lowest completed revenue."""
     t = sales_tables(spark, root)
     return analysis.least_selling_products(t.purchases, t.goods)
 
 
 def monthly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue change on the monthly trend."""
     return analysis.monthly_change(monthly_trend(spark, root))
 
 
 def year_over_year_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue against the same month a year earlier."""
     return analysis.year_over_year(monthly_trend(spark, root))
 
 
 def rolling_three_month_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue over each month and the two calendar months before it."""
     return analysis.rolling_revenue(monthly_trend(spark, root), 3)
 
 
 def running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative revenue and orders month by month."""
     return analysis.running_revenue(monthly_trend(spark, root))
 
 
 def region_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's share of completed revenue and its revenue rank."""
     t = sales_tables(spark, root)
     return analysis.region_share(t.purchases, t.buyers)
 
 
 def product_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's share of completed revenue and its revenue rank."""
     t = sales_tables(spark, root)
     return analysis.product_share(t.purchases, t.goods)
 
 
 def rollup_region_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by region and month with region subtotals and a grand total."""
     t = sales_tables(spark, root)
     return analysis.rollup_region_month(t.purchases, t.buyers)
 
 
 def cube_region_category(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue for every region and category combination, with totals over each."""
     t = sales_tables(spark, root)
     return analysis.cube_region_category(t.purchases, t.buyers, t.goods)
 
 
 def region_month_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """A month-by-region revenue grid with one column per stated region."""
     t = sales_tables(spark, root)
     return analysis.region_month_pivot(t.purchases, t.buyers)
 
 
 def discount_vs_list(spark: SparkSession, root: str) -> DataFrame:
+    """Average price paid per product against its current list price."""
     t = sales_tables(spark, root)
     return analysis.discount_vs_list(t.purchases, t.goods)
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Completed rows priced above ten times the product's median price."""
     return analysis.price_outliers(sales_tables(spark, root).purchases)
 
 
 def order_value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Completed order amounts counted in power-of-ten buckets."""
     return analysis.order_value_histogram(sales_tables(spark, root).purchases)
 
 
 def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of order amounts per region."""
     t = sales_tables(spark, root)
     return analysis.order_value_percentiles(t.purchases, t.buyers)
 
 
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue each mart accounts for against all completed revenue."""
     t = sales_tables(spark, root)
     return analysis.mart_reconciliation(t.purchases, t.buyers, t.goods)
 
 
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who never completed an order."""
     t = sales_tables(spark, root)
     return analysis.customers_without_orders(t.purchases, t.buyers)
 
 
 def unsold_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products that never appear in a completed order."""
     t = sales_tables(spark, root)
     return analysis.unsold_products(t.purchases, t.goods)
 
 
 def top_customers_per_region(spark: SparkSession, root: str) -> DataFrame:
+    """The five customers with the highest completed revenue in each region."""
     t = sales_tables(spark, root)
     return analysis.top_customers_per_region(t.purchases, t.buyers)
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three products with the highest completed revenue in each category."""
     t = sales_tables(spark, root)
     return analysis.top_products_per_category(t.purchases, t.goods)
 
 
 def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's revenue for the next three months from a linear trend."""
     t = sales_tables(spark, root)
     return analysis.revenue_forecast(t.purchases, t.buyers)
 
 
 def late_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month, rows landing more than seven days after their order date."""
     return analysis.late_orders(sales_tables(spark, root).purchases)
 
 
 def late_row_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's trend changed because rows landed after mid-2025."""
     return analysis.late_row_restatement(sales_tables(spark, root).purchases)
 
 
 # Customers -----------------------------------------------------------------------------------
 
 def distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct buying customers per month."""
     return customers.distinct_customers_by_month(sales_tables(spark, root).purchases)
 
 
 def signup_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """New customers per signup month and how many of them ever bought."""
     t = sales_tables(spark, root)
     return customers.signup_cohorts(t.buyers, t.purchases)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of each first-order month active in each later month."""
     return customers.cohort_retention(sales_tables(spark, root).purchases)
 
 
 def first_order_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each customer's signup to their first completed order."""
     t = sales_tables(spark, root)
     return customers.first_order_lag(t.buyers, t.purchases)
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of buying customers with more than one completed order."""
     return customers.repeat_purchase_rate(sales_tables(spark, root).purchases)
 
 
 def order_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct order days per customer and the gaps between them."""
     return customers.order_gaps(sales_tables(spark, root).purchases)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 per buying customer."""
     return customers.rfm_scores(sales_tables(spark, root).purchases)
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Buying customers grouped by k-means on recency, frequency and spend."""
     ensure_checkpoint_dir(spark)
     return customers.customer_segments(sales_tables(spark, root).purchases)
 
 
 def co_purchased_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together by one customer on one day, in three or more baskets."""
     return baskets.co_purchased_products(sales_tables(spark, root).purchases)
 
 
 # Sketches ------------------------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per month (HyperLogLog)."""
     return sketches.approx_distinct_customers_by_month(sales_tables(spark, root).purchases)
 
 
 def approx_distinct_products_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products bought per customer region."""
     t = sales_tables(spark, root)
     return sketches.approx_distinct_products_by_region(t.purchases, t.buyers)
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order amounts per region."""
     t = sales_tables(spark, root)
     return sketches.approx_order_value_quantiles(t.purchases, t.buyers)
 
 
 def heavy_hitter_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers holding at least one percent of completed rows, in one pass."""
     return sketches.heavy_hitter_customers(sales_tables(spark, root).purchases)
 
 
 # Data quality --------------------------------------------------------------------------------
 
 def contract_check(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the stated keys, references and value domains."""
     t = sales_tables(spark, root)
     return quality.contract_check(t.purchases, t.buyers, t.goods, t.allowed_values)
 
 
 def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows referencing a customer or product that does not exist."""
     t = sales_tables(spark, root)
     return quality.orphan_orders(t.purchases, t.buyers, t.goods)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row, with their distinct versions."""
     t = sales_tables(spark, root)
     return quality.duplicate_keys({"orders": (t.purchases, "order_id"), "customers": (t.buyers, "customer_id"),
                                    "products": (t.goods, "product_id")})
 
 
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows delivered more than once with identical content."""
     return quality.exact_duplicate_rows(sales_tables(spark, root).purchases)
 
 
 def dedup_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One copy of each distinct order row."""
     return quality.dedup_rows(sales_tables(spark, root).purchases)
 
 
 def status_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of the order status and the stated status each maps to."""
     t = sales_tables(spark, root)
     return quality.status_variants(t.purchases, t.allowed_values)
 
 
 def region_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of the customer region and the stated region each maps to."""
     t = sales_tables(spark, root)
     return quality.region_variants(t.buyers, t.allowed_values)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row, NULL and distinct counts of every column of the raw tables."""
     t = sales_tables(spark, root)
     return quality.column_profile({"purchases": t.purchases, "buyers": t.buyers, "goods": t.goods})
 
@@ -298,18 +354,22 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 # Delivered files -----------------------------------------------------------------------------
 
 def scan_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders lines typed into the seven-column order table."""
     return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "orders")
 
 
 def scan_customers_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered customers lines typed into the five-column customer table."""
     return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "customers")
 
 
 def scan_products_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered products lines typed into the four-column product table."""
     return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "products")
 
 
 def scan_orders_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders lines read as ordinary quoted CSV."""
     return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "orders", quoted=True)
 
 
@@ -325,14 +385,17 @@ def _merged_twice(spark: SparkSession, root: str, table: str, key: str) -> DataF
 
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per order id, the latest delivery winning (merged twice)."""
     return _merged_twice(spark, root, "purchases", "order_id")
 
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per customer id, the latest delivery winning (merged twice)."""
     return _merged_twice(spark, root, "buyers", "customer_id")
 
 
 def current_products(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per product id, the latest delivery winning (merged twice)."""
     return _merged_twice(spark, root, "goods", "product_id")
 
 
