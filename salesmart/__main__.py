@@ -1,6 +1,6 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m salesmart``.
 
-    spark-submit --py-files salesmart.zip -m salesmart revenue_by_region /data/sales --output /data/out/rbr
+    spark-submit --py-files salesmart.zip salesmart/__main__.py revenue_by_region /data/sales --output /data/out/rbr
     python -m salesmart --list
 
 The session comes from the submitting environment (``SparkSession.builder.getOrCreate()``), so
