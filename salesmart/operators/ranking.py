@@ -100,7 +100,10 @@ def values_at_ranks(values: DataFrame, groups: Sequence[str], value: str, target
                                  targets.select(whole, "target", "rank"), buckets, weight)
         return picked.drop("__all")
     n = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = values.groupBy(*groups, value).agg(n.cast("long").alias("__n"))
+    # The distinct values are read twice (bucket bounds, then the selection); checkpoint them so
+    # the aggregation over the input runs once.
+    ensure_checkpoint_dir(values.sparkSession)
+    counts = values.groupBy(*groups, value).agg(n.cast("long").alias("__n")).checkpoint()
     counts = with_value_bucket(counts, value, buckets, "__bucket")
     cells = counts.groupBy(*groups, "__bucket").agg(F.sum("__n").alias("__cn"))
     by_group = Window.partitionBy(*groups).orderBy("__bucket")
