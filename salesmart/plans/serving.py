@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.sources.catalog import ensure_namespace, quote_name
@@ -68,7 +68,6 @@ def fetch_frame(spark: SparkSession, sql: str, max_rows: int = 10_000) -> DataFr
     except Exception as exc:
         message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
         return spark.createDataFrame([(None, None, message)], "row_number int, record string, error string")
-    from pyspark.sql import Window
     records = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("record"))
     return records.select(F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).cast("int")
                           .alias("row_number"), "record", F.lit(None).cast("string").alias("error"))
