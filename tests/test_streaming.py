@@ -87,8 +87,11 @@ def test_ingest_takes_each_file_once(spark):
         with open(f"{landing}/part-{i}.csv", "w") as fh:
             fh.write("product_id,product_name,unit_price,category\n" + f"P{i},Lamp,1.5,Furniture\n\nQ{i},\\N,x,\n")
         ingest.ingest_feed(spark, landing, table, ckpt, schemas.PRODUCTS)
+    with open(f"{landing}/part-header-only.csv", "w") as fh:
+        fh.write("product_id,product_name,unit_price,category\n")
+    ingest.ingest_feed(spark, landing, table, ckpt, schemas.PRODUCTS)
     ingest.ingest_feed(spark, landing, table, ckpt, schemas.PRODUCTS)
     out = ingest.ingested_summary(spark, {"products": table}).collect()[0]
-    assert (out["files"], out["rows"]) == (3, 6)
+    assert (out["files"], out["rows"]) == (4, 6)
     names = spark.read.parquet(table).where(F.col("product_id") == "Q1").select("product_name", "unit_price").collect()
     assert [tuple(r) for r in names] == [(None, None)]
