@@ -49,10 +49,14 @@ def _unquote(f: Column) -> Column:
     return F.when(f.rlike(r'(?s)^"(.*)"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
+def null_field(f: Column) -> Column:
+    """A text field, NULL when it is empty or ``\\N``."""
+    return F.when((f == "") | (f == NULL_TOKEN), F.lit(None).cast("string")).otherwise(f)
+
+
 def field(fields: Column, position: int) -> Column:
     """The 1-based field of a split line as text; NULL when missing, empty or ``\\N``."""
-    f = F.try_element_at(fields, F.lit(position))
-    return F.when((f == "") | (f == NULL_TOKEN), F.lit(None).cast("string")).otherwise(f)
+    return null_field(F.try_element_at(fields, F.lit(position)))
 
 
 def parse_int(text: Column) -> Column:

@@ -20,6 +20,7 @@ from salesmart.operators import marts
 from salesmart.plans.publish import publish_all
 from salesmart.session import new_run_id
 from salesmart.sources.catalog import declare_sources, ensure_namespace, table_row_counts
+from salesmart.sources.delimited import read_delimited
 
 MART_NAMES = ("revenue_by_region", "revenue_by_product", "monthly_trend")
 
@@ -75,9 +76,15 @@ def full_refresh(spark: SparkSession, source_paths: dict[str, str], out_root: st
     ensure_namespace(spark, raw_namespace, f"{out_root}/_catalog/{raw_namespace}")
     ensure_namespace(spark, mart_namespace, f"{out_root}/_catalog/{mart_namespace}")
     raw = declare_sources(spark, raw_namespace, source_paths, schemas.FEEDS, fmt)
-    base = mart_base(spark.table(raw["orders"])).persist(StorageLevel.MEMORY_AND_DISK)
+    if fmt == "csv":
+        # Delivered text is typed by the feed conventions (the declared tables use Spark's own
+        # CSV typing, which accepts a few more spellings, such as '2024' as a date).
+        sources = {name: read_delimited(spark, source_paths[name], schemas.FEEDS[name]) for name in raw}
+    else:
+        sources = {name: spark.table(table) for name, table in raw.items()}
+    base = mart_base(sources["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        built = marts_from_base(base, spark.table(raw["customers"]), spark.table(raw["products"]))
+        built = marts_from_base(base, sources["customers"], sources["products"])
         frames = {f"{mart_namespace}.{name}": marts.in_published_order(name, df) for name, df in built.items()}
         paths = publish_all(spark, frames, f"{out_root}/marts", run_id)
     finally:

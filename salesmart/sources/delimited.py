@@ -36,18 +36,30 @@ def parse_feed_lines(lines: DataFrame, feed: str, schema: T.StructType | None =
     return fields.select("file_name", "line_no", *text.typed_columns(F.col("fields"), schema))
 
 
+def text_schema(schema: T.StructType) -> T.StructType:
+    """The schema's columns, all as text."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def typed_fields(df: DataFrame, schema: T.StructType) -> list:
+    """Type the text columns of ``df`` (named as in ``schema``) by the feed conventions."""
+    return [text.typed(text.null_field(F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields]
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, quoted: bool = False,
                    with_file_name: bool = False) -> DataFrame:
-    """Read a folder of delivered delimited files as a typed table with Spark's CSV reader.
-
-    Files are read positionally with the declared schema (the header line of each file is
-    skipped, not matched), quotes are ordinary characters unless ``quoted`` is set, short rows
-    get NULLs, extra fields are ignored and a value that does not fit its type becomes NULL
-    without dropping the row. Large files are split across tasks."""
-    df = spark.read.schema(schema).options(**reader_options(quoted)).csv(path)
+    """Read a folder of delivered delimited files as a typed table.
+
+    Spark's CSV reader splits the files (large files across tasks), skips the header line of
+    each file without matching it, ignores empty lines, treats quotes as ordinary characters
+    unless ``quoted`` is set, fills missing fields with NULL and ignores extra ones. Fields are
+    read as text and typed by the same rules as :func:`parse_feed_lines`, so a bad value becomes
+    NULL without dropping its row."""
+    raw = spark.read.schema(text_schema(schema)).options(**reader_options(quoted)).csv(path)
+    cols = typed_fields(raw, schema)
     if with_file_name:
-        df = df.select("*", F.col("_metadata.file_path").alias("file_name"))
-    return df
+        cols.append(F.col("_metadata.file_path").alias("file_name"))
+    return raw.select(*cols)
 
 
 def read_orders(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:

@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.sources.delimited import reader_options
+from salesmart.sources.delimited import reader_options, text_schema, typed_fields
 
 
 def ingest_feed(spark: SparkSession, landing: str, table_path: str, checkpoint: str, schema: T.StructType,
                 max_files: int | None = None) -> None:
     """Parse every not-yet-processed file under ``landing`` and append its rows to ``table_path``;
     the files taken are logged in ``<table_path>_files``."""
-    reader = spark.readStream.schema(schema).options(**reader_options())
+    reader = spark.readStream.schema(text_schema(schema)).options(**reader_options())
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    rows = reader.csv(landing).select("*", F.col("_metadata.file_path").alias("source_file"))
+    raw = reader.csv(landing)
+    rows = raw.select(*typed_fields(raw, schema), F.col("_metadata.file_path").alias("source_file"))
     query = (rows.writeStream.format("parquet").outputMode("append")
              .option("path", table_path).option("checkpointLocation", f"{checkpoint}/rows")
              .trigger(availableNow=True).start())
