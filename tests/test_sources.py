@@ -166,3 +166,11 @@ def test_named_feed_readers(spark):
     assert (quoted["name"], quoted["region"]) == ("Doe, Jo", "North")
     product = read_products(spark, os.path.join(folder, "products")).collect()[0]
     assert product["unit_price"] != product["unit_price"]
+
+
+def test_file_reader_types_like_the_line_parser(spark):
+    folder = tempfile.mkdtemp(prefix="salesmart-same-")
+    with open(os.path.join(folder, "part-0.csv"), "w", newline="") as fh:
+        fh.write("\n".join(LINES) + "\n")
+    got = sorted((tuple(r) for r in read_delimited(spark, folder, EDGE).collect()), key=str)
+    assert got == sorted(EXPECTED, key=str)
