@@ -518,3 +518,13 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     incremental.run(spark, path, state)
     incremental.run(spark, path, state)
     return incremental.published_trend(spark, state)
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose re-delivered rows changed list price."""
+    return quality.price_changes(sales_tables(spark, root).goods)
+
+
+def late_share_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day, the share of rows whose order date lies more than seven days earlier."""
+    return quality.late_share_by_landing_day(sales_tables(spark, root).purchases)

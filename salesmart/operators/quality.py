@@ -88,32 +88,54 @@ def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed
                       money(safe_ratio("revenue", "n_amounts")).alias("avg_order_value"), "raw_variants")
 
 
-def customer_region_moves(customers: DataFrame) -> DataFrame:
-    """Re-deliveries of a customer that changed its region: the region before and after and when
-    the changing row landed.
-
-    Versions are ordered by landing time within each (customer, landing day), and the first
-    version of a day is compared with the last version of the customer's previous landing day,
-    so even a customer delivered very many times is spread over one window per day."""
-    versions = (customers.where(F.col("customer_id").isNotNull())
-                .select("customer_id", "region", "loaded_at").distinct()
-                .withColumn("__day", utc_day("loaded_at")))
-    in_day = Window.partitionBy("customer_id", "__day").orderBy("loaded_at", F.asc_nulls_first("region"))
-    ordered = versions.select("*", F.lag("region").over(in_day).alias("__prev"),
+def attribute_changes(rows: DataFrame, key: str, attribute: str, landed: str = "loaded_at") -> DataFrame:
+    """Re-deliveries of a key that changed ``attribute``: the value before and after and when the
+    changing row landed (``key, old, new, changed_at``).
+
+    Distinct versions are ordered by landing time within each (key, landing day), and the first
+    version of a day is compared with the last version of the key's previous landing day, so even
+    a key delivered very many times is spread over one window per day."""
+    versions = (rows.where(F.col(key).isNotNull())
+                .select(key, attribute, landed).distinct()
+                .withColumn("__day", utc_day(landed)))
+    in_day = Window.partitionBy(key, "__day").orderBy(landed, F.asc_nulls_first(attribute))
+    ordered = versions.select("*", F.lag(attribute).over(in_day).alias("__prev"),
                               F.row_number().over(in_day).alias("__pos"))
-    day_last = (versions.groupBy("customer_id", "__day")
-                .agg(F.max(F.struct("loaded_at", "region")).alias("__last")))
-    by_day = Window.partitionBy("customer_id").orderBy("__day")
-    carried = day_last.select("customer_id", "__day",
-                              F.lag("__last.region").over(by_day).alias("__carried"),
+    day_last = versions.groupBy(key, "__day").agg(F.max(F.struct(landed, attribute)).alias("__last"))
+    by_day = Window.partitionBy(key).orderBy("__day")
+    carried = day_last.select(key, "__day", F.lag(f"__last.{attribute}").over(by_day).alias("__carried"),
                               (F.row_number().over(by_day) > 1).alias("__has_earlier"))
-    joined = ordered.join(carried, ["customer_id", "__day"])
+    joined = ordered.join(carried, [key, "__day"])
     first = F.col("__pos") == 1
     old = F.when(first, F.col("__carried")).otherwise(F.col("__prev"))
     has_old = F.when(first, F.col("__has_earlier")).otherwise(F.lit(True))
-    moves = joined.where(has_old & ~old.eqNullSafe(F.col("region")))
-    return moves.select("customer_id", old.alias("old_region"), F.col("region").alias("new_region"),
-                        F.col("loaded_at").alias("changed_at"))
+    changes = joined.where(has_old & ~old.eqNullSafe(F.col(attribute)))
+    return changes.select(key, old.alias("old"), F.col(attribute).alias("new"), F.col(landed).alias("changed_at"))
+
+
+def customer_region_moves(customers: DataFrame) -> DataFrame:
+    """Customers whose re-delivered rows changed region, with the region before and after."""
+    moves = attribute_changes(customers, "customer_id", "region")
+    return moves.select("customer_id", F.col("old").alias("old_region"), F.col("new").alias("new_region"),
+                        "changed_at")
+
+
+def price_changes(products: DataFrame) -> DataFrame:
+    """Products whose re-delivered rows changed list price, with the price before and after."""
+    changes = attribute_changes(products, "product_id", "unit_price")
+    return changes.select("product_id", F.col("old").alias("old_price"), F.col("new").alias("new_price"),
+                          "changed_at")
+
+
+def late_share_by_landing_day(orders: DataFrame, days: int = 7) -> DataFrame:
+    """Per landing day (UTC): rows, rows whose order date lies more than ``days`` earlier, and
+    their share, to watch how late the feed delivers."""
+    day = utc_day("loaded_at")
+    late = F.datediff(day, F.col("order_date")) > days
+    agg = orders.groupBy(day.alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
+    return agg.select("landing_day", "rows", "late_rows",
+                      F.round(F.col("late_rows") / F.col("rows"), 4).alias("late_share"))
 
 
 def _unknown_refs(orders: DataFrame, ref: str, dim: DataFrame) -> Column:
@@ -318,6 +340,23 @@ WHERE o.status = 'completed'
 GROUP BY c.region
 """
 
+PRICE_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT product_id, unit_price, loaded_at FROM goods WHERE product_id IS NOT NULL),
+m AS (SELECT product_id, LAG(unit_price) OVER w AS old_price, unit_price AS new_price, loaded_at AS changed_at,
+             ROW_NUMBER() OVER w AS n
+      FROM v WINDOW w AS (PARTITION BY product_id ORDER BY loaded_at, unit_price NULLS FIRST))
+SELECT product_id, old_price, new_price, changed_at FROM m
+WHERE n > 1 AND old_price IS DISTINCT FROM new_price
+"""
+
+LATE_SHARE_BY_LANDING_DAY_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS landing_day, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - order_date > 7) AS late_rows,
+       ROUND(COUNT(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - order_date > 7) / COUNT(*), 4)
+         AS late_share
+FROM purchases GROUP BY 1
+"""
+
 CUSTOMER_REGION_MOVES_SQL = """
 WITH v AS (SELECT DISTINCT customer_id, region, loaded_at FROM buyers WHERE customer_id IS NOT NULL),
 m AS (SELECT customer_id, LAG(region) OVER w AS old_region, region AS new_region, loaded_at AS changed_at,
