@@ -1,4 +1,6 @@
-"""Publishing and the daily job: safe replacement, registration, reruns, run log, Snappy files."""
+"""Publishing and the daily job: safe replacement, registration, reruns, run log, Snappy files.
+
+Small tables are made up for the tests; the daily job runs over the smallest test data."""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Ad hoc SQL: read-only queries run, everything else is refused, results are capped."""
+"""Ad hoc SQL: read-only queries run, everything else is refused, results are capped.
+
+The order rows are made up for the tests."""
 
 from __future__ import annotations
 

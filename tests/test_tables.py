@@ -1,4 +1,6 @@
-"""Maintained tables: merge-by-latest semantics, partition rewrites, validation split."""
+"""Maintained tables: merge-by-latest semantics, partition rewrites, validation split.
+
+The order rows are made up for the tests."""
 
 from __future__ import annotations
 
