@@ -25,6 +25,7 @@ from salesmart.functions import (
 )
 from salesmart.operators import marts, ranking
 from salesmart.operators.joins import join_on_groups
+from salesmart.session import ensure_checkpoint_dir
 
 # The regions a customer is meant to have, in the order of the pivot's columns.
 STATED_REGIONS = ["North", "South", "East", "West"]
@@ -160,9 +161,12 @@ def with_revenue_share(mart: DataFrame, revenue: str = "total_revenue") -> DataF
 
     The total is a scalar subquery and the rank is counted with the distributed ranking helper,
     so no step needs the whole mart in one task."""
+    # The mart is read by the rank, the total and the count: materialise it once so the fact is
+    # aggregated a single time.
+    ensure_checkpoint_dir(mart.sparkSession)
+    mart = mart.checkpoint()
     total = mart.agg(F.sum(revenue)).scalar()
     nonnull = mart.agg(F.count(revenue)).scalar()
-    # Revenues are rounded to cents, so recomputing them gives the same values: no checkpoint needed.
     ranked = ranking.count_strictly_below(mart, revenue, "__greater", above=True, checkpoint=False)
     share = F.when(total != 0, F.col(revenue) / total)
     rank = F.when(F.col(revenue).isNull(), nonnull + 1).otherwise(F.col("__greater") + 1)
