@@ -280,19 +280,28 @@ def order_value_percentiles(orders: DataFrame, customers: DataFrame, percents=(5
 
 
 def mart_reconciliation(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue each mart accounts for against all completed revenue, exposing join losses."""
-    completed_total = marts.completed(orders).agg(F.sum(order_amount()).alias("revenue")) \
-        .select(F.lit("completed_orders").alias("source"), "revenue")
-    region = marts.region_partials(orders, customers).agg(F.sum("revenue").alias("revenue")) \
-        .select(F.lit("revenue_by_region").alias("source"), "revenue")
-    product = marts.product_partials(orders, products, "product_id", "product_name", "category") \
-        .agg(F.sum("revenue").alias("revenue")).select(F.lit("revenue_by_product").alias("source"), "revenue")
-    trend = (marts.completed(orders).groupBy(month_of("order_date")).agg(F.sum(order_amount()).alias("revenue"))
-             .agg(F.sum("revenue").alias("revenue")).select(F.lit("monthly_trend").alias("source"), "revenue"))
+    """Revenue each mart accounts for against all completed revenue, exposing join losses.
+
+    All four totals come from one (customer, product, month) aggregate of the fact, materialised
+    once, so the fact is scanned a single time."""
+    ensure_checkpoint_dir(orders.sparkSession)
+    base = marts.mart_base(orders).checkpoint()
+    completed_total = base.agg(F.sum("revenue").alias("revenue")).select(
+        F.lit("completed_orders").alias("source"), "revenue")
+    per_customer = (base.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                    .agg(F.sum("revenue").alias("revenue")))
+    region = (per_customer.join(customers.select("customer_id"), "customer_id")
+              .agg(F.sum("revenue").alias("revenue")).select(F.lit("revenue_by_region").alias("source"), "revenue"))
+    per_product = (base.where(F.col("product_id").isNotNull()).groupBy("product_id")
+                   .agg(F.sum("revenue").alias("revenue")))
+    product = (per_product.join(products.select("product_id"), "product_id")
+               .agg(F.sum("revenue").alias("revenue")).select(F.lit("revenue_by_product").alias("source"), "revenue"))
+    trend = (base.groupBy("month").agg(F.sum("revenue").alias("revenue")).agg(F.sum("revenue").alias("revenue"))
+             .select(F.lit("monthly_trend").alias("source"), "revenue"))
     allrows = completed_total.unionByName(region).unionByName(product).unionByName(trend)
-    base = completed_total.select(F.col("revenue").alias("__all")).scalar()
+    overall = base.agg(F.sum("revenue")).scalar()
     return allrows.select("source", money("revenue").alias("total_revenue"),
-                          money(base - F.col("revenue")).alias("revenue_gap"))
+                          money(overall - F.col("revenue")).alias("revenue_gap"))
 
 
 def customers_without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -161,6 +161,16 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             .agg(total_orders().alias("total_orders"), total_revenue().alias("total_revenue")))
 
 
+def mart_base(orders: DataFrame) -> DataFrame:
+    """Partial measures of completed orders per (customer_id, product_id, month): the one
+    aggregate of the fact from which every revenue mart can be derived."""
+    amount = order_amount()
+    return (orders.where(is_completed())
+            .groupBy("customer_id", "product_id", month_of("order_date").alias("month"))
+            .agg(F.count("order_id").alias("n_orders"), F.sum(amount).alias("revenue"),
+                 F.count(amount).alias("n_amounts"), F.sum("quantity").alias("units")))
+
+
 def in_published_order(mart: str, df: DataFrame) -> DataFrame:
     """Order a mart as it is published: revenue marts highest revenue first, the trend by month."""
     if mart == "monthly_trend":

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.functions import is_completed, money, month_of, order_amount, safe_ratio
+from salesmart.functions import money, safe_ratio
 from salesmart.operators import marts
 from salesmart.plans.publish import publish_all
 from salesmart.session import new_run_id
@@ -27,15 +27,6 @@ MART_NAMES = ("revenue_by_region", "revenue_by_product", "monthly_trend")
 _MEASURES = ("n_orders", "revenue", "n_amounts", "units")
 
 
-def mart_base(orders: DataFrame) -> DataFrame:
-    """Partial measures of completed orders per (customer_id, product_id, month)."""
-    amount = order_amount()
-    return (orders.where(is_completed())
-            .groupBy("customer_id", "product_id", month_of("order_date").alias("month"))
-            .agg(F.count("order_id").alias("n_orders"), F.sum(amount).alias("revenue"),
-                 F.count(amount).alias("n_amounts"), F.sum("quantity").alias("units")))
-
-
 def _sum_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in _MEASURES])
 
@@ -82,7 +73,7 @@ def full_refresh(spark: SparkSession, source_paths: dict[str, str], out_root: st
         sources = {name: read_delimited(spark, source_paths[name], schemas.FEEDS[name]) for name in raw}
     else:
         sources = {name: spark.table(table) for name, table in raw.items()}
-    base = mart_base(sources["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
+    base = marts.mart_base(sources["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         built = marts_from_base(base, sources["customers"], sources["products"])
         frames = {f"{mart_namespace}.{name}": marts.in_published_order(name, df) for name, df in built.items()}

@@ -92,7 +92,7 @@ def test_empty_orders_give_empty_marts(spark, frames):
 
 def test_marts_from_one_base_equal_direct_marts(frames):
     orders, customers, products = frames
-    built = refresh.marts_from_base(refresh.mart_base(orders), customers, products)
+    built = refresh.marts_from_base(marts.mart_base(orders), customers, products)
     direct = {"revenue_by_region": marts.revenue_by_region(orders, customers),
               "revenue_by_product": marts.revenue_by_product(orders, products),
               "monthly_trend": marts.monthly_trend(orders)}
