@@ -24,7 +24,6 @@ from salesmart.functions import (
     utc_day,
 )
 from salesmart.operators import marts, ranking
-from salesmart.operators.joins import join_on_groups
 from salesmart.session import ensure_checkpoint_dir
 
 # The regions a customer is meant to have, in the order of the pivot's columns.
@@ -379,22 +378,23 @@ def late_orders(orders: DataFrame, days: int = 7) -> DataFrame:
 
 
 def late_row_restatement(orders: DataFrame, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
-    """How each month's trend changed between the rows landed before ``cutoff`` and all rows."""
+    """How each month's trend changed between the rows landed before ``cutoff`` and all rows.
+
+    Both trends come from one aggregate over the completed rows: the "as of" figures only count
+    rows landed before the cutoff. A month absent from the earlier trend shows 0 there."""
     cut_micros = int(cutoff.timestamp() * 1_000_000)
-    before = orders.where(F.unix_micros("loaded_at") < F.lit(cut_micros))
-    as_of = marts.monthly_trend(before).select("month", F.col("total_orders").alias("orders_as_of"),
-                                               F.col("total_revenue").alias("revenue_as_of"))
-    now = marts.monthly_trend(orders).select("month", F.col("total_orders").alias("orders_now"),
-                                             F.col("total_revenue").alias("revenue_now"))
-    both = join_on_groups(now, as_of, ["month"], "full")
-    rev_as_of = F.coalesce("revenue_as_of", F.lit(0.0))
-    rev_now = F.coalesce("revenue_now", F.lit(0.0))
-    return both.select("month",
-                       F.coalesce("orders_as_of", F.lit(0)).cast("long").alias("orders_as_of"),
-                       rev_as_of.alias("revenue_as_of"),
-                       F.coalesce("orders_now", F.lit(0)).cast("long").alias("orders_now"),
-                       rev_now.alias("revenue_now"),
-                       money(rev_now - rev_as_of).alias("revenue_change"))
+    early = F.unix_micros("loaded_at") < F.lit(cut_micros)
+    amount = order_amount()
+    agg = (marts.completed(orders).groupBy(month_of("order_date").alias("month"))
+           .agg(F.count_if(early).alias("__rows_as_of"),
+                F.count(F.when(early, F.col("order_id"))).alias("orders_as_of"),
+                F.sum(F.when(early, amount)).alias("__rev_as_of"),
+                F.count("order_id").alias("orders_now"),
+                money(F.sum(amount)).alias("revenue_now")))
+    revenue_as_of = F.when(F.col("__rows_as_of") > 0, money("__rev_as_of")).otherwise(F.lit(0.0))
+    return agg.select("month", F.col("orders_as_of").cast("long"), revenue_as_of.alias("revenue_as_of"),
+                      F.col("orders_now").cast("long"), "revenue_now",
+                      money(F.col("revenue_now") - revenue_as_of).alias("revenue_change"))
 
 
 # Reference SQL (DuckDB dialect) stating what each analysis returns.
@@ -623,8 +623,9 @@ WITH a AS (SELECT strftime(order_date, '%Y-%m') AS month, COUNT(order_id) AS o,
            FROM purchases WHERE status = 'completed' AND loaded_at < TIMESTAMPTZ '2025-07-01 00:00:00+00' GROUP BY 1),
 n AS (SELECT strftime(order_date, '%Y-%m') AS month, COUNT(order_id) AS o, ROUND(SUM(quantity * unit_price), 2) AS r
       FROM purchases WHERE status = 'completed' GROUP BY 1)
-SELECT COALESCE(n.month, a.month) AS month, COALESCE(a.o, 0) AS orders_as_of, COALESCE(a.r, 0.0) AS revenue_as_of,
-       COALESCE(n.o, 0) AS orders_now, COALESCE(n.r, 0.0) AS revenue_now,
-       ROUND(COALESCE(n.r, 0.0) - COALESCE(a.r, 0.0), 2) AS revenue_change
-FROM n FULL OUTER JOIN a ON n.month IS NOT DISTINCT FROM a.month
+SELECT n.month, COALESCE(a.o, 0) AS orders_as_of,
+       CASE WHEN a.o IS NULL THEN 0.0 ELSE a.r END AS revenue_as_of,
+       n.o AS orders_now, n.r AS revenue_now,
+       ROUND(n.r - CASE WHEN a.o IS NULL THEN 0.0 ELSE a.r END, 2) AS revenue_change
+FROM n LEFT JOIN a ON n.month IS NOT DISTINCT FROM a.month
 """
