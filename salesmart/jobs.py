@@ -479,8 +479,7 @@ def write_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Order history partitioned by month, with the last two months rewritten in place."""
     rows = sales_tables(spark, root).purchases
     path = new_run_dir(spark, "orders_by_month")
-    tables.write_by_month(rows, path)
-    tables.rewrite_months(rows, path, ["2025-11", "2025-12"])
+    tables.write_by_month(rows, path, rewrite=["2025-11", "2025-12"])
     return tables.rows_per_month(spark, path)
 
 

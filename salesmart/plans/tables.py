@@ -21,22 +21,23 @@ from salesmart.session import new_run_id, path_exists
 
 # Partitioned history ---------------------------------------------------------------------------
 
-def write_by_month(df: DataFrame, path: str, date_col: str = "order_date", mode: str = "append") -> None:
-    """Write rows partitioned by ``month`` of ``date_col`` (a NULL date gets its own partition).
+def write_by_month(df: DataFrame, path: str, date_col: str = "order_date",
+                   rewrite: list[str] | None = None, rewrite_rows: DataFrame | None = None) -> None:
+    """Write rows to a new table at ``path`` partitioned by ``month`` of ``date_col`` (a NULL
+    date gets its own partition), then, for the months in ``rewrite``, replace just those
+    partitions with the matching rows of ``rewrite_rows`` (default: ``df`` again).
 
     There is no shuffle: every task writes its own rows into the month folders they belong to,
-    so a busy month is written by many tasks in parallel and file sizes follow the input splits."""
+    so a busy month is written by many tasks in parallel and file sizes follow the input splits.
+    The rewrite uses dynamic partition overwrite, so only the partitions being rewritten — all
+    written by this same call — are replaced."""
     (df.withColumn("month", month_of(date_col))
-     .write.mode(mode).partitionBy("month").option("compression", "snappy").parquet(path))
-
-
-def rewrite_months(df: DataFrame, path: str, months: list[str], date_col: str = "order_date") -> None:
-    """Replace only the partitions of ``months`` with the matching rows of ``df``.
-
-    Dynamic partition overwrite touches only the partitions present in the written rows."""
-    rows = df.withColumn("month", month_of(date_col)).where(F.col("month").isin(months))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").option("compression", "snappy").parquet(path))
+     .write.mode("errorifexists").partitionBy("month").option("compression", "snappy").parquet(path))
+    if rewrite:
+        source = rewrite_rows if rewrite_rows is not None else df
+        rows = source.withColumn("month", month_of(date_col)).where(F.col("month").isin(rewrite))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").option("compression", "snappy").parquet(path))
 
 
 def rows_per_month(spark: SparkSession, path: str) -> DataFrame:

@@ -41,10 +41,11 @@ def test_rewrite_months_touches_only_those_partitions(spark):
     path = tempfile.mkdtemp(prefix="salesmart-months-") + "/t"
     rows = spark.createDataFrame([("O1", dt.date(2025, 11, 2)), ("O2", dt.date(2025, 12, 1)),
                                   ("O3", dt.date(2024, 1, 1)), ("O4", None)], "order_id string, order_date date")
-    tables.write_by_month(rows, path)
-    tables.rewrite_months(rows, path, ["2025-11", "2025-12"])
+    fixed = spark.createDataFrame([("O1", dt.date(2025, 11, 2)), ("O5", dt.date(2025, 11, 3))],
+                                  "order_id string, order_date date")
+    tables.write_by_month(rows, path, rewrite=["2025-11", "2025-12"], rewrite_rows=fixed)
     got = {r["month"]: r["rows"] for r in tables.rows_per_month(spark, path).collect()}
-    assert got == {"2025-11": 1, "2025-12": 1, "2024-01": 1, None: 1}
+    assert got == {"2025-11": 2, "2024-01": 1, None: 1, "2025-12": 1}
 
 
 def test_split_validated_keeps_every_row(spark):
