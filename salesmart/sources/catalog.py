@@ -33,7 +33,11 @@ def register_source(spark: SparkSession, table: str, path: str, schema: T.Struct
 
     For ``fmt='csv'`` the delivered-feed conventions apply: one header line per file, fields
     split at commas, no quoting unless ``quoted``, and ``\\N`` for NULL."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+            raise ValueError(f"{table} is a {kind.lower()} table; dropping it would delete its data")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
     options = reader_options(quoted) if fmt == "csv" else {}
     spark.catalog.createTable(table, path=path, source=fmt, schema=schema, **options)
 

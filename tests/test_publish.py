@@ -80,3 +80,19 @@ def test_full_refresh_rerun_is_idempotent_and_logged(spark):
     assert sorted((tuple(r) for r in spark.table("rf_marts.revenue_by_region").collect()), key=str) == snapshot
     log = spark.read.parquet(f"{root}/_runs")
     assert log.select("run_id").distinct().count() == 2 and log.count() == 6
+
+
+def test_redeclaring_a_source_keeps_its_files_and_refuses_managed_tables(spark):
+    from salesmart import schemas
+    from salesmart.sources.catalog import register_source
+    root = _root("declare")
+    ensure_namespace(spark, "decl_a", f"{root}/_catalog")
+    path = f"{root}/products"
+    spark.createDataFrame([("P1", "Lamp", 1.0, "Furniture")], schemas.PRODUCTS).write.parquet(path)
+    for _ in range(2):
+        register_source(spark, "decl_a.products", path, schemas.PRODUCTS, fmt="parquet")
+        assert spark.table("decl_a.products").count() == 1
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("decl_a.managed")
+    with pytest.raises(ValueError):
+        register_source(spark, "decl_a.managed", path, schemas.PRODUCTS, fmt="parquet")
+    assert spark.table("decl_a.managed").count() == 1
