@@ -83,12 +83,13 @@ def count_strictly_below_small_domain(df: DataFrame, value: str, out: str, above
 
 
 def values_at_ranks(values: DataFrame, groups: Sequence[str], value: str, targets: DataFrame,
-                    buckets: int = DEFAULT_BUCKETS, weight: str | None = None) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, weight: str | None = None, counted: bool = False) -> DataFrame:
     """The value at given 1-based ranks of each group's ascending order.
 
     ``values`` holds ``groups`` and a non-NULL ``value`` per row (repeats count), or per distinct
     value with its multiplicity in ``weight``; the value must be computed the same way each time
-    it is read (a row expression, not a floating-point sum). ``targets`` holds
+    it is read (a row expression, not a floating-point sum). With ``counted``, ``values`` already
+    holds one materialised row per (groups, value) with its multiplicity in ``weight``. ``targets`` holds
     ``groups``, a ``target`` label and a ``rank``. Returns ``groups, target, value``: the smallest
     value whose count of values less than or equal to it reaches ``rank``.
     """
@@ -97,13 +98,10 @@ def values_at_ranks(values: DataFrame, groups: Sequence[str], value: str, target
         whole = F.lit(0).alias("__all")
         cols = [whole, value] + ([weight] if weight else [])
         picked = values_at_ranks(values.select(*cols), ["__all"], value,
-                                 targets.select(whole, "target", "rank"), buckets, weight)
+                                 targets.select(whole, "target", "rank"), buckets, weight, counted)
         return picked.drop("__all")
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    # The distinct values are read twice (bucket bounds, then the selection); checkpoint them so
-    # the aggregation over the input runs once.
-    ensure_checkpoint_dir(values.sparkSession)
-    counts = values.groupBy(*groups, value).agg(n.cast("long").alias("__n")).checkpoint()
+    counts = (values.select(*groups, value, F.col(weight).cast("long").alias("__n")) if counted
+              else count_values(values, groups, value, weight))
     counts = with_value_bucket(counts, value, buckets, "__bucket")
     cells = counts.groupBy(*groups, "__bucket").agg(F.sum("__n").alias("__cn"))
     by_group = Window.partitionBy(*groups).orderBy("__bucket")
@@ -119,14 +117,23 @@ def values_at_ranks(values: DataFrame, groups: Sequence[str], value: str, target
             .groupBy(*groups, "target").agg(F.min(value).alias(value)))
 
 
+def count_values(values: DataFrame, groups: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Distinct (groups, value) with multiplicity ``__n``, checkpointed: the selection reads them
+    more than once (sizes, bucket bounds, cells), and the input is aggregated only once."""
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    ensure_checkpoint_dir(values.sparkSession)
+    return values.groupBy(*groups, value).agg(n.cast("long").alias("__n")).checkpoint()
+
+
 def median_by(values: DataFrame, groups: Sequence[str], value: str, out: str = "median",
               buckets: int = 64) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values when their number is even."""
     groups = list(groups)
-    sizes = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("__size"))
+    counts = count_values(values, groups, value)
+    sizes = counts.groupBy(*groups).agg(F.sum("__n").alias("__size"))
     lo = sizes.select(*groups, F.lit("lo").alias("target"), F.floor((F.col("__size") + 1) / 2).alias("rank"))
     hi = sizes.select(*groups, F.lit("hi").alias("target"), F.ceil((F.col("__size") + 1) / 2).alias("rank"))
-    picked = values_at_ranks(values, groups, value, lo.unionByName(hi), buckets)
+    picked = values_at_ranks(counts, groups, value, lo.unionByName(hi), buckets, "__n", counted=True)
     return picked.groupBy(*groups).agg(F.avg(value).alias(out))
 
 
@@ -142,13 +149,13 @@ def nearest_rank_percentiles(values: DataFrame, groups: Sequence[str], value: st
         cols = [whole, value] + ([weight] if weight else [])
         return nearest_rank_percentiles(values.select(*cols), ["__all"], value, percents,
                                         buckets, weight).drop("__all")
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    sizes = values.groupBy(*groups).agg(n.cast("long").alias("n"))
+    counts = count_values(values, groups, value, weight)
+    sizes = counts.groupBy(*groups).agg(F.sum("__n").cast("long").alias("n"))
     targets = None
     for p in percents:
         t = sizes.select(*groups, F.lit(f"p{p}").alias("target"),
                          F.floor((F.col("n") * p + 99) / 100).cast("long").alias("rank"))
         targets = t if targets is None else targets.unionByName(t)
-    picked = values_at_ranks(values, groups, value, targets, buckets, weight)
+    picked = values_at_ranks(counts, groups, value, targets, buckets, "__n", counted=True)
     wide = picked.groupBy(*groups).pivot("target", [f"p{p}" for p in percents]).agg(F.first(value))
     return join_on_groups(sizes, wide, groups)
