@@ -24,7 +24,7 @@ from salesmart.functions import (
     utc_day,
 )
 from salesmart.operators import marts, ranking
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import materialize
 
 # The regions a customer is meant to have, in the order of the pivot's columns.
 STATED_REGIONS = ["North", "South", "East", "West"]
@@ -162,8 +162,7 @@ def with_revenue_share(mart: DataFrame, revenue: str = "total_revenue") -> DataF
     so no step needs the whole mart in one task."""
     # The mart is read by the rank, the total and the count: materialise it once so the fact is
     # aggregated a single time.
-    ensure_checkpoint_dir(mart.sparkSession)
-    mart = mart.checkpoint()
+    mart = materialize(mart)
     total = mart.agg(F.sum(revenue)).scalar()
     nonnull = mart.agg(F.count(revenue)).scalar()
     ranked = ranking.count_strictly_below(mart, revenue, "__greater", above=True, checkpoint=False)
@@ -283,8 +282,7 @@ def mart_reconciliation(orders: DataFrame, customers: DataFrame, products: DataF
 
     All four totals come from one (customer, product, month) aggregate of the fact, materialised
     once, so the fact is scanned a single time."""
-    ensure_checkpoint_dir(orders.sparkSession)
-    base = marts.mart_base(orders).checkpoint()
+    base = materialize(marts.mart_base(orders))
     completed_total = base.agg(F.sum("revenue").alias("revenue")).select(
         F.lit("completed_orders").alias("source"), "revenue")
     per_customer = (base.where(F.col("customer_id").isNotNull()).groupBy("customer_id")

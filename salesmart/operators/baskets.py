@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import marts
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import materialize
 
 
 def basket_items(orders: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def co_purchased_products(orders: DataFrame, min_baskets: int = 3, chunk_size: i
     frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__b")).where(F.col("__b") >= min_baskets)
     # The pruned items feed the basket sizes and both sides of the pair join: materialise them
     # once (they are far fewer than the order rows).
-    ensure_checkpoint_dir(orders.sparkSession)
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi").checkpoint()
+    kept = materialize(items.join(frequent.select("product_id"), "product_id", "left_semi"))
     sizes = kept.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_size)).cast("int").alias("__chunks"))
     chunked = kept.join(sizes, basket).withColumn("__chunk", F.pmod(F.xxhash64("product_id"), F.col("__chunks")).cast("int"))
     blocks = chunked.select(*basket, "product_id", "__chunk",

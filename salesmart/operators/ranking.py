@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_on_groups
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import materialize
 
 DEFAULT_BUCKETS = 512
 _INF = float("inf")
@@ -54,8 +54,7 @@ def count_strictly_below(df: DataFrame, value: str, out: str, above: bool = Fals
     then joined back, and a floating-point aggregate recomputed twice may differ in its last bits
     between the two."""
     if checkpoint:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint()
+        df = materialize(df)
     key = f"__{value}_key"
     keyed = df.withColumn(key, -F.col(value).cast("double") if above else F.col(value).cast("double"))
     counts = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
@@ -121,8 +120,7 @@ def count_values(values: DataFrame, groups: Sequence[str], value: str, weight: s
     """Distinct (groups, value) with multiplicity ``__n``, checkpointed: the selection reads them
     more than once (sizes, bucket bounds, cells), and the input is aggregated only once."""
     n = F.sum(weight) if weight else F.count(F.lit(1))
-    ensure_checkpoint_dir(values.sparkSession)
-    return values.groupBy(*groups, value).agg(n.cast("long").alias("__n")).checkpoint()
+    return materialize(values.groupBy(*groups, value).agg(n.cast("long").alias("__n")))
 
 
 def median_by(values: DataFrame, groups: Sequence[str], value: str, out: str = "median",

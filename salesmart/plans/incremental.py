@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from salesmart.functions import is_completed, money, month_of, order_amount, utc_day
 from salesmart.operators.analysis import latest_rows
 from salesmart.plans.tables import read_current, replace_by_key
-from salesmart.session import ensure_checkpoint_dir, new_run_id, path_exists
+from salesmart.session import ensure_checkpoint_dir, materialize, new_run_id, path_exists
 
 TREND_SCHEMA = "month string, total_orders long, revenue double"
 DAYS_SCHEMA = "day date, run_id string, rows long, finished_at timestamp"
@@ -96,11 +96,11 @@ def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date |
     ids = incoming.select("order_id")
     previous = current.join(ids, "order_id", "left_semi").drop("month")
     merged = latest_rows(previous.unionByName(incoming), "order_id").withColumn("month", month_of("order_date"))
-    merged = merged.checkpoint()
-    touched = (current.join(ids, "order_id", "left_semi").select("month")
-               .unionByName(merged.select("month")).distinct().checkpoint())
+    merged = materialize(merged)
+    touched = materialize(current.join(ids, "order_id", "left_semi").select("month")
+                          .unionByName(merged.select("month")).distinct())
     in_touched = current.join(touched, current["month"].eqNullSafe(touched["month"]), "left_semi")
-    rewritten = in_touched.join(ids, "order_id", "left_anti").unionByName(merged).checkpoint()
+    rewritten = materialize(in_touched.join(ids, "order_id", "left_anti").unionByName(merged))
     (rewritten.withColumn("stamp", F.lit(stamp)).write.mode("errorifexists")
      .option("compression", "snappy").parquet(f"{state}/current/{stamp}"))
     touched.select(F.lit(stamp).alias("stamp"), "month").write.mode("append").parquet(f"{state}/current_index")

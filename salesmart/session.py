@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,6 +62,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it read back, cutting its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs once rather than once
+    for the action and again for the checkpoint files; the cache is released afterwards."""
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and state written by jobs: a ``salesmart`` folder beside the checkpoints."""
     base = ensure_checkpoint_dir(spark)
