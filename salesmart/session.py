@@ -33,6 +33,7 @@ def local_session(cores: int = 8, app_name: str = "salesmart", shuffle_partition
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="salesmart-warehouse-"))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
