@@ -80,7 +80,7 @@ def full_refresh(spark: SparkSession, source_paths: dict[str, str], out_root: st
         paths = publish_all(spark, frames, f"{out_root}/marts", run_id)
     finally:
         base.unpersist()
-    record_run(spark, f"{out_root}/_runs", run_id, paths)
+    record_run(spark, f"{out_root}/runs", run_id, paths)
     return table_row_counts(spark, {name: f"{mart_namespace}.{name}" for name in MART_NAMES})
 
 

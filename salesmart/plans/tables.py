@@ -49,7 +49,7 @@ def rows_per_month(spark: SparkSession, path: str) -> DataFrame:
 # Current-state tables --------------------------------------------------------------------------
 
 def _versions_dir(path: str) -> str:
-    return f"{path.rstrip('/')}/_versions"
+    return f"{path.rstrip('/')}/commits"
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

@@ -78,7 +78,7 @@ def test_full_refresh_rerun_is_idempotent_and_logged(spark):
                                    mart_namespace="rf_marts").collect()}
     assert first == second and set(first) == set(refresh.MART_NAMES)
     assert sorted((tuple(r) for r in spark.table("rf_marts.revenue_by_region").collect()), key=str) == snapshot
-    log = spark.read.parquet(f"{root}/_runs")
+    log = spark.read.parquet(f"{root}/runs")
     assert log.select("run_id").distinct().count() == 2 and log.count() == 6
 
 
