@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import month_of
 from salesmart.operators.analysis import latest_rows
-from salesmart.session import new_run_id, path_exists
+from salesmart.session import list_names, new_run_id, path_exists, touch
 
 
 # Partitioned history ---------------------------------------------------------------------------
@@ -55,14 +55,22 @@ def _versions_dir(path: str) -> str:
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the live version of a versioned table, or None if it has none yet.
 
-    Each merge adds one small marker file named by its commit time; the newest marker names
-    the live version. Markers are never rewritten, so switching never deletes anything."""
-    markers = _versions_dir(path)
-    if not path_exists(spark, markers):
+    Each commit adds one empty marker file named ``<commit>--<id>`` after its version folder
+    ``v-<commit>-<id>`` is fully written; the greatest commit names the live version. Markers are
+    never rewritten, so switching never deletes anything."""
+    names = [n for n in list_names(spark, _versions_dir(path)) if "--" in n]
+    if not names:
         return None
-    newest = (spark.read.option("recursiveFileLookup", "true").text(markers).select(F.col("_metadata.file_path").alias("marker"), "value")
-              .orderBy(F.desc("marker")).limit(1).collect())
-    return newest[0]["value"].strip() if newest else None
+    commit, tag = max(names).split("--", 1)
+    return f"{path.rstrip('/')}/v-{commit}-{tag}"
+
+
+def _committed(spark: SparkSession, path: str, commit: str) -> bool:
+    return any(n.split("--", 1)[0] == commit for n in list_names(spark, _versions_dir(path)))
+
+
+def _commit(spark: SparkSession, path: str, commit: str, tag: str) -> None:
+    touch(spark, f"{_versions_dir(path)}/{commit}--{tag}")
 
 
 def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -78,11 +86,10 @@ def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, o
     nothing, and an older row arriving after a newer one does not replace it."""
     current = read_current(spark, path, updates.schema)
     merged = latest_rows(current.unionByName(updates), key, order)
-    stamp = f"{time.time_ns():020d}-{new_run_id()}"
-    version = f"{path.rstrip('/')}/v-{stamp}"
+    commit, tag = f"{time.time_ns():020d}", new_run_id()
+    version = f"{path.rstrip('/')}/v-{commit}-{tag}"
     merged.write.mode("errorifexists").option("compression", "snappy").parquet(version)
-    marker = spark.createDataFrame([(version,)], "value string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{_versions_dir(path)}/{stamp}")
+    _commit(spark, path, commit, tag)
     return version
 
 
@@ -149,14 +156,13 @@ def replace_by_key(spark: SparkSession, path: str, rows: DataFrame, keys: list[s
     Returns False without writing when ``commit`` is already committed, so replaying a batch
     after a failure never applies it twice. Keys compare NULL-safely. Keys listed in ``drop``
     are removed as well, whether or not ``rows`` brings them back."""
-    markers = _versions_dir(path)
-    if path_exists(spark, f"{markers}/{commit}"):
+    if _committed(spark, path, commit):
         return False
     current = read_current(spark, path, rows.schema)
     gone = rows.select(*keys) if drop is None else rows.select(*keys).unionByName(drop.select(*keys))
     kept = current.join(gone, [current[k].eqNullSafe(gone[k]) for k in keys], "left_anti")
-    version = f"{path.rstrip('/')}/v-{commit}-{new_run_id()}"
+    tag = new_run_id()
+    version = f"{path.rstrip('/')}/v-{commit}-{tag}"
     kept.unionByName(rows).write.mode("errorifexists").option("compression", "snappy").parquet(version)
-    marker = spark.createDataFrame([(version,)], "value string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{markers}/{commit}")
+    _commit(spark, path, commit, tag)
     return True

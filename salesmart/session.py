@@ -100,6 +100,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder (empty if it does not exist), via the Hadoop file system."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; fails if it already exists."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with Python file APIs."""
     if path.startswith("file:"):
