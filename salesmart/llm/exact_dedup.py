@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import SPACE, first_row, identified, stored, text_of
 
 #: Bytes of content that one table holds before it spills.
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 64 << 20
+#: Rows that leave a task together.
+SLICE_ROWS = 1000
 
 
 class ContentTable:
@@ -67,7 +69,7 @@ def _folder(table_bytes: int, spill: bool):
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ContentTable()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
             owners, left = [], []
             contents = batch.column("content")
             for row, code, text in zip(batch.column("row_id").to_pylist(), batch.column("code").to_pylist(), contents):
@@ -96,7 +98,7 @@ def _owners(rows: DataFrame, table_bytes: int) -> tuple[DataFrame, DataFrame]:
     schema = "row_id long, id {}, sha string, code long, content string, owner long"
     schema = schema.format(rows.schema["id"].dataType.simpleString())
     local = stored(coded.select("row_id", "id", "sha", "code", "content").mapInArrow(
-        _folder(table_bytes // 2, False), schema), "copies")
+        _folder(table_bytes // 4, False), schema), "copies")
     pending, links, level = local.where("content is not null").select("row_id", "code", "content"), None, 0
     while True:
         size = pending.agg(F.sum(F.octet_length("content") + 200)).first()[0] or 0
