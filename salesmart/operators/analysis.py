@@ -398,7 +398,6 @@ def late_row_restatement(orders: DataFrame, cutoff: dt.datetime = RESTATEMENT_CU
 # Reference SQL (DuckDB dialect) stating what each analysis returns.
 _COMPLETED_AMOUNTS = "SELECT *, quantity * unit_price AS amount FROM purchases WHERE status = 'completed'"
 _MONTH = "strftime({d}, '%Y-%m')"
-_SHIFT = "strftime(strptime({m} || '-01', '%Y-%m-%d') - INTERVAL {k} MONTH, '%Y-%m')"
 
 FIND_ORDERS_SQL = """
 SELECT o.order_id, o.customer_id, o.product_id, o.quantity, o.unit_price, o.order_date, o.status,
@@ -426,66 +425,6 @@ SELECT status, COUNT(order_id) AS total_orders, ROUND(SUM(quantity * unit_price)
 FROM purchases GROUP BY 1
 """
 
-TOP_PRODUCTS_SQL = f"""
-WITH m AS ({marts.REVENUE_BY_PRODUCT_SQL})
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_revenue DESC NULLS LAST, product_id NULLS FIRST,
-            product_name NULLS FIRST, category NULLS FIRST) AS INTEGER) AS rank,
-       product_id, product_name, category, units_sold, total_revenue
-FROM m QUALIFY rank <= 10
-"""
-
-LEAST_SELLING_PRODUCTS_SQL = f"""
-WITH m AS ({marts.REVENUE_BY_PRODUCT_SQL})
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_revenue ASC, product_id NULLS FIRST,
-            product_name NULLS FIRST, category NULLS FIRST) AS INTEGER) AS rank,
-       product_id, product_name, category, units_sold, total_revenue
-FROM m WHERE total_revenue IS NOT NULL QUALIFY rank <= 10
-"""
-
-MONTHLY_CHANGE_SQL = f"""
-WITH t AS ({marts.MONTHLY_TREND_SQL})
-SELECT a.month, a.total_orders, a.total_revenue, b.total_revenue AS prev_revenue,
-       ROUND(a.total_revenue - b.total_revenue, 2) AS revenue_change
-FROM t a LEFT JOIN t b ON b.month = {_SHIFT.format(m="a.month", k=1)}
-"""
-
-YEAR_OVER_YEAR_BY_MONTH_SQL = f"""
-WITH t AS ({marts.MONTHLY_TREND_SQL})
-SELECT a.month, a.total_revenue, b.total_revenue AS prior_year_revenue,
-       CASE WHEN b.total_revenue <> 0 THEN ROUND((a.total_revenue - b.total_revenue) / b.total_revenue, 4) END
-         AS yoy_growth
-FROM t a LEFT JOIN t b ON b.month = {_SHIFT.format(m="a.month", k=12)}
-WHERE a.month IS NOT NULL
-"""
-
-ROLLING_THREE_MONTH_REVENUE_SQL = f"""
-WITH t AS ({marts.MONTHLY_TREND_SQL})
-SELECT a.month, a.total_revenue, ROUND(COALESCE(SUM(b.total_revenue), 0), 2) AS rolling_revenue
-FROM t a LEFT JOIN t b ON b.month IN (a.month, {_SHIFT.format(m="a.month", k=1)}, {_SHIFT.format(m="a.month", k=2)})
-WHERE a.month IS NOT NULL
-GROUP BY a.month, a.total_revenue
-"""
-
-RUNNING_REVENUE_SQL = f"""
-WITH t AS ({marts.MONTHLY_TREND_SQL})
-SELECT month, total_revenue,
-       CAST(SUM(total_orders) OVER w AS BIGINT) AS cumulative_orders,
-       ROUND(SUM(total_revenue) OVER w, 2) AS cumulative_revenue
-FROM t WHERE month IS NOT NULL
-WINDOW w AS (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-"""
-
-_SHARE = """
-SELECT m.*,
-       CASE WHEN SUM(total_revenue) OVER () <> 0 THEN ROUND(total_revenue / SUM(total_revenue) OVER (), 4) END
-         AS revenue_share,
-       CAST(RANK() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
-FROM m
-"""
-
-REGION_SHARE_SQL = f"WITH m AS ({marts.REVENUE_BY_REGION_SQL}) {_SHARE}"
-PRODUCT_SHARE_SQL = f"WITH m AS ({marts.REVENUE_BY_PRODUCT_SQL}) {_SHARE}"
-
 _REGION_PAIRS = f"""
 SELECT c.region, {_MONTH.format(d="o.order_date")} AS month, o.order_id, o.customer_id,
        o.quantity * o.unit_price AS amount, o.order_date

@@ -1,20 +1,18 @@
 """The incremental daily run: merge the newly landed order rows into current orders and keep
 the monthly trend of current orders up to date.
 
-State lives under one folder and is only ever added to:
-
-* ``current/<stamp>/`` — the current rows of the order months a run touched, one folder per run;
-* ``current_index/`` — (stamp, month) for every month a run rewrote; a month's live rows are
-  those in the folder of its latest stamp, so older folders are superseded without deleting them;
-* ``trend/`` — the monthly trend of current completed orders, one committed version per run;
-* ``days/`` — the landing days already done, appended by each run.
-
-A run reads only the rows that landed on days not yet done (a filter on ``loaded_at`` that
-reaches the Parquet scan); on a daily schedule that is the new day. Its rows are merged with the
-existing versions of the same order ids, only the order months those ids touch are rewritten,
-and only those months of the trend are recomputed. The merge is idempotent (the latest delivery
-wins, ties broken by content), so a run that stopped half way is simply run again: it resumes
-at the first day not recorded as done.
+Each run writes one new folder, ``runs/<stamp>/``, and nothing else:
+
+* ``orders`` — the current rows of the order months that the run touched;
+* ``months`` — these months; a month's live rows and trend are those of the latest run that lists it;
+* ``trend`` — the monthly trend of completed orders for these months;
+* ``days`` — the landing days done.
+
+An empty file ``done/<stamp>`` commits all of it at once. Readers look only at committed runs, so a run
+that stopped anywhere before has changed nothing and is simply started again.
+
+A run takes landing days that are over: rows may still land on the current day. It reads only the rows
+of new days (the filter on ``loaded_at`` reaches the Parquet scan), once.
 """
 
 from __future__ import annotations
@@ -28,95 +26,94 @@ from pyspark.sql import types as T
 
 from salesmart.functions import is_completed, money, month_of, order_amount, utc_day
 from salesmart.operators.analysis import latest_rows
-from salesmart.plans.tables import read_current, replace_by_key
-from salesmart.session import ensure_checkpoint_dir, materialize, new_run_id, path_exists
+from salesmart.session import ensure_checkpoint_dir, list_names, materialize, new_run_id, touch
 
-TREND_SCHEMA = "month string, total_orders long, revenue double"
+TREND_SCHEMA = "month string, total_orders long, revenue double, stamp string"
 DAYS_SCHEMA = "day date, run_id string, rows long, finished_at timestamp"
-_DAY_MICROS = 86_400_000_000
 
 
-def _micros(day: dt.date) -> int:
-    return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def _read(spark: SparkSession, state: str, part: str, schema: str | T.StructType, stamps: list[str]) -> DataFrame:
+    folders = [f"{state}/runs/{stamp}/{part}" for stamp in stamps]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def committed_runs(spark: SparkSession, state: str) -> list[str]:
+    return sorted(list_names(spark, f"{state}/done"))
 
 
 def done_days(spark: SparkSession, state: str) -> DataFrame:
-    path = f"{state}/days"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], DAYS_SCHEMA)
-    return spark.read.schema(DAYS_SCHEMA).parquet(path)
+    return _read(spark, state, "days", DAYS_SCHEMA, committed_runs(spark, state))
 
 
 def last_done_day(spark: SparkSession, state: str) -> dt.date | None:
     return done_days(spark, state).agg(F.max("day")).first()[0]
 
 
-def _live_months(spark: SparkSession, state: str) -> list[tuple[str | None, str]]:
-    """(month, stamp) of the folder holding each month's live rows; one entry per order month."""
-    path = f"{state}/current_index"
-    if not path_exists(spark, path):
-        return []
-    index = spark.read.schema("stamp string, month string").parquet(path)
-    return [(r["month"], r["stamp"]) for r in index.groupBy("month").agg(F.max("stamp").alias("stamp")).collect()]
-
-
-def read_current_orders(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
-    """The current row of every order seen so far, with its order ``month``."""
-    with_month = T.StructType([*schema.fields, T.StructField("month", T.StringType())])
-    live = _live_months(spark, state)
-    if not live:
-        return spark.createDataFrame([], with_month)
-    stored = T.StructType([*with_month.fields, T.StructField("stamp", T.StringType())])
-    folders = [f"{state}/current/{stamp}" for stamp in sorted({stamp for _, stamp in live})]
-    rows = spark.read.schema(stored).parquet(*folders)
+def _live(spark: SparkSession, state: str, part: str, schema: str | T.StructType) -> DataFrame:
+    """Rows of ``part`` from the latest committed run of each month."""
+    runs = _read(spark, state, "months", "stamp string, month string", committed_runs(spark, state))
+    live = [tuple(r) for r in runs.groupBy("month").agg(F.max("stamp").alias("stamp")).collect()]
+    rows = _read(spark, state, part, schema, sorted({stamp for _, stamp in live}))
     # One row per order month: a calendar-bounded list, safe to broadcast.
     pointer = F.broadcast(spark.createDataFrame(live, "live_month string, live_stamp string"))
     cond = [rows["month"].eqNullSafe(pointer["live_month"]), rows["stamp"] == pointer["live_stamp"]]
     return rows.join(pointer, cond, "left_semi").drop("stamp")
 
 
-def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date | None = None) -> list[dt.date]:
-    """Process every landing day after the last one done, up to ``through`` (inclusive); returns
-    the days processed (empty when there is nothing new)."""
+def read_current_orders(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
+    """The current row of every order seen so far, with its order ``month``."""
+    text = lambda name: T.StructField(name, T.StringType())
+    return _live(spark, state, "orders", T.StructType([*schema.fields, text("month"), text("stamp")]))
+
+
+def new_rows(purchases: DataFrame, after: dt.date | None, through: dt.date) -> DataFrame:
+    """Rows that landed after the day ``after`` and up to the day ``through``."""
+    rows = purchases.where(F.col("loaded_at") < F.lit(_midnight(through + dt.timedelta(days=1))))
+    return rows if after is None else rows.where(F.col("loaded_at") >= F.lit(_midnight(after + dt.timedelta(days=1))))
+
+
+def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date | None = None,
+        today: dt.date | None = None) -> list[dt.date]:
+    """Process every landing day after the last one done, up to ``through`` (inclusive) and before
+    ``today`` (by default the current day in UTC); returns the days processed."""
     ensure_checkpoint_dir(spark)
     purchases = spark.read.parquet(purchases_path)
-    last = last_done_day(spark, state)
-    rows = purchases
-    if last is not None:
-        rows = rows.where(F.unix_micros("loaded_at") >= F.lit(_micros(last) + _DAY_MICROS))
-    if through is not None:
-        rows = rows.where(F.unix_micros("loaded_at") < F.lit(_micros(through) + _DAY_MICROS))
-    days = sorted(r["d"] for r in rows.select(utc_day("loaded_at").alias("d")).distinct().collect())
+    over = (today or dt.datetime.now(dt.timezone.utc).date()) - dt.timedelta(days=1)
+    rows = materialize(new_rows(purchases, last_done_day(spark, state), min(through or over, over)))
+    run_id = new_run_id()
+    per_day = materialize(rows.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("rows")))
+    days = sorted(r["day"] for r in per_day.collect())
     if not days:
         return []
-    run_id = new_run_id()
     stamp = f"{time.time_ns():020d}-{run_id}"
+    out = f"{state}/runs/{stamp}"
     incoming = latest_rows(rows, "order_id")
     current = read_current_orders(spark, state, purchases.schema)
     ids = incoming.select("order_id")
-    previous = current.join(ids, "order_id", "left_semi").drop("month")
-    merged = latest_rows(previous.unionByName(incoming), "order_id").withColumn("month", month_of("order_date"))
-    merged = materialize(merged)
-    touched = materialize(current.join(ids, "order_id", "left_semi").select("month")
-                          .unionByName(merged.select("month")).distinct())
+    previous = materialize(current.join(ids, "order_id", "left_semi"))
+    merged = materialize(latest_rows(previous.drop("month").unionByName(incoming), "order_id")
+                         .withColumn("month", month_of("order_date")))
+    touched = materialize(previous.select("month").unionByName(merged.select("month")).distinct())
     in_touched = current.join(touched, current["month"].eqNullSafe(touched["month"]), "left_semi")
     rewritten = materialize(in_touched.join(ids, "order_id", "left_anti").unionByName(merged))
-    (rewritten.withColumn("stamp", F.lit(stamp)).write.mode("errorifexists")
-     .option("compression", "snappy").parquet(f"{state}/current/{stamp}"))
-    touched.select(F.lit(stamp).alias("stamp"), "month").write.mode("append").parquet(f"{state}/current_index")
-    trend_rows = (rewritten.where(is_completed()).groupBy("month")
-                  .agg(F.count("order_id").alias("total_orders"), F.sum(order_amount()).alias("revenue")))
-    replace_by_key(spark, f"{state}/trend", trend_rows, ["month"], stamp, drop=touched)
-    per_day = rows.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    (per_day.select("day", F.lit(run_id).alias("run_id"), "rows", F.current_timestamp().alias("finished_at"))
-     .write.mode("append").parquet(f"{state}/days"))
+    trend = (rewritten.where(is_completed()).groupBy("month")
+             .agg(F.count("order_id").alias("total_orders"), F.sum(order_amount()).alias("revenue")))
+    finished = per_day.select("day", F.lit(run_id).alias("run_id"), "rows", F.current_timestamp().alias("finished_at"))
+    stamped = F.lit(stamp).alias("stamp")
+    for part, frame in {"orders": rewritten.select("*", stamped), "months": touched.select(stamped, "month"),
+                        "trend": trend.select("*", stamped), "days": finished}.items():
+        frame.write.mode("errorifexists").option("compression", "snappy").parquet(f"{out}/{part}")
+    touch(spark, f"{state}/done/{stamp}")
     return days
 
 
 def published_trend(spark: SparkSession, state: str) -> DataFrame:
-    """The monthly trend of current completed orders as of the last run."""
-    trend = read_current(spark, f"{state}/trend", TREND_SCHEMA)
-    return trend.select("month", "total_orders", money("revenue").alias("total_revenue"))
+    """The monthly trend of current completed orders as of the last committed run."""
+    return _live(spark, state, "trend", TREND_SCHEMA).select("month", "total_orders", money("revenue").alias("total_revenue"))
 
 
 def landing_days(spark: SparkSession, purchases_path: str) -> list[dt.date]:

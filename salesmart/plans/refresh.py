@@ -85,8 +85,11 @@ def full_refresh(spark: SparkSession, source_paths: dict[str, str], out_root: st
 
 
 # Reference SQL (DuckDB dialect): the rows each published mart holds.
-FULL_REFRESH_SQL = f"""
-SELECT 'revenue_by_region' AS table_name, COUNT(*) AS row_count FROM ({marts.REVENUE_BY_REGION_SQL})
-UNION ALL SELECT 'revenue_by_product', COUNT(*) FROM ({marts.REVENUE_BY_PRODUCT_SQL})
-UNION ALL SELECT 'monthly_trend', COUNT(*) FROM ({marts.MONTHLY_TREND_SQL})
+FULL_REFRESH_SQL = """
+WITH done AS (SELECT * FROM purchases WHERE status = 'completed')
+SELECT 'revenue_by_region' AS table_name, COUNT(*) AS row_count
+FROM (SELECT DISTINCT region FROM buyers SEMI JOIN done USING (customer_id))
+UNION ALL SELECT 'revenue_by_product', COUNT(*)
+FROM (SELECT DISTINCT product_id, product_name, category FROM goods SEMI JOIN done USING (product_id))
+UNION ALL SELECT 'monthly_trend', COUNT(*) FROM (SELECT DISTINCT date_trunc('month', order_date) FROM done)
 """

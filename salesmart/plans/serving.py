@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.sources.catalog import ensure_namespace, quote_name
@@ -48,6 +48,10 @@ def run_sql(spark: SparkSession, sql: str, args: dict[str, Any] | None = None) -
     return spark.sql(sql, args or None)
 
 
+def _message(exc: Exception) -> str:
+    return (str(exc).strip().splitlines() or [type(exc).__name__])[0]
+
+
 def fetch(spark: SparkSession, sql: str, max_rows: int = 10_000, args: dict[str, Any] | None = None) -> dict:
     """Rows of an ad hoc query as records, up to ``max_rows``, or ``{"error": message}``.
 
@@ -56,21 +60,24 @@ def fetch(spark: SparkSession, sql: str, max_rows: int = 10_000, args: dict[str,
     try:
         rows = run_sql(spark, sql, args).limit(max_rows + 1).collect()
     except Exception as exc:
-        return {"error": str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__}
+        return {"error": _message(exc)}
     records = [r.asDict(recursive=True) for r in rows[:max_rows]]
     return {"results": records, "row_count": len(records), "truncated": len(rows) > max_rows}
 
 
 def fetch_frame(spark: SparkSession, sql: str, max_rows: int = 10_000) -> DataFrame:
-    """The capped rows of an ad hoc query as JSON records, or one row carrying the error."""
+    """The capped rows of an ad hoc query as JSON records, or one row carrying the error.
+
+    The query runs here, so errors that only its rows bring up are reported too. ``truncated`` says
+    on every record whether more rows existed."""
     try:
-        df = run_sql(spark, sql).limit(max_rows)
+        df = run_sql(spark, sql)
+        record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+        found = [r[0] for r in df.limit(max_rows + 1).select(record).collect()]
+        rows = [(i, text, None, len(found) > max_rows) for i, text in enumerate(found[:max_rows], 1)]
     except Exception as exc:
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return spark.createDataFrame([(None, None, message)], "row_number int, record string, error string")
-    records = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("record"))
-    return records.select(F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).cast("int")
-                          .alias("row_number"), "record", F.lit(None).cast("string").alias("error"))
+        rows = [(None, None, _message(exc), False)]
+    return spark.createDataFrame(rows, "row_number int, record string, error string, truncated boolean")
 
 
 # Reference SQL (DuckDB dialect): rows behind each raw view.

@@ -1,93 +1,14 @@
-"""Shared fixtures: one local Spark session, the test-data folder and DuckDB views over it."""
+"""The Spark session that all tests share."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
-import tempfile
-
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-from salesmart.sources.tables import TABLE_NAMES
 
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale ('sf0.001', 'sf0.01', 'sf0.1' or 'odd') under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_checks import local_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("salesmart-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="salesmart-test-warehouse-"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-test-ckpt-"))
+    session = local_spark()
     yield session
     session.stop()
-
-
-def duck(scale: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the raw tables of one scale registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    folder = data_dir(scale)
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return v.item()
-    return v
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{round(v, 0):030.0f}"))
-        else:
-            out.append((1, str(v)))
-    return out
-
-
-def _close(a, b, tol):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return abs(a - b) <= tol + 1e-9 * max(abs(a), abs(b))
-    return a == b
-
-
-def assert_same_rows(spark_rows, duck_rows, tol: float = 0.0100001):
-    """Multiset equality of two row lists, floats within ``tol`` (half-cent rounding differs)."""
-    left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
-    right = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
-    assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
-    bad = [(a, b) for a, b in zip(left, right) if len(a) != len(b) or not all(_close(x, y, tol) for x, y in zip(a, b))]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

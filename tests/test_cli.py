@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import data_dir
+from table_checks import data_dir
 from salesmart.__main__ import available_jobs, main
 
 

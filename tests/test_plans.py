@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from salesmart import jobs
 
 

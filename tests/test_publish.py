@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from salesmart.plans import publish, refresh
 from salesmart.session import local_path
 from salesmart.sources.catalog import ensure_namespace

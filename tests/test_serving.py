@@ -47,3 +47,10 @@ def test_fetch_caps_and_reports_errors(spark, served):
     assert "error" in serving.fetch(spark, "SELECT nope FROM srv_view.orders")
     assert "error" in serving.fetch(spark, "SELEC broken")
     assert "error" in serving.fetch(spark, "SELECT 1 / 0")
+
+
+def test_fetched_frames_say_what_was_cut_or_went_wrong(spark, served):
+    cut = serving.fetch_frame(spark, "SELECT order_id FROM srv_view.orders", max_rows=10).collect()
+    assert len(cut) == 10 and all(r.truncated and r.error is None for r in cut)
+    failed = serving.fetch_frame(spark, "SELECT 1 / (quantity - 1) AS x FROM srv_view.orders").collect()
+    assert len(failed) == 1 and "DIVIDE_BY_ZERO" in failed[0].error and failed[0].record is None
