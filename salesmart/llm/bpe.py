@@ -21,6 +21,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -200,8 +201,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer: str | None
 
     @F.pandas_udf("ids array<int>, decoded string")
     def run(texts: pd.Series) -> pd.DataFrame:
-        found = [codec(name).encode(t) for t in texts]
-        return pd.DataFrame({"ids": found, "decoded": [codec(name).decode(x) for x in found]})
+        found = [np.array(codec(name).encode(t), np.int32) for t in texts]
+        return pd.DataFrame({"ids": found, "decoded": [codec(name).decode(x.tolist()) for x in found]})
 
     packed = docs.select(F.struct("*").alias("row")).withColumn("out", run(F.col("row")[text_col]))
     return packed.select("row.*", "out").withColumns(

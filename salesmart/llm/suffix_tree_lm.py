@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,7 @@ DISCOUNT = 0.75
 FREQUENT_WORDS = 1 << 18
 #: Bytes scored one after another; the parts of a text are scored side by side.
 PART = 512
+SLICE_BYTES = 4 << 20
 #: Distinct substrings or words that a task holds before it passes their counts on.
 HELD = 2_000_000
 
@@ -67,13 +68,25 @@ def _substrings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(codes[real], return_counts=True)
 
 
+def _sliced(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Lists of texts of about ``SLICE_BYTES`` together."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size > SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _count_substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     flush = lambda: pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for start in range(0, len(texts), 2000):
-            new, n = _substrings([spelled(words_of(t)) for t in texts[start:start + 2000]])
+        for texts in _sliced(spelled(words_of(t.as_py())) for t in batch.column("text")):
+            new, n = _substrings(texts)
             both = np.r_[codes, new]
             order = np.argsort(both, kind="stable")
             both, n = both[order], np.r_[counts, n][order]
@@ -220,7 +233,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     known += n
             rows.append((len(found) + 1, known, base, rare))
             spelling.append(spelled(found))
-        scores = np.concatenate([score(model.value, spelling[i:i + 2000]) for i in range(0, len(spelling), 2000)] or [[]])
+        scores = np.concatenate([score(model.value, part) for part in _sliced(spelling)] or [[]])
         return pd.DataFrame(rows, columns=["tokens", "known", "base", "rare"]).assign(score=scores)[["tokens", "known", "base", "score", "rare"]]
 
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), held_out.alias("held_out"),

@@ -149,7 +149,7 @@ def scorer(model: tuple[np.ndarray, float], spark):
 
         def heavy(word: str) -> tuple[int, ...]:
             """The word's features that carry weight, mostly none."""
-            if len(known) > 500_000:
+            if len(known) > 200_000:
                 known.clear()
             known[word] = found = tuple(f for f in pieces(word) if weights[f])
             return found
