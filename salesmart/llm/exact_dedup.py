@@ -70,7 +70,7 @@ def _folder(table_bytes: int, spill: bool):
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ContentTable()
         for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
-            owners, left = [], []
+            owners, onwards = [], []
             contents = batch.column("content")
             for row, code, text in zip(batch.column("row_id").to_pylist(), batch.column("code").to_pylist(), contents):
                 content = text.as_buffer().to_pybytes()
@@ -81,12 +81,11 @@ def _folder(table_bytes: int, spill: bool):
                 if owner is None and not (full and spill):
                     table.add(code, content, row)
                     owner = row
-                left.append(owner is None if spill else owner == row)
+                onwards.append(content if (owner is None if spill else owner == row) else None)
                 owners.append(owner)
-            kept = pa.compute.if_else(pa.array(left, pa.bool_()), contents, pa.scalar(None, contents.type))
-            rest = [batch.column(n) for n in batch.schema.names if n != "content"]
             names = [n for n in batch.schema.names if n != "content"]
-            yield pa.RecordBatch.from_arrays([*rest, kept, pa.array(owners, pa.int64())], [*names, "content", "owner"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(onwards, pa.string()), pa.array(owners, pa.int64())],
+                                             [*names, "content", "owner"])
 
     return fold
 

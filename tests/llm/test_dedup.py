@@ -27,6 +27,13 @@ def test_exact_copies_keep_the_smallest_id(spark):
     assert exact_dedup.find_copies(docs.limit(0)).count() == 0
 
 
+def test_batches_longer_than_a_slice(spark):
+    docs = spark.range(0, 5000, 1, 2).select(F.col("id").alias("doc_id"), F.concat(F.lit("é "), F.col("id") % 1700).alias("text"))
+    found = exact_dedup.find_copies(docs, table_bytes=40_000).collect()
+    assert len(found) == 5000 and all(r.keep_id == r.doc_id % 1700 for r in found)
+    assert exact_dedup.drop_copies(docs).count() == 1700
+
+
 def test_table_compares_whole_contents():
     table = exact_dedup.ContentTable(slots=4)
     for i in range(50):
