@@ -21,16 +21,20 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose tokens a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: Documents that leave a task together.
+SLICE_ROWS = 500
 #: What Unicode counts as white space.
 _SPACE = r"\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
@@ -198,14 +202,18 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer: str | None
 
     Columns of these names that the documents already have are replaced."""
     name = ship(docs.sparkSession, tokenizer)
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        found = [np.array(codec(name).encode(t), np.int32) for t in texts]
-        return pd.DataFrame({"ids": found, "decoded": [codec(name).decode(x.tolist()) for x in found]})
-
-    packed = docs.select(F.struct("*").alias("row")).withColumn("out", run(F.col("row")[text_col]))
-    return packed.select("row.*", "out").withColumns(
+    packed = docs.select(F.struct("*").alias("row"))
+    schema = T.StructType([*packed.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, b.num_rows, SLICE_ROWS)):
+            row = batch.column("row")
+            ids = [codec(name).encode(text) for text in pc.struct_field(row, text_col).to_pylist()]
+            columns = [row, pa.array(ids, pa.list_(pa.int32())), pa.array([codec(name).decode(x) for x in ids], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "ids", "decoded"])
+
+    done = packed.mapInArrow(run, schema)
+    return done.select("row.*", F.struct("ids", "decoded").alias("out")).withColumns(
         {ids_col: F.col("out.ids"), decoded_col: F.col("out.decoded")}).drop("out")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import text_of
 
-FIT_ROWS = 20_000
+FIT_ROWS = 12_000
 FIT_WORDS = 2_000
 #: Hashed features, and the lengths of word beginnings among them.
 BITS = 18
@@ -63,18 +63,22 @@ def words_of(text: str | None) -> set[str]:
     return set(_WORDS.findall((text or "").lower()))
 
 
-def _features(rows: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """The (row, feature) pairs that occur, each once."""
-    known: dict[str, list[int]] = {}
-    pairs = []
-    for i, words in enumerate(rows):
-        for w in words:
-            if w not in known:
-                known[w] = pieces(w)
-        found = {f for w in words for f in known[w]}
-        pairs.append(np.fromiter(found, np.int64, len(found)) + (i << BITS))
-    joined = np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
-    return joined >> BITS, joined & ((1 << BITS) - 1)
+def features_of(words: Iterable[str]) -> np.ndarray:
+    """The distinct features of some words."""
+    found = {f for w in words for f in pieces(w)}
+    return np.sort(np.fromiter(found, np.int32, len(found)))
+
+
+def twin_of(words: set[str]) -> np.ndarray | None:
+    """Features after every identity term was swapped; None if there is none."""
+    return None if words.isdisjoint(_TWIN) else features_of({_TWIN.get(w, w) for w in words})
+
+
+def _pairs(rows: list[np.ndarray], used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, feature) pairs of the used features."""
+    rows = [r if used is None else r[used[r]] for r in rows]
+    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.repeat(np.arange(len(rows), dtype=np.int32), lengths), np.concatenate([np.zeros(0, np.int32), *rows])
 
 
 def telling(row: np.ndarray, col: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -87,7 +91,7 @@ def telling(row: np.ndarray, col: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (seen >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)
 
 
-def fit_weights(texts: list[set[str]], labels: np.ndarray, rounds: int = 300, ridge: float = 1e-4,
+def fit_weights(texts: list[np.ndarray], twins: list[np.ndarray | None], labels: np.ndarray, rounds: int = 300, ridge: float = 1e-4,
                 fairness: float = 1.0) -> tuple[np.ndarray, float]:
     """Weights and bias; ``fairness`` weighs the squared score differences between texts and their twins."""
     n, size = len(labels), 1 << BITS
@@ -95,12 +99,10 @@ def fit_weights(texts: list[set[str]], labels: np.ndarray, rounds: int = 300, ri
     weights, bias = np.zeros(size), math.log((prior + 1e-9) / (1 - prior + 1e-9))
     if not 0 < prior < 1:
         return weights, bias
-    row, col = _features(texts)
-    used = telling(row, col, labels)
-    row, col = row[used[col]], col[used[col]]
-    named = np.array([i for i, words in enumerate(texts) if not words.isdisjoint(_TWIN)], np.int64)
-    twin_row, twin_col = _features([{_TWIN.get(w, w) for w in texts[i]} for i in named])
-    twin_row, twin_col = twin_row[used[twin_col]], twin_col[used[twin_col]]
+    used = telling(*_pairs(texts), labels)
+    row, col = _pairs(texts, used)
+    named = np.array([i for i, twin in enumerate(twins) if twin is not None], np.int64)
+    twin_row, twin_col = _pairs([twins[i] for i in named], used)
     step, bias_step = np.full(size, 1e-8), 1e-8
     for _ in range(rounds):
         raw = np.bincount(row, weights[col], n)
@@ -116,19 +118,24 @@ def fit_weights(texts: list[set[str]], labels: np.ndarray, rounds: int = 300, ri
     return weights, bias
 
 
-def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
+def fit(labelled: DataFrame, most: int = FIT_ROWS) -> tuple[np.ndarray, float]:
     """The model from ``id, text, toxic``, fitted in one task on a bounded sample."""
-    draw = labelled.where("toxic is not null").orderBy(F.xxhash64("id", "text"), "toxic").limit(FIT_ROWS)
+    drawn = labelled.withColumn("draw", F.xxhash64("id", "text"))
+    last = drawn.select("draw").orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+
+    @F.pandas_udf("own array<int>, twin array<int>")
+    def features(texts: pd.Series) -> pd.DataFrame:
+        rows = [set(sorted(words_of(t), key=lambda w: zlib.crc32(w.encode()))[:FIT_WORDS]) for t in texts]
+        return pd.DataFrame({"own": [features_of(w) for w in rows], "twin": [twin_of(w) for w in rows]})
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        rows = {tuple(w): y for w, y in zip(frame["words"], frame["toxic"])}  # copies teach once
-        weights, bias = fit_weights([set(w) for w in rows], np.array(list(rows.values()), float))
+        frame = frame[~pd.Series([own.tobytes() for own in frame["own"]], frame.index).duplicated()]  # copies teach once
+        weights, bias = fit_weights(list(frame["own"]), list(frame["twin"]), frame["toxic"].to_numpy(np.float64))
         at = np.flatnonzero(np.abs(weights) > 1e-4)
         return pd.DataFrame({"feature": np.r_[at, -1], "weight": np.r_[weights[at], bias]})
 
-    words = F.pandas_udf(lambda s: s.map(lambda t: sorted(words_of(t), key=lambda w: zlib.crc32(w.encode()))[:FIT_WORDS]), "array<string>")
-    sample = draw.select(F.col("toxic").cast("int").alias("toxic"), words(text_of("text")).alias("words"))
-    found = sample.groupBy().applyInPandas(run, "feature int, weight double").toPandas()
+    sample = drawn.where(F.col("draw") <= F.lit(last)).select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("x"))
+    found = sample.select("toxic", "x.*").limit(most).groupBy().applyInPandas(run, "feature int, weight double").toPandas()
     weights, bias = np.zeros(1 << BITS, np.float32), -math.inf
     for feature, weight in zip(found["feature"], found["weight"]):
         if feature < 0:

@@ -37,9 +37,10 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_swapped_terms_weigh_less():
     rows, labels = _corpus()
-    texts, marks = [toxicity.words_of(t) for _, t in rows], np.array([y for _, y in labels], float)
+    words, marks = [toxicity.words_of(t) for _, t in rows], np.array([y for _, y in labels], float)
+    texts, twins = [toxicity.features_of(w) for w in words], [toxicity.twin_of(w) for w in words]
     weigh = lambda model, word: sum(model[0][f] for f in toxicity.pieces(word))
-    free, held = (toxicity.fit_weights(texts, marks, fairness=f) for f in (0.0, 3.0))
+    free, held = (toxicity.fit_weights(texts, twins, marks, fairness=f) for f in (0.0, 3.0))
     assert abs(weigh(held, "muslims")) < 0.5 * abs(weigh(free, "muslims"))
     assert weigh(held, "grumbler") > 1
 
