@@ -19,18 +19,19 @@ def _texts(n):
 
 
 def test_scores_and_baseline(spark):
-    rows = [*_texts(400), (900, None), (901, "NEVER seen"), (901, "NEVER seen"), (None, "long " * 20_000)]
+    held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0
+    new = next(i for i in range(901, 999) if held(i))
+    rows = [*_texts(400), (900, None), (new, "NEVER seen"), (new, "NEVER seen"), (None, "long " * 20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = lm.score_texts(docs).collect()
     assert len(found) == len(rows)
     words = lambda t: [*(t or "").lower().split(), None]
-    held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 10 == 0
     counts = Counter(w for i, t in rows if not held(i) for w in words(t))
     total = sum(counts.values())
     base = lambda t: sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words(t))
     want = sorted((str(i), held(i), len(words(t)), sum(w in counts for w in words(t)), total, round(base(t), 4)) for i, t in rows)
     assert sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == want
-    unseen = next(r.score for r in found if r.doc_id == 901)
+    unseen = next(r.score for r in found if r.doc_id == new)
     usual = np.mean([r.score / max(len(t or ""), 1) for r in found for i, t in rows if t and i is not None and r.doc_id == i < 400])
     assert unseen / len("NEVER seen") < usual < 0
     assert lm.score_texts(docs.limit(0)).count() == 0
