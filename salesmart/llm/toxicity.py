@@ -118,10 +118,8 @@ def fit_weights(texts: list[np.ndarray], twins: list[np.ndarray | None], labels:
     return weights, bias
 
 
-def fit(labelled: DataFrame, most: int = FIT_ROWS) -> tuple[np.ndarray, float]:
-    """The model from ``id, text, toxic``, fitted in one task on a bounded sample."""
-    drawn = labelled.withColumn("draw", F.xxhash64("id", "text"))
-    last = drawn.select("draw").orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+def fit(sample: DataFrame) -> tuple[np.ndarray, float]:
+    """The model from ``text, toxic``, fitted in one task on a bounded sample."""
 
     @F.pandas_udf("own array<int>, twin array<int>")
     def features(texts: pd.Series) -> pd.DataFrame:
@@ -134,8 +132,8 @@ def fit(labelled: DataFrame, most: int = FIT_ROWS) -> tuple[np.ndarray, float]:
         at = np.flatnonzero(np.abs(weights) > 1e-4)
         return pd.DataFrame({"feature": np.r_[at, -1], "weight": np.r_[weights[at], bias]})
 
-    sample = drawn.where(F.col("draw") <= F.lit(last)).select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("x"))
-    found = sample.select("toxic", "x.*").limit(most).groupBy().applyInPandas(run, "feature int, weight double").toPandas()
+    read = sample.select(F.col("toxic").cast("int").alias("toxic"), features("text").alias("x")).select("toxic", "x.*")
+    found = read.groupBy().applyInPandas(run, "feature int, weight double").toPandas()
     weights, bias = np.zeros(1 << BITS, np.float32), -math.inf
     for feature, weight in zip(found["feature"], found["weight"]):
         if feature < 0:
@@ -171,11 +169,17 @@ def scorer(model: tuple[np.ndarray, float], spark):
     return score
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, folds: int, held: int) -> DataFrame:
-    """Labelled texts outside the held-out fold; of several labels for an id the larger counts."""
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, folds: int, held: int,
+                    most: int = FIT_ROWS) -> DataFrame:
+    """``text, toxic`` of at most ``most`` labelled texts outside the held-out fold, repeated rows once.
+
+    Of several labels for an id the larger counts. Only ids and hashes are joined to the labels; the rows
+    drawn are few enough to broadcast, and theirs are the only texts that are shuffled."""
     marks = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic")).where("toxic is not null")
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    return texts.where(fold(F.col("id"), folds) != held).join(marks, "id")
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).where(fold(F.col("id"), folds) != held)
+    texts = texts.withColumn("draw", F.xxhash64("id", "text"))
+    drawn = texts.select("id", "draw").distinct().join(marks, "id").orderBy("draw", "id").limit(most)
+    return texts.join(F.broadcast(drawn), ["id", "draw"]).dropDuplicates(["id", "draw"]).select("text", "toxic")
 
 
 def fold(id_col, folds: int):
@@ -185,7 +189,7 @@ def fold(id_col, folds: int):
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    folds: int = 4, held: int = 2, threshold: float = THRESHOLD) -> DataFrame:
     """Per document: id, ``held_out``, ``score`` and ``predicted``."""
-    score = scorer(fit(training_rows(docs, labels, id_col, text_col, folds, held)), docs.sparkSession)
+    score = scorer(fit(training_sample(docs, labels, id_col, text_col, folds, held)), docs.sparkSession)
     held_out = F.coalesce(fold(F.col(id_col), folds) == held, F.lit(False))
     scored = docs.select(F.col(id_col), held_out.alias("held_out"), score(F.col(text_col)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -194,7 +198,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                folds: int = 4, held: int = 2, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    score = scorer(fit(training_rows(docs, labels, id_col, text_col, folds, held)), docs.sparkSession)
+    score = scorer(fit(training_sample(docs, labels, id_col, text_col, folds, held)), docs.sparkSession)
     packed = docs.select(F.struct("*").alias("row"))
     return packed.where(score(F.col("row")[text_col]) < threshold).select("row.*")
 
