@@ -114,8 +114,10 @@ def _month_shift(trend: DataFrame, months: int, value: str, out: str) -> DataFra
 
 def monthly_change(trend: DataFrame) -> DataFrame:
     """Adds ``prev_revenue`` (the calendar month just before, NULL if absent) and ``revenue_change``."""
-    prev = _month_shift(trend, 1, "total_revenue", "prev_revenue")
-    out = trend.join(prev, "month", "left")
+    # One row per calendar month, so a single ordered window is cheap and the fact is read once.
+    w = Window.orderBy("month")
+    adjacent = month_index(F.lag("month").over(w)) + 1 == month_index("month")
+    out = trend.withColumn("prev_revenue", F.when(adjacent, F.lag("total_revenue").over(w)))
     return out.select("month", "total_orders", "total_revenue", "prev_revenue",
                       money(F.col("total_revenue") - F.col("prev_revenue")).alias("revenue_change"))
 
@@ -253,7 +255,9 @@ def order_value_histogram(orders: DataFrame) -> DataFrame:
     """Completed order amounts counted in power-of-ten buckets (0 below 1, −1 for negatives)."""
     amount = order_amount()
     rows = marts.completed(orders).select(amount.alias("amount")).where(F.col("amount").isNotNull())
-    low = (F.when(F.col("amount") >= 1, F.pow(F.lit(10.0), F.floor(F.log10("amount"))))
+    power = F.pow(F.lit(10.0), F.floor(F.log10("amount")))
+    # The logarithm of an amount just below a power of ten can round up to that power.
+    low = (F.when(F.col("amount") >= 1, F.when(power > F.col("amount"), power / 10).otherwise(power))
            .when(F.col("amount") >= 0, F.lit(0.0)).otherwise(F.lit(-1.0)))
     return rows.groupBy(low.alias("bucket_low")).agg(F.count(F.lit(1)).alias("orders"), money(F.sum("amount")).alias("total"))
 

@@ -1,8 +1,8 @@
 """Data-contract checks on the raw tables: keys, references, value domains, repeats, profiles.
 
-The stated domains (allowed statuses, regions, categories) come from a small reference table;
-they are read once, checked to be small, and used as literal lists, so checking a domain never
-joins the fact on a hot value such as 'completed'.
+The stated domains (allowed statuses, regions, categories) come from a reference table of any size.
+Counts are taken per distinct value before they meet the domain, so a hot value such as 'completed'
+is one row of that join.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import money, safe_ratio, utc_day
 from salesmart.operators import marts
-
-# Largest domain accepted as a literal list.
-MAX_DOMAIN_VALUES = 10_000
+from salesmart.operators.joins import join_on_groups
 
 # Names of the order rules, in sorted order.
 ORDER_RULES = ("bad_quantity", "bad_status", "bad_unit_price", "null_customer_id",
@@ -30,38 +28,29 @@ CONTRACT_TABLES = {
 }
 
 
-def domain(allowed: DataFrame, table_name: str, column_name: str, limit: int = MAX_DOMAIN_VALUES) -> list[str]:
-    """The allowed values of one column, after checking that the list is small."""
-    rows = (allowed.where((F.col("table_name") == table_name) & (F.col("column_name") == column_name))
-            .select("value").distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"domain of {table_name}.{column_name} has more than {limit} values")
-    return sorted(r["value"] for r in rows if r["value"] is not None)
-
-
-def in_domain(c: Column, values: list[str]) -> Column:
-    """True when the value is exactly one of ``values``; NULL counts as outside."""
-    return F.coalesce(c.isin(values), F.lit(False)) if values else F.lit(False)
+def domain(allowed: DataFrame, table_name: str, column_name: str) -> DataFrame:
+    """``value``: the distinct allowed values of one column."""
+    return (allowed.where((F.col("table_name") == table_name) & (F.col("column_name") == column_name))
+            .where(F.col("value").isNotNull()).select("value").distinct())
 
 
 def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def canonical_value(c: Column, values: list[str]) -> Column:
-    """The allowed value equal to ``c`` after trimming white space and ignoring case, else NULL."""
-    norm = F.lower(strip_space(c))
-    expr = F.lit(None).cast("string")
-    for v in reversed(values):
-        expr = F.when(norm == F.lit(v.lower()), F.lit(v)).otherwise(expr)
-    return expr
+def with_canonical(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Adds ``canonical``: the allowed value equal to ``column`` after trimming white space and ignoring
+    case (the first in text order if several are), else NULL."""
+    spellings = values.groupBy(F.lower("value").alias("__norm")).agg(F.min("value").alias("canonical"))
+    return df.withColumn("__norm", F.lower(strip_space(F.col(column)))).join(spellings, "__norm", "left").drop("__norm")
 
 
-def variants(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+def variants(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Each distinct raw value (NULL one row) with its row count, canonical value and exactness."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.select(column, canonical_value(F.col(column), values).alias("canonical"), "row_count",
-                         in_domain(F.col(column), values).alias("exact"))
+    exact = values.select(F.col("value").alias("__value"))
+    found = with_canonical(counts, column, values).join(exact, F.col(column) == F.col("__value"), "left")
+    return found.select(column, "canonical", "row_count", F.col("__value").isNotNull().alias("exact"))
 
 
 def status_variants(orders: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -77,8 +66,9 @@ def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed
     space trimmed, case ignored); spellings that match no stated region fall into a NULL region.
     ``raw_variants`` tells how many distinct raw spellings fed each row."""
     values = domain(allowed, "customers", "region")
-    mapped = customers.select("customer_id", F.col("region").alias("raw_region"),
-                              canonical_value(F.col("region"), values).alias("region"))
+    raw = customers.select("customer_id", F.col("region").alias("raw_region"))
+    spellings = with_canonical(raw.select("raw_region").distinct(), "raw_region", values)
+    mapped = join_on_groups(raw, spellings.withColumnRenamed("canonical", "region"), ["raw_region"])
     per_customer = marts.partial_sums(orders, "customer_id")
     pairs = per_customer.join(mapped, "customer_id")
     agg = pairs.groupBy("region").agg(
@@ -145,6 +135,12 @@ def _unknown_refs(orders: DataFrame, ref: str, dim: DataFrame) -> Column:
     return per_id.join(keys, ref, "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0))).scalar()
 
 
+def _outside_domain(df: DataFrame, column: str, values: DataFrame) -> Column:
+    """Rows of ``df`` whose ``column`` is no allowed value or NULL, counted on per-value totals."""
+    per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("__n"))
+    return per_value.join(values, "value", "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0))).scalar()
+
+
 def contract_check(orders: DataFrame, customers: DataFrame, products: DataFrame, allowed: DataFrame) -> DataFrame:
     """Violations of the stated keys, references and domains: eleven (table_name, rule, violations)."""
     frames = {"orders": orders, "customers": customers, "products": products}
@@ -154,8 +150,8 @@ def contract_check(orders: DataFrame, customers: DataFrame, products: DataFrame,
         values = domain(allowed, table, dom_col)
         bad_rule = {"orders": "bad_status", "customers": "bad_region", "products": "bad_category"}[table]
         agg = df.agg(F.count_if(F.col(key).isNull()).alias("null_key"),
-                     (F.count(key) - F.count_distinct(key)).alias("duplicate_key"),
-                     F.count_if(~in_domain(F.col(dom_col), values)).alias(bad_rule))
+                     (F.count(key) - F.count_distinct(key)).alias("duplicate_key"))
+        agg = agg.select("*", _outside_domain(df, dom_col, values).alias(bad_rule))
         rules = ["null_key", "duplicate_key", bad_rule]
         if table == "orders":
             agg = agg.select("*", _unknown_refs(orders, "customer_id", customers).alias("unknown_customer"),
@@ -167,11 +163,11 @@ def contract_check(orders: DataFrame, customers: DataFrame, products: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
-def order_reasons(orders: DataFrame, statuses: list[str]) -> Column:
+def order_reasons(known_status: Column) -> Column:
     """Sorted names of the order rules a row fails; empty when the row is valid."""
     checks = {
         "bad_quantity": F.col("quantity").isNull() | (F.col("quantity") < 1),
-        "bad_status": ~in_domain(F.col("status"), statuses),
+        "bad_status": ~known_status,
         "bad_unit_price": F.col("unit_price").isNull() | (F.col("unit_price") < 0) | F.isnan("unit_price"),
         "null_customer_id": F.col("customer_id").isNull(),
         "null_order_date": F.col("order_date").isNull(),
@@ -183,7 +179,9 @@ def order_reasons(orders: DataFrame, statuses: list[str]) -> Column:
 
 def validate_orders(orders: DataFrame, allowed: DataFrame) -> DataFrame:
     """Every order row with ``reasons``: the sorted list of failed rules, empty when valid."""
-    return orders.select("*", order_reasons(orders, domain(allowed, "orders", "status")).alias("reasons"))
+    known = domain(allowed, "orders", "status").withColumnRenamed("value", "__status")
+    checked = orders.join(known, F.col("status") == F.col("__status"), "left")
+    return checked.select(*orders.columns, order_reasons(F.col("__status").isNotNull()).alias("reasons"))
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

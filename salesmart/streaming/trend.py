@@ -28,7 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _upsert_sink(path: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(batch.sparkSession, path, batch, keys, f"{batch_id:012d}")
+        # The merge reads the batch twice; kept, its stateful step runs once.
+        batch = batch.persist()
+        try:
+            replace_by_key(batch.sparkSession, path, batch, keys, f"{batch_id:012d}")
+        finally:
+            batch.unpersist()
     return write
 
 

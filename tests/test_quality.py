@@ -95,9 +95,11 @@ def test_column_profile_counts_nan_once(spark):
     assert (row["row_count"], row["null_count"], row["distinct_count"]) == (4, 1, 2)
 
 
-def test_domain_lists_are_size_checked(frames):
-    _, _, _, allowed = frames
-    with pytest.raises(ValueError):
-        quality.domain(allowed, "orders", "status", limit=2)
-    assert quality.domain(allowed, "customers", "category") == ["Furniture"]
+def test_domains_of_any_size(spark, frames):
+    orders, _, _, allowed = frames
+    codes = spark.range(20_000).selectExpr("'orders' table_name", "'status' column_name", "concat('s', id) value")
+    found = quality.status_variants(orders, allowed.unionByName(codes)).collect()
+    assert {r["status"]: (r["canonical"], r["row_count"], r["exact"]) for r in found} == {
+        "completed": ("completed", 2, True), " completed": ("completed", 1, False),
+        "Completed": ("completed", 1, False), None: (None, 1, False)}
 
