@@ -83,12 +83,16 @@ def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
 def merge_latest(spark: SparkSession, path: str, updates: DataFrame, key: str, order: str = "loaded_at") -> str:
     """Upsert ``updates`` into the versioned table at ``path``: one row per key, the greatest
     ``order`` winning, ties broken deterministically. Merging the same rows again changes
-    nothing, and an older row arriving after a newer one does not replace it."""
-    current = read_current(spark, path, updates.schema)
+    nothing, and an older row arriving after a newer one does not replace it. If another merge
+    committed meanwhile, this one raises instead of dropping the other's rows; run it again."""
+    live = current_version(spark, path)
+    current = spark.createDataFrame([], updates.schema) if live is None else spark.read.schema(updates.schema).parquet(live)
     merged = latest_rows(current.unionByName(updates), key, order)
     commit, tag = f"{time.time_ns():020d}", new_run_id()
     version = f"{path.rstrip('/')}/v-{commit}-{tag}"
     merged.write.mode("errorifexists").option("compression", "snappy").parquet(version)
+    if current_version(spark, path) != live:
+        raise RuntimeError(f"{path} changed during the merge")
     _commit(spark, path, commit, tag)
     return version
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from salesmart.plans import tables
 
 SCHEMA = "order_id string, status string, loaded_at timestamp"
@@ -26,6 +28,18 @@ def test_merge_latest_wins_and_is_idempotent(spark):
     assert got == [("O1", "completed", T1), ("O2", "pending", T0)]
 
 
+def test_merge_over_a_changed_version_is_refused(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="salesmart-merge-")
+    rows = spark.createDataFrame([("O1", "pending", T0)], SCHEMA)
+    live = tables.merge_latest(spark, path, rows, "order_id")
+    seen = iter([live, "a version that another merge committed"])
+    with monkeypatch.context() as m:
+        m.setattr(tables, "current_version", lambda spark, path: next(seen))
+        with pytest.raises(RuntimeError):
+            tables.merge_latest(spark, path, rows, "order_id")
+    assert tables.current_version(spark, path) == live
+
+
 def test_replace_by_key_skips_committed_batches(spark):
     path = tempfile.mkdtemp(prefix="salesmart-replace-")
     rows = spark.createDataFrame([("2024-01", 1), (None, 2)], "month string, n long")
