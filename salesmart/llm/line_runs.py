@@ -98,7 +98,8 @@ def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                           F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("copied_from"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists("removed", lambda r: i.between(r["first"], r["last"]))), "\n")
     n_removed = F.aggregate("removed", F.lit(0), lambda n, r: n + (r["last"] - r["first"] + 1).cast("int"))
-    return rows.join(stored(ranges, "ranges"), "row_id", "left").select(
+    # Ranges grow with the documents, so they are never broadcast.
+    return rows.join(stored(ranges, "ranges").hint("merge"), "row_id", "left").select(
         F.col("id").alias(id_col), F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"),
         F.coalesce(n_removed, F.lit(0)).alias("n_removed"), "removed", "copied_from",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias(text_col))
