@@ -20,6 +20,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pandas as pd
 import pyarrow as pa
@@ -33,6 +34,8 @@ from pyspark.sql import types as T
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose tokens a worker remembers.
 REMEMBERED = 250_000
+#: Tokens that the decoder takes at a time.
+DECODED = 4096
 #: Documents that leave a task together.
 SLICE_ROWS = 500
 #: What Unicode counts as white space.
@@ -172,7 +175,8 @@ class Codec:
     def decode(self, ids: Iterable[int]) -> str:
         """The text: words with a space after each; broken characters become U+FFFD."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        return ("".join(decoder.decode(self.bytes[i]) for i in ids) + decoder.decode(b"", True)).removesuffix(" ")
+        parts = [decoder.decode(b"".join(part)) for part in batched(map(self.bytes.__getitem__, ids), DECODED)]
+        return ("".join(parts) + decoder.decode(b"", True)).removesuffix(" ")
 
     def decode_names(self, ids: Iterable[int]) -> str:
         """What the library prints for a file without a decoder: the tokens' names, a space between them."""
