@@ -8,6 +8,7 @@ keep state write under the session's shared work folder (see :mod:`salesmart.ses
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from salesmart.sources import delimited
 from salesmart.sources.catalog import declare_sources, ensure_namespace, table_row_counts
 from salesmart.sources.tables import sales_tables, table_path
 
+log = logging.getLogger(__name__)
+
 
 def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Completed-order count, revenue and average order value per customer region."""
@@ -485,10 +488,12 @@ def write_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every order row with its failed rules, written split into clean and quarantine tables and
-    read back from both."""
+    read back from both. The rows of each table are logged."""
     t = sales_tables(spark, root)
     checked = quality.validate_orders(t.purchases, t.allowed_values)
     folders = tables.split_validated(checked, new_run_dir(spark, "validate_orders"))
+    for written in tables.split_counts(spark, folders).collect():
+        log.info("%s orders: %d rows", written["table"], written["rows"])
     parts = [spark.read.schema(checked.schema).parquet(f) for f in folders.values() if path_exists(spark, f)]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], checked.schema)
 
@@ -501,6 +506,17 @@ def canonical_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     return quality.canonical_revenue_by_region(t.purchases, t.buyers, t.allowed_values)
 
 
+def revenue_by_region_current(spark: SparkSession, root: str) -> DataFrame:
+    """Regional revenue by stated region over current orders and customers only."""
+    t = sales_tables(spark, root)
+    return quality.revenue_by_region_current(t.purchases, t.buyers, t.allowed_values)
+
+
+def pending_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of orders that first arrived as pending, per order month."""
+    return analysis.pending_order_outcomes(sales_tables(spark, root).purchases)
+
+
 def customer_region_moves(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose re-delivered rows changed region."""
     return quality.customer_region_moves(sales_tables(spark, root).buyers)

@@ -284,23 +284,20 @@ def order_value_percentiles(orders: DataFrame, customers: DataFrame, percents=(5
 def mart_reconciliation(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue each mart accounts for against all completed revenue, exposing join losses.
 
-    All four totals come from one (customer, product, month) aggregate of the fact, materialised
-    once, so the fact is scanned a single time."""
+    All four totals come from the sums per customer, product and month, materialised once, so the
+    fact is scanned a single time."""
     base = materialize(marts.mart_base(orders))
-    completed_total = base.agg(F.sum("revenue").alias("revenue")).select(
+    months = marts.base_level(base, "month")
+    completed_total = months.agg(F.sum("revenue").alias("revenue")).select(
         F.lit("completed_orders").alias("source"), "revenue")
-    per_customer = (base.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                    .agg(F.sum("revenue").alias("revenue")))
-    region = (per_customer.join(customers.select("customer_id"), "customer_id")
+    region = (marts.base_level(base, "customer_id").select("customer_id", "revenue").join(customers.select("customer_id"), "customer_id")
               .agg(F.sum("revenue").alias("revenue")).select(F.lit("revenue_by_region").alias("source"), "revenue"))
-    per_product = (base.where(F.col("product_id").isNotNull()).groupBy("product_id")
-                   .agg(F.sum("revenue").alias("revenue")))
-    product = (per_product.join(products.select("product_id"), "product_id")
+    product = (marts.base_level(base, "product_id").select("product_id", "revenue").join(products.select("product_id"), "product_id")
                .agg(F.sum("revenue").alias("revenue")).select(F.lit("revenue_by_product").alias("source"), "revenue"))
-    trend = (base.groupBy("month").agg(F.sum("revenue").alias("revenue")).agg(F.sum("revenue").alias("revenue"))
+    trend = (months.agg(F.sum("revenue").alias("revenue"))
              .select(F.lit("monthly_trend").alias("source"), "revenue"))
     allrows = completed_total.unionByName(region).unionByName(product).unionByName(trend)
-    overall = base.agg(F.sum("revenue")).scalar()
+    overall = months.agg(F.sum("revenue")).scalar()
     return allrows.select("source", money("revenue").alias("total_revenue"),
                           money(overall - F.col("revenue")).alias("revenue_gap"))
 
@@ -379,6 +376,19 @@ def late_orders(orders: DataFrame, days: int = 7) -> DataFrame:
                       F.col("max_lag_days").cast("int"))
 
 
+def pending_order_outcomes(orders: DataFrame) -> DataFrame:
+    """What became of orders that first arrived as pending, per month of that first row: their latest
+    status, its share of the month's orders and the mean days between first and latest row."""
+    row = F.struct("loaded_at", "status", "order_date")
+    sent = (orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(F.min(row).alias("first"), F.max(row).alias("last")).where(F.col("first.status") == "pending"))
+    days = (F.unix_micros("last.loaded_at") - F.unix_micros("first.loaded_at")) / 86_400_000_000
+    out = sent.groupBy(month_of("first.order_date").alias("month"), F.col("last.status").alias("final_status")).agg(
+        F.count(F.lit(1)).alias("orders"), money(F.avg(days)).alias("avg_days"))
+    share = F.col("orders") / F.sum("orders").over(Window.partitionBy("month"))
+    return out.select("month", "final_status", "orders", ratio4(share).alias("share"), "avg_days")
+
+
 def late_row_restatement(orders: DataFrame, cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
     """How each month's trend changed between the rows landed before ``cutoff`` and all rows.
 
@@ -570,3 +580,17 @@ SELECT n.month, COALESCE(a.o, 0) AS orders_as_of,
        ROUND(n.r - CASE WHEN a.o IS NULL THEN 0.0 ELSE a.r END, 2) AS revenue_change
 FROM n LEFT JOIN a ON n.month IS NOT DISTINCT FROM a.month
 """
+
+PENDING_ORDER_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY loaded_at, status NULLS FIRST, order_date NULLS FIRST) AS a,
+         ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, status DESC NULLS LAST, order_date DESC NULLS LAST) AS z
+  FROM purchases WHERE order_id IS NOT NULL),
+o AS (
+  SELECT strftime(f.order_date, '%Y-%m') AS month, l.status AS final_status,
+         (epoch_us(l.loaded_at) - epoch_us(f.loaded_at)) / 86400000000 AS days
+  FROM r f JOIN r l ON f.order_id = l.order_id AND f.a = 1 AND l.z = 1 WHERE f.status = 'pending')
+SELECT month, final_status, COUNT(*) AS orders, ROUND(COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY month), 4) AS share,
+       ROUND(AVG(days), 2) AS avg_days
+FROM o GROUP BY month, final_status
+"""

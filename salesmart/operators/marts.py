@@ -162,13 +162,24 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 
 def mart_base(orders: DataFrame) -> DataFrame:
-    """Partial measures of completed orders per (customer_id, product_id, month): the one
-    aggregate of the fact from which every revenue mart can be derived."""
+    """Partial measures of completed orders per customer, per product and per month, from one scan.
+
+    ``level`` says which of the three keys a row belongs to. Sums are formed before the shuffle, which
+    so carries one row per key and task, however many orders there are."""
     amount = order_amount()
-    return (orders.where(is_completed())
-            .groupBy("customer_id", "product_id", month_of("order_date").alias("month"))
-            .agg(F.count("order_id").alias("n_orders"), F.sum(amount).alias("revenue"),
+    keys = ["customer_id", "product_id", "month"]
+    sums = (completed(orders).withColumn("month", month_of("order_date"))
+            .groupingSets([[k] for k in keys], *keys)
+            .agg(F.grouping_id().alias("__gid"), F.count("order_id").alias("n_orders"), F.sum(amount).alias("revenue"),
                  F.count(amount).alias("n_amounts"), F.sum("quantity").alias("units")))
+    # The grouping id has a bit for every key that a row is summed over.
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in zip((3, 5, 6), keys) for x in pair]), F.col("__gid").cast("int"))
+    return sums.withColumn("level", level).drop("__gid")
+
+
+def base_level(base: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`mart_base` that belong to one key."""
+    return base.where(F.col("level") == key)
 
 
 def in_published_order(mart: str, df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import money, safe_ratio, utc_day
 from salesmart.operators import marts
+from salesmart.operators.analysis import latest_rows
 from salesmart.operators.joins import join_on_groups
 
 # Names of the order rules, in sorted order.
@@ -61,10 +62,8 @@ def region_variants(customers: DataFrame, allowed: DataFrame) -> DataFrame:
     return variants(customers, "region", domain(allowed, "customers", "region"))
 
 
-def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed: DataFrame) -> DataFrame:
-    """The regional mart with each customer's region spelling mapped to its stated value (white
-    space trimmed, case ignored); spellings that match no stated region fall into a NULL region.
-    ``raw_variants`` tells how many distinct raw spellings fed each row."""
+def _canonical_regions(orders: DataFrame, customers: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Measures per stated region, with the distinct raw spellings and whether a NULL region fed the row."""
     values = domain(allowed, "customers", "region")
     raw = customers.select("customer_id", F.col("region").alias("raw_region"))
     spellings = with_canonical(raw.select("raw_region").distinct(), "raw_region", values)
@@ -72,10 +71,25 @@ def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed
     per_customer = marts.partial_sums(orders, "customer_id")
     pairs = per_customer.join(mapped, "customer_id")
     agg = pairs.groupBy("region").agg(
-        F.sum("n_orders").alias("total_orders"), F.sum("revenue").alias("revenue"),
-        F.sum("n_amounts").alias("n_amounts"), F.count_distinct("raw_region").alias("raw_variants"))
+        F.sum("n_orders").alias("total_orders"), F.sum("revenue").alias("revenue"), F.sum("n_amounts").alias("n_amounts"),
+        F.count_distinct("raw_region").alias("raw_variants"), F.max(F.col("raw_region").isNull().cast("long")).alias("unnamed"))
     return agg.select("region", "total_orders", money("revenue").alias("total_revenue"),
-                      money(safe_ratio("revenue", "n_amounts")).alias("avg_order_value"), "raw_variants")
+                      money(safe_ratio("revenue", "n_amounts")).alias("avg_order_value"), "raw_variants", "unnamed")
+
+
+def canonical_revenue_by_region(orders: DataFrame, customers: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The regional mart with each customer's region spelling mapped to its stated value (white
+    space trimmed, case ignored); spellings that match no stated region fall into a NULL region.
+    ``raw_variants`` tells how many distinct raw spellings fed each row."""
+    return _canonical_regions(orders, customers, allowed).drop("unnamed")
+
+
+def revenue_by_region_current(orders: DataFrame, customers: DataFrame, allowed: DataFrame) -> DataFrame:
+    """The same mart over the latest row of each order and customer, so that neither re-sent rows nor
+    spellings split or double revenue. A missing region counts as one of the ``raw_spellings``."""
+    found = _canonical_regions(latest_rows(orders, "order_id"), latest_rows(customers, "customer_id"), allowed)
+    return found.select("region", (F.col("raw_variants") + F.col("unnamed")).alias("raw_spellings"), "total_orders",
+                        "total_revenue", "avg_order_value")
 
 
 def attribute_changes(rows: DataFrame, key: str, attribute: str, landed: str = "loaded_at") -> DataFrame:

@@ -1,9 +1,9 @@
 """The daily job: declare the raw sources, rebuild the three revenue marts from all history,
 publish and register them.
 
-All three marts are derived from one aggregate of the completed orders per (customer, product,
-month), so the order fact is scanned once per run rather than once per mart. That aggregate is
-persisted for the run and released afterwards. The marts are written to new folders and all
+All three marts are derived from sums of the completed orders per customer, per product and per
+month, which one scan of the order fact forms together. They are persisted for the run and released
+afterwards. The marts are written to new folders and all
 names are switched only after every write succeeded; each run appends its id, tables, paths and
 row counts to a run log.
 """
@@ -33,12 +33,12 @@ def _sum_by(df: DataFrame, *keys: str) -> DataFrame:
 
 def marts_from_base(base: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """The three revenue marts, each equal to its direct definition in :mod:`salesmart.operators.marts`."""
-    per_customer = _sum_by(base.where(F.col("customer_id").isNotNull()), "customer_id")
+    per_customer = marts.base_level(base, "customer_id")
     region = _sum_by(per_customer.join(customers.select("customer_id", "region"), "customer_id"), "region")
-    per_product = _sum_by(base.where(F.col("product_id").isNotNull()), "product_id")
+    per_product = marts.base_level(base, "product_id").select("product_id", *_MEASURES)
     product = _sum_by(per_product.join(products.select("product_id", "product_name", "category"), "product_id"),
                       "product_id", "product_name", "category")
-    trend = _sum_by(base, "month")
+    trend = marts.base_level(base, "month")
     return {
         "revenue_by_region": region.select(
             "region", F.col("n_orders").alias("total_orders"), money("revenue").alias("total_revenue"),

@@ -27,16 +27,16 @@ def write_by_month(df: DataFrame, path: str, date_col: str = "order_date",
     date gets its own partition), then, for the months in ``rewrite``, replace just those
     partitions with the matching rows of ``rewrite_rows`` (default: ``df`` again).
 
-    There is no shuffle: every task writes its own rows into the month folders they belong to,
-    so a busy month is written by many tasks in parallel and file sizes follow the input splits.
+    Rows are first rebalanced by month, so a month gets few files; adaptive execution splits a busy
+    month over several tasks.
     The rewrite uses dynamic partition overwrite, so only the partitions being rewritten — all
     written by this same call — are replaced."""
-    (df.withColumn("month", month_of(date_col))
+    (df.withColumn("month", month_of(date_col)).hint("rebalance", F.col("month"))
      .write.mode("errorifexists").partitionBy("month").option("compression", "snappy").parquet(path))
     if rewrite:
         source = rewrite_rows if rewrite_rows is not None else df
         rows = source.withColumn("month", month_of(date_col)).where(F.col("month").isin(rewrite))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").option("compression", "snappy").parquet(path))
 
 

@@ -103,3 +103,17 @@ def test_domains_of_any_size(spark, frames):
         "completed": ("completed", 2, True), " completed": ("completed", 1, False),
         "Completed": ("completed", 1, False), None: (None, 1, False)}
 
+
+def test_current_regional_revenue_counts_resent_rows_once(spark):
+    later = dt.datetime(2024, 2, 1)
+    orders = spark.createDataFrame([
+        ("O1", "C1", "P1", 1, 2.0, D(2024, 1, 1), "completed", T0), ("O1", "C1", "P1", 3, 2.0, D(2024, 1, 1), "completed", later),
+        ("O2", "C2", "P1", 1, 5.0, None, "completed", T0), ("O3", "C3", "P1", 1, 1.0, None, "completed", T0),
+        ("O4", "C4", "P1", 1, None, None, "completed", T0), ("O5", "C1", "P1", 1, 9.0, None, "completed", T0),
+        ("O5", "C1", "P1", 1, 9.0, None, "cancelled", later), ("O6", "C9", "P1", 1, 9.0, None, "completed", T0)], PURCHASES)
+    buyers = spark.createDataFrame([
+        ("C1", "A", None, "South", None, T0), ("C1", "A", None, "North", None, later), ("C2", "B", None, " north", None, T0),
+        ("C3", "C", None, None, None, T0), ("C4", "D", None, "Central", None, T0)], BUYERS)
+    allowed = spark.createDataFrame(ALLOWED, "table_name string, column_name string, value string")
+    found = quality.revenue_by_region_current(orders, buyers, allowed).collect()
+    assert sorted(map(tuple, found), key=str) == [("North", 2, 2, 11.0, 5.5), (None, 2, 2, 1.0, 1.0)]
