@@ -20,7 +20,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, repeat
 
 import pandas as pd
 import pyarrow as pa
@@ -38,6 +38,8 @@ REMEMBERED = 250_000
 DECODED = 4096
 #: Documents that leave a task together.
 SLICE_ROWS = 500
+#: Stands for a pair that does not join; ranks after all that do.
+_NO_MERGE = (float("inf"), -1)
 #: What Unicode counts as white space.
 _SPACE = r"\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
@@ -96,20 +98,15 @@ class Codec:
 
     def _merged(self, ids: list[int]) -> list[int]:
         """All merges over a short run, lowest rank first and leftmost first."""
-        merges = self.merges
-        while len(ids) > 1:
-            best = min((merges[p][0] for p in zip(ids, ids[1:]) if p in merges), default=None)
-            if best is None:
-                break
-            out, i, n = [], 0, len(ids)
-            while i < n:
-                if i + 1 < n and (m := merges.get((ids[i], ids[i + 1]))) and m[0] == best:
-                    out.append(m[1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+        find = self.merges.get
+        found = list(map(find, zip(ids, ids[1:]), repeat(_NO_MERGE)))
+        while found and (best := min(found)) is not _NO_MERGE:
+            i = found.index(best)
+            ids[i:i + 2] = [best[1]]
+            del found[i]
+            # Only the pairs beside the new token change.
+            for j in range(max(i - 1, 0), min(i + 1, len(found))):
+                found[j] = find((ids[j], ids[j + 1]), _NO_MERGE)
         return ids
 
     def _merged_long(self, ids: list[int]) -> list[int]:
