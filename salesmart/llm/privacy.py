@@ -4,9 +4,12 @@ Patterns find e-mail addresses, IP addresses, payment cards (Luhn) and phone num
 a protected entity. The words near its mentions are then weighed by what they tell about it: with
 co-occurrence counts over the corpus, the pointwise mutual information of a term and an entity, over the
 entity's information content, is 1 if the term occurs with nothing else and near 0 if it occurs
-everywhere. Terms at or above ``DISCLOSURE`` that stand near the entity in at least ``LEAST_CONTEXTS``
-different contexts are spans of kind ``term``; copies of a document are one context. Spans of personal
-data are replaced by their kind, terms by the general ``[term]``.
+everywhere. Terms at or above ``DISCLOSURE`` are spans of kind ``term``; copies of a document are one
+context. Spans of personal data are replaced by their kind, terms by the general ``[term]``.
+
+The counts are smoothed so that meeting once, as every word of a text does with every entity in it, stays
+just below ``DISCLOSURE`` in a corpus of any size. An address counts as one more context of the words it is
+made of, so a name is also found beside an address that stands in a single text.
 
 All steps are DataFrame functions. Positions count code points, ends are exclusive. Null texts count as
 empty and are returned as null; an empty table gives an empty result. Repeated rows are all reported.
@@ -29,7 +32,6 @@ PATTERNS = {
 TERM = r"[\p{L}][\p{L}\p{N}]++"
 NEAR_CHARS = 60
 DISCLOSURE = 0.8
-LEAST_CONTEXTS = 3
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -74,28 +76,36 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*[_spans_of(kind, text) for kind in PATTERNS])
 
 
-def _disclosing(spans: DataFrame, docs: DataFrame, disclosure: float, least: int) -> DataFrame:
+def _entity(kind: Column, value: Column) -> Column:
+    """The value without what may be written differently."""
+    return F.when(kind == "email", F.lower(value)).otherwise(F.regexp_replace(value, "[^0-9.]", ""))
+
+
+def _disclosing(spans: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
     """``row_id, start, end`` of terms near an entity that give it away. ``spans`` has each span with its surroundings."""
-    near = spans.select("row_id", F.xxhash64("kind", F.regexp_replace("value", r"[^\p{L}\p{N}@.]", "")).alias("entity"),
+    near = spans.select("row_id", _entity(F.col("kind"), F.col("value")).alias("entity"),
                         F.xxhash64("left", "right").alias("context"), F.explode(F.concat(
                             F.transform(matches(F.col("left"), TERM), lambda m: F.struct((F.col("start") - F.length("left") + m["start"]).alias("at"), m["value"].alias("value"))),
                             F.transform(matches(F.col("right"), TERM), lambda m: F.struct((F.col("end") + m["start"]).alias("at"), m["value"].alias("value"))))).alias("x"))
     near = stored(near.select("row_id", "entity", "context", F.lower("x.value").alias("term"), F.col("x.at").alias("start"),
                               (F.col("x.at") + F.length("x.value")).alias("end")), "near_terms")
-    together = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least)
-    together = stored(together, "pairs")
+    together = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
+    named = F.array_contains(F.regexp_extract_all("entity", F.lit(TERM), F.lit(0)), F.col("term")).cast("int")
+    # Whoever met once stays below the threshold, so those pairs need no further counts.
+    together = stored(together.withColumn("named", named).where("both + named > 1"), "pairs")
     entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     texts = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
     n = docs.count()
+    both, mentions, total = F.col("both") + F.col("named"), F.col("mentions") + F.col("named"), n + F.col("named")
+    smoothed = F.greatest(F.col("texts") + F.col("named"), both) + n ** (1 - disclosure)
     told = together.join(entities, "entity").join(texts, "term").withColumn(
-        "told", F.log2(F.col("both") * n / (F.col("mentions") * F.greatest("texts", "both"))) / F.log2((n + 1) / F.col("mentions")))
+        "told", F.log2(both * total / (mentions * smoothed)) / F.log2((total + 1) / mentions))
     return near.join(told.where(F.col("told") >= disclosure).select("entity", "term"), ["entity", "term"], "left_semi").select(
         "row_id", "start", "end").distinct()
 
 
-def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE,
-                  least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """``row_id, id, spans, terms`` for every document; ``spans`` are personal data, ``terms`` what gives them away."""
     text = text_of("text")
     own = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -103,7 +113,7 @@ def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                          .withField("right", F.substring(text, s["end"] + 1, F.lit(NEAR_CHARS))))
     rows = stored(own.withColumn("spans", personal_spans(text)).select("row_id", "id", around.alias("spans")), "spans")
     spans = rows.select("row_id", F.explode("spans").alias("s")).select("row_id", "s.*")
-    terms = _disclosing(spans, docs.select(text_of(text_col).alias("text")), disclosure, least_contexts)
+    terms = _disclosing(spans, docs.select(text_of(text_col).alias("text")), disclosure)
     terms = terms.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
     return rows.join(terms, "row_id", "left")
 
