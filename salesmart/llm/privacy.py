@@ -1,11 +1,11 @@
 """Personal data in texts, and the terms around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards (Luhn) and phone numbers. Each value found is
-a protected entity. The words near its mentions are then weighed by what they tell about it: with
+a protected entity. The words of the texts that hold it are then weighed by what they tell about it: with
 co-occurrence counts over the corpus, the pointwise mutual information of a term and an entity, over the
 entity's information content, is 1 if the term occurs with nothing else and near 0 if it occurs
-everywhere. Terms at or above ``DISCLOSURE`` are spans of kind ``term``; copies of a document are one
-context. Spans of personal data are replaced by their kind, terms by the general ``[term]``.
+everywhere. Terms at or above ``DISCLOSURE`` are spans of kind ``term`` wherever they stand
+in the texts with the entity. All counts are of distinct texts. Spans of personal data are replaced by their kind, terms by the general ``[term]``.
 
 The counts are smoothed so that meeting once, as every word of a text does with every entity in it, stays
 just below ``DISCLOSURE`` in a corpus of any size. An address counts as one more context of the words it is
@@ -17,6 +17,8 @@ empty and are returned as null; an empty table gives an empty result. Repeated r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +32,20 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"[\p{L}][\p{L}\p{N}]++"
-NEAR_CHARS = 60
 DISCLOSURE = 0.8
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value) of all matches, leftmost first."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Array of (start, end, value) of all matches or those whose value is wanted, leftmost first."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)").alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
         end = begin + F.length(part["value"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("found"))
+        longer = F.concat(state["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value"))))
+        return F.struct(end.alias("at"), (longer if wanted is None else F.when(wanted(part["value"]), longer).otherwise(
+            state["found"])).alias("found"))
 
     # The last gap has no match behind it.
     whole = F.filter(parts, lambda p: p["value"].isNotNull())
@@ -81,41 +83,61 @@ def _entity(kind: Column, value: Column) -> Column:
     return F.when(kind == "email", F.lower(value)).otherwise(F.regexp_replace(value, "[^0-9.]", ""))
 
 
-def _disclosing(spans: DataFrame, docs: DataFrame, disclosure: float) -> DataFrame:
-    """``row_id, start, end`` of terms near an entity that give it away. ``spans`` has each span with its surroundings."""
-    near = spans.select("row_id", _entity(F.col("kind"), F.col("value")).alias("entity"),
-                        F.xxhash64("left", "right").alias("context"), F.explode(F.concat(
-                            F.transform(matches(F.col("left"), TERM), lambda m: F.struct((F.col("start") - F.length("left") + m["start"]).alias("at"), m["value"].alias("value"))),
-                            F.transform(matches(F.col("right"), TERM), lambda m: F.struct((F.col("end") + m["start"]).alias("at"), m["value"].alias("value"))))).alias("x"))
-    near = stored(near.select("row_id", "entity", "context", F.lower("x.value").alias("term"), F.col("x.at").alias("start"),
-                              (F.col("x.at") + F.length("x.value")).alias("end")), "near_terms")
-    together = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all other positions stay."""
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+    def step(state: Column, s: Column) -> Column:
+        begin, end = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
+        gap = F.substring(text, state["at"] + 1, begin - state["at"])
+        return F.struct(F.concat(state["out"], gap, F.repeat(F.lit(" "), end - begin)).alias("out"), end.alias("at"))
+
+    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(places, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+
+
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _disclosing(held: DataFrame, docs: DataFrame, copies: DataFrame, disclosure: float) -> DataFrame:
+    """``row_id, words``: the terms that give an entity of the row away.
+
+    ``held`` has the rows with entities and their text without them, ``docs`` all texts, ``copies`` how often repeated ones occur."""
+    # The copies of a text count as one together.
+    share = F.coalesce(1 / F.col("copies"), F.lit(1.0))
+    each = held.join(copies, "copy", "left").select("row_id", "rest", share.alias("share"), F.explode(F.array_distinct(
+        F.transform("spans", lambda s: _entity(s["kind"], s["value"])))).alias("entity"))
+    met = each.select("row_id", "share", "entity", F.explode(_terms(F.col("rest"))).alias("term"))
+    together = met.groupBy("entity", "term").agg(F.sum("share").alias("both"))
     named = F.array_contains(F.regexp_extract_all("entity", F.lit(TERM), F.lit(0)), F.col("term")).cast("int")
     # Whoever met once stays below the threshold, so those pairs need no further counts.
-    together = stored(together.withColumn("named", named).where("both + named > 1"), "pairs")
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("mentions"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    together = stored(together.withColumn("named", named).where("both + named > 1.5"), "pairs")
+    entities = each.groupBy("entity").agg(F.sum("share").alias("mentions"))
+    words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     texts = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
     n = docs.count()
     both, mentions, total = F.col("both") + F.col("named"), F.col("mentions") + F.col("named"), n + F.col("named")
     smoothed = F.greatest(F.col("texts") + F.col("named"), both) + n ** (1 - disclosure)
     told = together.join(entities, "entity").join(texts, "term").withColumn(
         "told", F.log2(both * total / (mentions * smoothed)) / F.log2((total + 1) / mentions))
-    return near.join(told.where(F.col("told") >= disclosure).select("entity", "term"), ["entity", "term"], "left_semi").select(
-        "row_id", "start", "end").distinct()
+    return met.join(told.where(F.col("told") >= disclosure).select("entity", "term"), ["entity", "term"], "left_semi").groupBy(
+        "row_id").agg(F.collect_set("term").alias("words"))
 
 
 def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """``row_id, id, spans, terms`` for every document; ``spans`` are personal data, ``terms`` what gives them away."""
     text = text_of("text")
     own = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    around = F.transform("spans", lambda s: s.withField("left", F.substring(text, F.greatest(s["start"] - NEAR_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR_CHARS))))
-                         .withField("right", F.substring(text, s["end"] + 1, F.lit(NEAR_CHARS))))
-    rows = stored(own.withColumn("spans", personal_spans(text)).select("row_id", "id", around.alias("spans")), "spans")
-    spans = rows.select("row_id", F.explode("spans").alias("s")).select("row_id", "s.*")
-    terms = _disclosing(spans, docs.select(text_of(text_col).alias("text")), disclosure)
-    terms = terms.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
-    return rows.join(terms, "row_id", "left")
+    rows = stored(own.withColumn("spans", personal_spans(text)).select(
+        "row_id", "id", "spans", F.xxhash64(text).alias("copy"), F.when(F.size("spans") > 0, _blanked(text, F.col("spans"))).alias("rest")), "spans")
+    copies = stored(rows.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    held = rows.where("rest is not null")
+    words = _disclosing(held, docs.select(text_of(text_col).alias("text")), copies, disclosure)
+    places = matches(F.col("rest"), TERM, lambda value: F.array_contains("words", F.lower(value)))
+    terms = held.join(words, "row_id").select("row_id", F.transform(places, lambda m: F.struct(m["start"], m["end"])).alias("terms"))
+    return rows.select("row_id", "id", "spans").join(terms, "row_id", "left")
 
 
 def _listed(spans: Column, kind: Column | None = None) -> Column:

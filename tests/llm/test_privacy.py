@@ -62,8 +62,12 @@ def test_terms_that_give_an_entity_away(spark):
 def test_terms_of_rare_entities(spark):
     rows = [(0, "ask Quillfeather via q1@office.example tonight"), (1, "letters for Quillfeather reach q1@office.example daily"),
             (2, "Brindlewick reads mail to brindlewick@office.example sometimes")]
+    far = "please write the office today " * 9
+    rows += [(3, f"Dear Larkspurton {far} q2@office.example"), (4, f"q2@office.example {far} yours Larkspurton or LARKSPURTON")]
     rows += [(10 + i, f"please write the office today number {i}") for i in range(400)]
     found = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0] == "ask [term] via [email] tonight"
     assert found[1] == "letters for [term] reach [email] daily"
     assert found[2] == "[term] reads mail to [email] sometimes"
+    assert found[3] == f"Dear [term] {far} [email]"
+    assert found[4] == f"[email] {far} yours [term] or [term]"
