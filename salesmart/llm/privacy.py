@@ -101,10 +101,10 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
-def _disclosing(held: DataFrame, docs: DataFrame, copies: DataFrame, disclosure: float) -> DataFrame:
+def _disclosing(held: DataFrame, docs: DataFrame, copies: DataFrame, n: int, disclosure: float) -> DataFrame:
     """``row_id, words``: the terms that give an entity of the row away.
 
-    ``held`` has the rows with entities and their text without them, ``docs`` all texts, ``copies`` how often repeated ones occur."""
+    ``held`` has the rows with entities and their text without them, ``docs`` all ``n`` texts, ``copies`` how often repeated ones occur."""
     # The copies of a text count as one together.
     share = F.coalesce(1 / F.col("copies"), F.lit(1.0))
     each = held.join(copies, "copy", "left").select("row_id", "rest", share.alias("share"), F.explode(F.array_distinct(
@@ -115,9 +115,10 @@ def _disclosing(held: DataFrame, docs: DataFrame, copies: DataFrame, disclosure:
     # Whoever met once stays below the threshold, so those pairs need no further counts.
     together = stored(together.withColumn("named", named).where("both + named > 1.5"), "pairs")
     entities = each.groupBy("entity").agg(F.sum("share").alias("mentions"))
-    words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    texts = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
-    n = docs.count()
+    docs = docs.withColumn("copy", F.xxhash64("text")).join(copies, "copy", "left").select("text", share.alias("share"))
+    words = docs.select("share", F.explode(_terms(F.col("text"))).alias("term"))
+    texts = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("share").alias("texts"))
+    n -= copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))).first()[0]
     both, mentions, total = F.col("both") + F.col("named"), F.col("mentions") + F.col("named"), n + F.col("named")
     smoothed = F.greatest(F.col("texts") + F.col("named"), both) + n ** (1 - disclosure)
     told = together.join(entities, "entity").join(texts, "term").withColumn(
@@ -134,7 +135,7 @@ def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "row_id", "id", "spans", F.xxhash64(text).alias("copy"), F.when(F.size("spans") > 0, _blanked(text, F.col("spans"))).alias("rest")), "spans")
     copies = stored(rows.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     held = rows.where("rest is not null")
-    words = _disclosing(held, docs.select(text_of(text_col).alias("text")), copies, disclosure)
+    words = _disclosing(held, docs.select(text_of(text_col).alias("text")), copies, rows.count(), disclosure)
     places = matches(F.col("rest"), TERM, lambda value: F.array_contains("words", F.lower(value)))
     terms = held.join(words, "row_id").select("row_id", F.transform(places, lambda m: F.struct(m["start"], m["end"])).alias("terms"))
     return rows.select("row_id", "id", "spans").join(terms, "row_id", "left")

@@ -71,3 +71,11 @@ def test_terms_of_rare_entities(spark):
     assert found[2] == "[term] reads mail to [email] sometimes"
     assert found[3] == f"Dear [term] {far} [email]"
     assert found[4] == f"[email] {far} yours [term] or [term]"
+
+
+def test_copies_count_once(spark):
+    said = ["ask Quillfeather via {} tonight", "letters for Quillfeather reach {} daily", "mail to {} is read by Quillfeather"]
+    rows = [(100 * i + k, t.format("q@office.example")) for i, t in enumerate(said) for k in range(60)]
+    rows += [(1000 + i, f"please write the office today number {i}") for i in range(400)]
+    found = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {found[k] for k in range(60)} == {"ask [term] via [email] tonight"}
