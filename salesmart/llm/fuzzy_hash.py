@@ -3,7 +3,9 @@
 A hash over the last few bytes decides where pieces end, so an edit moves only the boundaries near it.
 Every piece becomes one character of the signature. The block size is the smallest that leaves at most
 64 characters, and the signature at twice that size is kept too: texts whose sizes differ by a factor
-of two still compare. Likeness is one minus the edit distance of two signatures at a common block size
+of two still compare. Long repetitions have boundaries everywhere or nowhere; there, boundaries that follow too
+closely are passed over, and pieces that grow too long end at the best boundary of a smaller block size, so
+that such texts fill their signature too. Likeness is one minus the edit distance of two signatures at a common block size
 over the longer length, and zero when they share no run of characters.
 
 Null counts as empty. Empty texts have equal fingerprints, as all equal texts have. Null ids come
@@ -28,6 +30,8 @@ from salesmart.llm.common import text_of
 LEAST_BLOCK = 3
 LONGEST = 64
 WINDOW = 7
+#: No piece but the last is shorter, and none is longer, than so many blocks.
+SHORT_PIECE, LONG_PIECE = 0.5, 2
 COMMON_RUN = 7
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Documents in one ordered range.
@@ -53,19 +57,36 @@ def fingerprint(text: str | None) -> str:
     if len(data) < WINDOW:
         return f"{LEAST_BLOCK}:" + ":".join([LETTERS[crc32(data) & 63] if data else ""] * 2)
     ends, doublings = _boundaries(data)
-    # How many ends are left after each number of doublings.
-    left = np.cumsum(np.bincount(doublings, minlength=33)[::-1])[::-1]
-    size = int(np.argmax(left < LONGEST))
+    size = 0
+    while len(data) > LONGEST * LONG_PIECE * (LEAST_BLOCK << size) or len(_cuts(ends, doublings, size, len(data))) > LONGEST + 1:
+        size += 1
 
     def signature(k: int) -> str:
-        cuts = [0, *(ends[doublings >= k] + 1).tolist()]
-        if cuts[-1] < len(data):
-            cuts.append(len(data))
-        return "".join([LETTERS[crc32(data[a:b]) & 63] for a, b in zip(cuts, cuts[1:])])
+        cuts, out, last, again = _cuts(ends, doublings, k, len(data)), [], None, 0
+        for a, b in zip(cuts, cuts[1:]):
+            code = crc32(data[a:b])
+            # Equal pieces in a row show other bits of their hash, so that different repetitions differ.
+            again = (again + 1) % 5 if code == last else 0
+            out.append(LETTERS[code >> 6 * again & 63])
+            last = code
+        return "".join(out)
 
     return f"{LEAST_BLOCK << size}:{signature(size)}:{signature(size + 1)}"
 
 
+def _cuts(ends: np.ndarray, doublings: np.ndarray, k: int, length: int) -> list[int]:
+    """Where pieces begin and end at the least block size doubled ``k`` times."""
+    shortest, longest, cuts = SHORT_PIECE * (LEAST_BLOCK << k), LONG_PIECE * (LEAST_BLOCK << k), [0]
+    for end in [*(ends[doublings >= k] + 1).tolist(), length]:
+        while end - cuts[-1] > longest:
+            first, last = np.searchsorted(ends, [cuts[-1] + int(shortest), cuts[-1] + longest])
+            near = doublings[first:last]
+            cuts.append(int(ends[last - 1 - np.argmax(near[::-1])]) + 1 if len(near) else cuts[-1] + longest)
+        if end - cuts[-1] >= shortest or cuts[-1] < end == length:
+            cuts.append(end)
+    return cuts
+
+
 def edit_distance(a: str, b: str) -> int:
     """Insertions, deletions and replacements between a signature and another, a column at a time as bits."""
     if not a:

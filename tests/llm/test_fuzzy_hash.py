@@ -38,6 +38,19 @@ def test_likeness_follows_edits():
         assert fuzzy_hash.likeness(mark, fuzzy_hash.fingerprint(other)) < 0.2
 
 
+def test_long_repetitions_keep_a_signature():
+    rng = random.Random(4)
+    marks = []
+    for n in range(40):
+        passage = _text(rng, 3 + n) + "\n"
+        text = passage * (60_000 // len(passage))
+        edited = text[:len(text) * 3 // 4] + _text(rng, 3000)[:len(text) // 4]
+        marks.append(fuzzy_hash.fingerprint(text))
+        assert len(marks[-1].split(":")[1]) >= 8
+        assert fuzzy_hash.likeness(marks[-1], fuzzy_hash.fingerprint(edited)) > 0.4
+    assert max(fuzzy_hash.likeness(a, b) for i, a in enumerate(marks) for b in marks[:i]) < 0.5
+
+
 def test_every_row_meets_its_next(spark):
     rng = random.Random(3)
     rows = [(i * 3, _text(rng, rng.randrange(120))) for i in range(60)] + [(500, None), (501, ""), (502, "é" * 40_000), (None, "no id")]
