@@ -5,8 +5,8 @@ an identity group, a twin is made in which each identity term is swapped for ano
 besides the usual loss, the fit pays for every difference between a text's score and its twin's. So a
 mention of a group that happens to go with toxic labels does not by itself raise a score.
 
-The fit uses at most ``FIT_ROWS`` labelled texts (the smallest hashes of id and text) and
-``FIT_WORDS`` distinct words of each; it runs in one task of bounded size. Scoring covers every whole
+The fit uses all words of at most ``FIT_ROWS`` labelled texts (the smallest hashes of id and text) and runs
+in one task. Scoring covers every whole
 text. Repeated words count once. Null and empty texts score the model's bias. Rows without a label are
 not learned from. Without labels of both kinds every score is the share of toxic labels (0 for none).
 """
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import text_of
 
 FIT_ROWS = 12_000
-FIT_WORDS = 2_000
 #: Hashed features, and the lengths of word beginnings among them.
 BITS = 18
 STEMS = (3, 4, 5, 6)
@@ -123,7 +122,7 @@ def fit(sample: DataFrame) -> tuple[np.ndarray, float]:
 
     @F.pandas_udf("own array<int>, twin array<int>")
     def features(texts: pd.Series) -> pd.DataFrame:
-        rows = [set(sorted(words_of(t), key=lambda w: zlib.crc32(w.encode()))[:FIT_WORDS]) for t in texts]
+        rows = [words_of(t) for t in texts]
         return pd.DataFrame({"own": [features_of(w) for w in rows], "twin": [twin_of(w) for w in rows]})
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:

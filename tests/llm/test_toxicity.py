@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 
@@ -45,6 +46,14 @@ def test_swapped_terms_weigh_less():
     assert weigh(held, "grumbler") > 1
 
 
+def test_long_texts_teach_all_their_words(spark):
+    rng = random.Random(3)
+    insult = max((f"grumble{i}" for i in range(3000)), key=lambda w: zlib.crc32(w.encode()))
+    rows = [(" ".join([f"w{rng.randrange(9000)}" for _ in range(4000)] + [insult] * (i % 2)), i % 2) for i in range(120)]
+    weights, _ = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sum(weights[f] for f in toxicity.pieces(insult)) > 1
+
+
 def test_no_labels_or_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
