@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import analysis, baskets, customers, marts, quality, sketches
-from salesmart.plans import incremental, publish, refresh, serving, tables
+from salesmart.operators import analysis, baskets, customers, history, marts, quality, sketches
+from salesmart.plans import customer_tables, incremental, publish, refresh, serving, tables
+from salesmart.plans.stored_view import StoredView
 from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id, path_exists
 from salesmart.sources import delimited
 from salesmart.sources.catalog import declare_sources, ensure_namespace, table_row_counts
@@ -410,6 +411,36 @@ def current_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
     return marts.revenue_by_region(orders, people)
 
 
+def _stored(spark: SparkSession, name: str) -> StoredView:
+    """An empty stored table in a namespace and folder of its own."""
+    out, namespace = new_run_dir(spark, name), f"sales_{new_run_id()}"
+    ensure_namespace(spark, namespace, f"{out}/_catalog")
+    return StoredView(spark, f"{namespace}.{name}", f"{out}/{name}")
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer with its period, from a stored history that takes the same
+    deliveries twice."""
+    rows, stored = sales_tables(spark, root).buyers, _stored(spark, "customer_history")
+    customer_tables.keep_history(stored, rows)
+    return customer_tables.keep_history(stored, rows).drop("last_seen")
+
+
+def revenue_by_region_when_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """The regional mart with current orders in the region that their customer had on the order date."""
+    t = sales_tables(spark, root)
+    return history.revenue_by_region_when_ordered(analysis.latest_rows(t.purchases, "order_id"), history.customer_versions(t.buyers))
+
+
+def anonymise_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The stored customers after names and emails of those inactive since 2025 were removed, twice."""
+    t, stored = sales_tables(spark, root), _stored(spark, "customers")
+    stored.replace(t.buyers)
+    for _ in range(2):
+        customer_tables.anonymise_inactive(stored, t.purchases, "2025-01-01")
+    return stored.read()
+
+
 # Publishing and the daily job ----------------------------------------------------------------
 
 def _parquet_sources(root: str) -> dict[str, str]:

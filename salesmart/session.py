@@ -120,6 +120,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders that they made themselves in the same run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with Python file APIs."""
     if path.startswith("file:"):
