@@ -94,6 +94,24 @@ def typed(text: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no text parser for {data_type}")
 
 
+def typed_sql(name: str, data_type: T.DataType) -> str:
+    """The rules of :func:`typed` as SQL text, for views over a table whose columns are all text."""
+    field = f"NULLIF(`{name}`, '')"
+    # Character classes keep the patterns free of backslashes, which SQL text would need twice.
+    pattern = lambda p: "'" + p.replace(r"\.", "[.]") + "'"
+    if isinstance(data_type, T.StringType):
+        return field
+    if isinstance(data_type, T.IntegerType):
+        return f"CASE WHEN {field} RLIKE {pattern(INT_PATTERN)} THEN TRY_CAST({field} AS INT) END"
+    trimmed = f"TRIM({field})"
+    if isinstance(data_type, T.DoubleType):
+        return (f"CASE WHEN {trimmed} = 'NaN' THEN DOUBLE('NaN') WHEN {trimmed} RLIKE {pattern(DOUBLE_PATTERN)} "
+                f"THEN TRY_CAST({trimmed} AS DOUBLE) END")
+    if isinstance(data_type, T.DateType):
+        return f"CASE WHEN {trimmed} RLIKE {pattern(DATE_PATTERN)} THEN TRY_TO_DATE({trimmed}, 'yyyy-M-d') END"
+    raise TypeError(f"no text parser for {data_type}")
+
+
 def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
     """Field i of a split line, typed and named as column i of the schema."""
     return [typed(field(fields, i + 1), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]

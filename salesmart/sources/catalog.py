@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.sources.delimited import reader_options
+from salesmart.functions.text import typed_sql
+from salesmart.sources.delimited import reader_options, text_schema
 
 
 def quote_name(name: str) -> str:
@@ -29,17 +30,30 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
 
 def register_source(spark: SparkSession, table: str, path: str, schema: T.StructType,
                     fmt: str = "csv", quoted: bool = False) -> None:
-    """(Re-)declare ``table`` as an external table over ``path`` with a fixed schema.
-
-    For ``fmt='csv'`` the delivered-feed conventions apply: one header line per file, fields
-    split at commas, no quoting unless ``quoted``, and ``\\N`` for NULL."""
-    if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
-        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
-            raise ValueError(f"{table} is a {kind.lower()} table; dropping it would delete its data")
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
-    options = reader_options(quoted) if fmt == "csv" else {}
-    spark.catalog.createTable(table, path=path, source=fmt, schema=schema, **options)
+    """(Re-)declare ``table`` over the files below ``path`` with a fixed schema.
+
+    For ``fmt='csv'`` the delivered-feed conventions apply: one header line per file, fields split at commas,
+    no quoting unless ``quoted``, and ``\\N`` for NULL. The files are then declared as ``<table>_text``, all of
+    text, and ``table`` is a view that types the fields as :func:`read_delimited` does."""
+    if fmt == "csv":
+        _drop_declaration(spark, f"{table}_text")
+        _drop_declaration(spark, table)
+        spark.catalog.createTable(f"{table}_text", path=path, source=fmt, schema=text_schema(schema), **reader_options(quoted))
+        fields = ", ".join(f"{typed_sql(f.name, f.dataType)} AS `{f.name}`" for f in schema.fields)
+        spark.sql(f"CREATE VIEW {quote_name(table)} AS SELECT {fields} FROM {quote_name(f'{table}_text')}")
+    else:
+        _drop_declaration(spark, table)
+        spark.catalog.createTable(table, path=path, source=fmt, schema=schema)
+
+
+def _drop_declaration(spark: SparkSession, table: str) -> None:
+    """Forget an external table or a view; their files stay."""
+    if not spark.catalog.tableExists(table):
+        return
+    kind = spark.catalog.getTable(table).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{table} is a {kind.lower()} table; dropping it would delete its data")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {quote_name(table)}")
 
 
 def declare_sources(spark: SparkSession, namespace: str, paths: dict[str, str], schemas: dict[str, T.StructType],

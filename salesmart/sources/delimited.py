@@ -11,7 +11,7 @@ Two entry points share one set of parsing rules (:mod:`salesmart.functions.text`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,19 @@ def parse_feed_lines(lines: DataFrame, feed: str, schema: T.StructType | None =
     return fields.select("file_name", "line_no", *text.typed_columns(F.col("fields"), schema))
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` of text files, counting every line from 1.
+
+    ``lines`` has ``file_name, block, at, line``: the start of the file's part that a task read, and a number
+    that grows by one from line to line of a part, kept in a stored table. Only the line counts of the parts
+    are brought together, so a large file is read and numbered by many tasks."""
+    parts = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
+    offsets = parts.select("file_name", "block", (earlier - F.col("first") + 1).alias("offset"))
+    numbered = lines.join(offsets, ["file_name", "block"])
+    return numbered.select("file_name", (F.col("at") + F.col("offset")).cast("int").alias("line_no"), "line")
+
+
 def text_schema(schema: T.StructType) -> T.StructType:
     """The schema's columns, all as text."""
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
