@@ -1,7 +1,7 @@
 """Typed raw tables stored as Parquet under one folder.
 
 ``purchases`` is the order fact, ``buyers`` and ``goods`` the customer and product dimensions,
-``landing_lines`` the text of delivered CSV files and ``allowed_values`` the stated value
+``landing_lines`` and ``delivered_lines`` the text of delivered CSV files and ``allowed_values`` the stated value
 domains. Reads are lazy, so Catalyst prunes columns and pushes filters into each scan.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("purchases", "buyers", "goods", "landing_lines", "allowed_values")
+TABLE_NAMES = ("purchases", "buyers", "goods", "landing_lines", "delivered_lines", "allowed_values")
 
 
 def table_path(root: str, name: str) -> str:
