@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import analysis, baskets, customers, history, marts, quality, sketches
-from salesmart.plans import customer_tables, incremental, publish, refresh, serving, tables
+from salesmart.plans import customer_tables, incremental, lookup, publish, refresh, serving, tables
 from salesmart.plans.stored_view import StoredView
 from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id, path_exists
 from salesmart.sources import delimited
@@ -441,6 +441,13 @@ def anonymise_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
     return stored.read()
 
 
+def order_lookup_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """All orders of the largest account and of another customer, from a history stored for such lookups."""
+    path = new_run_dir(spark, "orders_by_customer")
+    lookup.store_by_customer(sales_tables(spark, root).purchases, path)
+    return lookup.orders_of(spark, path, "C00000000001").unionByName(lookup.orders_of(spark, path, "C00000000002"))
+
+
 # Publishing and the daily job ----------------------------------------------------------------
 
 def _parquet_sources(root: str) -> dict[str, str]:

@@ -171,7 +171,7 @@ def mart_base(orders: DataFrame) -> DataFrame:
     sums = (completed(orders).withColumn("month", month_of("order_date"))
             .groupingSets([[k] for k in keys], *keys)
             .agg(F.grouping_id().alias("__gid"), F.count("order_id").alias("n_orders"), F.sum(amount).alias("revenue"),
-                 F.count(amount).alias("n_amounts"), F.sum("quantity").alias("units")))
+                 F.count(amount).alias("n_amounts"), F.sum("quantity").alias("units"), F.count("quantity").alias("n_units")))
     # The grouping id has a bit for every key that a row is summed over.
     level = F.element_at(F.create_map(*[F.lit(x) for pair in zip((3, 5, 6), keys) for x in pair]), F.col("__gid").cast("int"))
     return sums.withColumn("level", level).drop("__gid")
