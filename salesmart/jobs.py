@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import analysis, baskets, customers, history, marts, quality, sketches
+from salesmart.operators import analysis, baskets, change_drivers, customers, history, marts, quality, sketches
 from salesmart.plans import customer_tables, incremental, lookup, publish, refresh, serving, tables
 from salesmart.plans.stored_view import StoredView
 from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id, path_exists
@@ -377,6 +377,20 @@ def scan_orders_quoted_csv(spark: SparkSession, root: str) -> DataFrame:
     return delimited.parse_feed_lines(sales_tables(spark, root).landing_lines, "orders", quoted=True)
 
 
+def quarantine_damaged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines that don't fit their feed's columns, with reasons, from the quarantine table that they
+    are written to. Beside it lies a table with the damaged and sound lines of every file."""
+    lines, out = sales_tables(spark, root).delivered_lines, new_run_dir(spark, "damaged_lines")
+    checked = reduce(DataFrame.unionByName, [delimited.checked_lines(lines, feed) for feed in schemas.FEEDS])
+    damaged = F.size("reasons") > 0
+    checked.where(damaged).write.parquet(f"{out}/quarantine")
+    checked.groupBy("feed", "file_name").agg(F.count_if(damaged).alias("damaged"), F.count_if(~damaged).alias("sound")).write.parquet(f"{out}/files")
+    totals = spark.read.parquet(f"{out}/files").groupBy("feed").agg(F.sum("damaged"), F.sum("sound"))
+    for feed, bad, sound in totals.collect():
+        log.info("%s: %d damaged and %d sound lines", feed, bad, sound)
+    return spark.read.schema(checked.schema).parquet(f"{out}/quarantine")
+
+
 # Current-state tables ------------------------------------------------------------------------
 
 def _merged_twice(spark: SparkSession, root: str, table: str, key: str) -> DataFrame:
@@ -573,6 +587,12 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return incremental.published_trend(spark, state)
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What changed revenue from 2024 to 2025, per category, over current orders and products."""
+    t = sales_tables(spark, root)
+    return change_drivers.revenue_change_drivers(analysis.latest_rows(t.purchases, "order_id"), analysis.latest_rows(t.goods, "product_id"))
+
+
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Products whose re-delivered rows changed list price."""
     return quality.price_changes(sales_tables(spark, root).goods)

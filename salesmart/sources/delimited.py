@@ -36,6 +36,22 @@ def parse_feed_lines(lines: DataFrame, feed: str, schema: T.StructType | None =
     return fields.select("file_name", "line_no", *text.typed_columns(F.col("fields"), schema))
 
 
+def checked_lines(lines: DataFrame, feed: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every data line of a feed as delivered, with the sorted ``reasons`` why it doesn't fit the columns.
+
+    A line may have ``missing_fields`` or ``extra_fields``, and ``bad_<column>`` for a field that is neither
+    empty nor ``\\N`` and yet is read as NULL. Sound lines have no reason. Headers and empty lines are left out."""
+    schema = schema or schemas.FEEDS[feed]
+    body = text.strip_line_end("line")
+    fields = text.split_plain(body)
+    reason = lambda found, name: F.when(found, F.lit(name))
+    bad = [reason(text.field(fields, i).isNotNull() & text.typed(text.field(fields, i), f.dataType).isNull(), f"bad_{f.name}")
+           for i, f in enumerate(schema.fields, 1) if not isinstance(f.dataType, T.StringType)]
+    count = [reason(F.size(fields) < len(schema), "missing_fields"), reason(F.size(fields) > len(schema), "extra_fields")]
+    rows = lines.where((F.col("feed") == feed) & (F.col("line_no") > 1) & (body != ""))
+    return rows.select("feed", "file_name", "line_no", "line", F.sort_array(F.array_compact(F.array(*count, *bad))).alias("reasons"))
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, line`` of text files, counting every line from 1.
 

@@ -45,6 +45,10 @@ class SalesTables:
     def landing_lines(self) -> DataFrame:
         return read_table(self.spark, self.root, "landing_lines")
 
+    @property
+    def delivered_lines(self) -> DataFrame:
+        return read_table(self.spark, self.root, "delivered_lines")
+
     @property
     def allowed_values(self) -> DataFrame:
         return read_table(self.spark, self.root, "allowed_values")

@@ -75,6 +75,23 @@ def test_monthly_trend(frames):
                                             ("2025-01", 1, 10.0)]
 
 
+def test_revenue_by_region_month_and_by_category(frames):
+    orders, customers, products = frames
+    assert rows(marts.revenue_by_region_month(orders, customers), lambda r: r[:2]) == [
+        (None, None, 1, 70.0), ("North", "2024-01", 3, 225.5), ("South", "2024-02", 1, 95.0), ("South", "2025-01", 1, 10.0)]
+    assert rows(marts.revenue_by_category(orders, products), lambda r: r[:1]) == [("Electronics", 11, 430.5)]
+
+
+def test_revenue_change_drivers(spark):
+    from salesmart.operators.change_drivers import revenue_change_drivers
+    sold = [("P1", 10, 2.0, 2024), ("P1", 15, 3.0, 2025), ("P2", 4, 5.0, 2024), ("P3", 1, 9.0, 2025), ("P9", 1, 1.0, 2025),
+            (None, 1, 2.0, 2024), ("P1", 5, 1.0, 2023), ("P1", None, 1.0, 2024)]
+    orders = spark.createDataFrame([(f"O{i}", "C1", p, q, u, D(y, 5, 1), "completed") for i, (p, q, u, y) in enumerate(sold)], schemas.ORDERS)
+    goods = spark.createDataFrame([("P1", "a"), ("P2", "a"), ("P3", "b")], "product_id string, category string")
+    assert rows(revenue_change_drivers(orders, goods), lambda r: r[:1]) == [
+        (None, 2.0, 1.0, 0.0, 0.0, -1.0), ("a", 40.0, 45.0, 10.0, 15.0, -20.0), ("b", 0.0, 9.0, 0.0, 0.0, 9.0)]
+
+
 def test_duplicate_customer_rows_multiply(spark, frames):
     orders, customers, _ = frames
     doubled = customers.unionByName(customers.where("customer_id = 'C1'"))
@@ -160,8 +177,11 @@ def test_customer_segments_separate_clear_groups(spark):
             for o in range(orders_each):
                 rows.append((f"{name}-{c}-{o}", f"{name}-{c}", "P1", 1, price * (1 + 0.01 * c),
                              last_day, "completed"))
+    rows.append(("low-u", "low-undated", "P1", 1, 5.0, None, "completed"))
     orders = spark.createDataFrame(rows, schemas.ORDERS)
     out = customer_segments(orders, k=3).collect()
+    assert len(out) == 37 and len({r["customer_id"] for r in out}) == 37
+    out = [r for r in out if r["customer_id"] != "low-undated"]
     assert len(out) == 36 and len({r["customer_id"] for r in out}) == 36
     seg = {}
     for r in out:

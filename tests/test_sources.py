@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import types as T
 
 from salesmart import schemas
-from salesmart.sources.delimited import parse_feed_lines, read_customers, read_delimited, read_orders, read_products
+from salesmart.sources.delimited import checked_lines, parse_feed_lines, read_customers, read_delimited, read_orders, read_products
 
 EDGE = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.IntegerType()),
                      T.StructField("d", T.DateType()), T.StructField("z", T.StringType())])
@@ -174,3 +174,9 @@ def test_file_reader_types_like_the_line_parser(spark):
         fh.write("\n".join(LINES) + "\n")
     got = sorted((tuple(r) for r in read_delimited(spark, folder, EDGE).collect()), key=str)
     assert got == sorted(EXPECTED, key=str)
+
+
+def test_damaged_lines_have_reasons(spark):
+    found = {r.line_no: r.reasons for r in checked_lines(lines_frame(spark, LINES), "edge", EDGE).collect()}
+    assert found == {2: [], 3: ["bad_d", "bad_n"], 4: ["missing_fields"], 5: ["extra_fields"], 6: ["bad_d", "bad_n", "extra_fields"],
+                     7: [], 8: ["bad_n"], 10: [], 11: ["bad_d", "bad_n"], 12: ["bad_d"]}
