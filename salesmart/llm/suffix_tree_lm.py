@@ -9,6 +9,12 @@ for that, the tree is turned into an automaton whose state after each byte is th
 Counts cover every training text. Tasks count whole substrings, Spark adds them up, and only contexts
 above the share are gathered: at most ``DEPTH / LEAST_SHARE``, whatever the size of the corpus.
 
+Below these common contexts the tree goes on inside words: a longer context reaches back to the start of its
+word. It is kept if it was seen ``LEAST_SEEN`` times, however large the corpus, and passes the divergence
+test, so this part grows with the corpus. It stays in a table. What it adds to the log probability of a word
+depends on the word alone, so it is worked out once for each distinct word and looked up with the word's
+frequency.
+
 Beside it stands a word-frequency baseline. Frequent words, of which there can be at most
 ``FREQUENT_WORDS``, are looked up in a broadcast table, all others by a join.
 
@@ -26,8 +32,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.llm.common import LOWER, UPPER, WORD, stored, text_of
 
@@ -35,6 +43,9 @@ DEPTH = 6
 LEAST_SHARE = 2.0 ** -17
 LEAST_DIVERGENCE = 0.002
 DISCOUNT = 0.75
+#: Contexts inside a word: how often one must be seen, and the longest word, in bytes, that has them.
+LEAST_SEEN = 4
+LONGEST_WORD = 64
 FREQUENT_WORDS = 1 << 18
 #: Bytes scored one after another; the parts of a text are scored side by side.
 PART = 512
@@ -102,8 +113,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
     flush = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            counts.update(words_of(text))
+        for text, training in zip(batch.column("text").to_pylist(), batch.column("training").to_pylist()):
+            found = words_of(text)
+            counts.update(found if training else dict.fromkeys(found, 0))
             if len(counts) > HELD // 4:
                 yield flush()
                 counts.clear()
@@ -188,6 +200,46 @@ def score(model: Automaton, texts: list[bytes]) -> np.ndarray:
     return np.add.reduceat(total, ends - counts) if len(texts) else total
 
 
+def word_chances(model: Automaton, words: list[bytes]) -> list[np.ndarray]:
+    """For each word, log10 of the chance of every byte that has more than ``DEPTH`` bytes of the word and the
+    space before it in front of it; the space after the word counts as its last byte."""
+    sizes = np.array([len(w) + 2 for w in words], np.int64)
+    flat = model.symbol[np.frombuffer(b"".join([b" " + w + b" " for w in words]), np.uint8)]
+    starts = np.cumsum(sizes) - sizes
+    found = np.zeros(len(flat), np.float32)
+    longest_first = np.argsort(-sizes, kind="stable")
+    state = np.zeros(len(words), np.int32)
+    for i in range(int(sizes.max(initial=0))):
+        own = longest_first[:np.searchsorted(-sizes[longest_first], -i)]
+        letter = flat[starts[own] + i]
+        found[starts[own] + i] = model.chance[state[own], letter]
+        state[own] = model.after[state[own], letter]
+    return [found[start + DEPTH + 1:start + size] for start, size in zip(starts, sizes)]
+
+
+def word_gains(words: DataFrame, model: Broadcast) -> DataFrame:
+    """``word, gain``: what contexts inside words add to the log10 probability of each word of ``word, n``."""
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def chances(texts: pd.Series) -> pd.Series:
+        return pd.Series(word_chances(model.value, [t.encode("utf-8", "surrogatepass") for t in texts]), index=texts.index)
+
+    spelling = F.encode(F.concat(F.lit(" "), "word", F.lit(" ")), "utf-8")
+    long = words.select("word", "n", spelling.alias("s")).where(F.length("s").between(DEPTH + 2, LONGEST_WORD + 2))
+    places = stored(long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "base")).select(
+        "word", "n", F.xxhash64(F.substring(F.col("s"), F.lit(1), F.col("i") + DEPTH + 1)).alias("context"),
+        F.substring(F.col("s"), F.col("i") + DEPTH + 2, F.lit(1)).alias("next"), F.col("base").cast("double").alias("base")), "places")
+    seen = places.where("n > 0").groupBy("context", "next").agg(F.sum("n").alias("n"), F.max("base").alias("base"))
+    own = lambda x: (x["n"] - DISCOUNT) / F.col("total")
+    chance = lambda x: own(x) + F.col("rest") * F.pow(F.lit(10.0), x["base"])
+    contexts = (seen.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n", "base")).alias("seen"))
+                .where(F.col("total") >= LEAST_SEEN).withColumn("rest", DISCOUNT * F.size("seen") / F.col("total")))
+    apart = F.aggregate("seen", F.lit(0.0), lambda total, x: total + chance(x) * (F.log(chance(x)) - x["base"] * float(np.log(10))))
+    kept = stored(contexts.where(apart >= LEAST_DIVERGENCE).select(
+        "context", "rest", F.map_from_entries(F.transform("seen", lambda x: F.struct(x["next"], own(x)))).alias("own")), "word_contexts")
+    found = F.coalesce(F.try_element_at("own", F.col("next")), F.lit(0.0)) + F.col("rest") * F.pow(F.lit(10.0), "base")
+    return places.join(kept, "context").groupBy("word").agg(F.sum(F.log10(found) - F.col("base")).alias("gain"))
+
+
 def fit(texts: DataFrame, least_share: float = LEAST_SHARE) -> Automaton:
     """The automaton of a ``text`` column."""
     spark = texts.sparkSession
@@ -208,15 +260,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Per document: id, ``held_out``, token counts, the baseline's and the model's log10 probability."""
     spark = docs.sparkSession
     held_out = F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds)) == held, F.lit(False))
-    training = docs.where(~held_out).select(text_of(text_col).alias("text"))
+    texts = docs.select(text_of(text_col).alias("text"), (~held_out).alias("training"))
+    training = texts.where("training").select("text")
     model = spark.sparkContext.broadcast(fit(training))
-    counts = stored(training.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    words = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counts = stored(words.join(word_gains(words, model), "word", "left").select("word", "n", F.coalesce("gain", F.lit(0.0)).alias("gain")),
+                    "word_scores")
     ends = training.count()
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, size = words + ends, words + ends + 0.1 * (distinct + bool(ends) + 1)
     # Each of these words makes up at least 1 / FREQUENT_WORDS of the corpus, so there are no more of them.
     common = counts.where((F.col("n") * FREQUENT_WORDS >= tokens) & (F.length("word") <= 64)).toPandas()
-    lookup = spark.sparkContext.broadcast(dict(zip(common["word"], np.log10((common["n"] + 0.1) / size).tolist())))
+    lookup = spark.sparkContext.broadcast(dict(zip(common["word"], zip(np.log10((common["n"] + 0.1) / size).tolist(), common["gain"]))))
     end = float(np.log10((ends + 0.1) / size))
 
     @F.pandas_udf("tokens long, known long, base double, score double, rare array<struct<word:string,n:int>>")
@@ -224,28 +279,31 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         frequent, rows, spelling = lookup.value, [], []
         for text in texts:
             found = words_of(text)
-            base, known, rare = end, int(ends > 0), []
+            base, known, gain, rare = end, int(ends > 0), 0.0, []
             for word, n in Counter(found).items():
                 if (value := frequent.get(word)) is None:
                     rare.append((word, n))
                 else:
-                    base += n * value
+                    base += n * value[0]
+                    gain += n * value[1]
                     known += n
-            rows.append((len(found) + 1, known, base, rare))
+            rows.append((len(found) + 1, known, base, rare, gain))
             spelling.append(spelled(found))
         scores = np.concatenate([score(model.value, part) for part in _sliced(spelling)] or [[]])
-        return pd.DataFrame(rows, columns=["tokens", "known", "base", "rare"]).assign(score=scores)[["tokens", "known", "base", "score", "rare"]]
+        out = pd.DataFrame(rows, columns=["tokens", "known", "base", "rare", "gain"])
+        return out.assign(score=scores + out["gain"])[["tokens", "known", "base", "score", "rare"]]
 
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), held_out.alias("held_out"),
                               run(F.col(text_col)).alias("out")).select("row_id", "id", "held_out", "out.*"), "scores")
     rare = rows.select("row_id", F.explode("rare").alias("x")).select("row_id", "x.word", F.col("x.n").alias("times"))
     rest = rare.join(counts, "word", "left").groupBy("row_id").agg(
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.1) / size)).alias("more"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("also"))
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("also"), F.sum(F.col("times") * F.col("gain")).alias("gain"))
     return rows.drop("rare").join(rest, "row_id", "left").select(
         F.col("id").alias(id_col), "held_out", F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("also", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,74 @@ def test_parts_of_a_text_score_as_the_whole(spark):
     seen = model.after.shape[1] - 2
     chances = 10.0 ** model.chance
     assert np.allclose(chances[:, :seen].sum(1) + (256 - seen) * chances[:, seen], 1, atol=1e-4)
+
+
+def _plain_tree(texts, least_share):
+    """Distributions of all common contexts by plain counting, and which of them are kept."""
+    after = {}
+    for text in texts:
+        padded = b"\n" * lm.DEPTH + text
+        for i in range(lm.DEPTH, len(padded)):
+            for depth in range(lm.DEPTH + 1):
+                after.setdefault(padded[i - depth:i], Counter())[padded[i]] += 1
+    total, tree = after[b""].total(), {}
+    for context in sorted(after, key=len):
+        n = after[context]
+        if n.total() >= least_share * total:
+            shorter = tree[context[1:]][0] if context else [1 / 256] * 256
+            rest = lm.DISCOUNT * len(n) / n.total()
+            chance = [rest * shorter[b] + (n[b] - lm.DISCOUNT * (b in n)) / n.total() for b in range(256)]
+            seen = after[b""]
+            apart = sum(chance[b] * math.log(chance[b] / shorter[b]) for b in seen)
+            tree[context] = (chance, not context or apart >= lm.LEAST_DIVERGENCE)
+    return tree
+
+
+def test_the_tree_and_contexts_inside_words_match_plain_counting(spark):
+    texts = [t + " ordinarily extraordinary ordinance" * (i % 3) for i, t in _texts(60)]
+    spelled = [lm.spelled(lm.words_of(t)) for t in texts]
+    model = lm.fit(spark.createDataFrame([(t,) for t in texts], "text string"), least_share=0.002)
+    tree = _plain_tree(spelled, 0.002)
+
+    def chance(before, byte):
+        kept = next(before[i:] for i in range(len(before) + 1) if tree.get(before[i:], (0, False))[1])
+        return tree[kept][0][byte]
+
+    for text in spelled[:12]:
+        padded = b"\n" * lm.DEPTH + text
+        want = sum(math.log10(chance(padded[i - lm.DEPTH:i], padded[i])) for i in range(lm.DEPTH, len(padded)))
+        assert abs(lm.score(model, [text])[0] - want) < 1e-3 * max(1, abs(want))
+
+    words = Counter(w for t in texts for w in lm.words_of(t))
+    words["ordinals"] = 0
+    prefixes = {}
+    for word, n in words.items():
+        s = f" {word} ".encode()
+        for i in range(lm.DEPTH + 1, len(s)):
+            if n:
+                prefixes.setdefault(s[:i], Counter())[s[i]] += n
+    gains = {}
+    for word in words:
+        s = f" {word} ".encode()
+        for i in range(lm.DEPTH + 1, len(s)):
+            n, base = prefixes.get(s[:i], Counter()), lambda b: chance(s[i - lm.DEPTH:i], b)
+            if n.total() >= lm.LEAST_SEEN:
+                mixed = lambda b: lm.DISCOUNT * len(n) / n.total() * base(b) + (n[b] - lm.DISCOUNT * (b in n)) / n.total()
+                if sum(mixed(b) * math.log(mixed(b) / base(b)) for b in n) >= lm.LEAST_DIVERGENCE:
+                    gains[word] = gains.get(word, 0) + math.log10(mixed(s[i]) / base(s[i]))
+    found = lm.word_gains(spark.createDataFrame(list(words.items()), "word string, n long"), spark.sparkContext.broadcast(model))
+    found = {r.word: r.gain for r in found.collect()}
+    assert set(found) == set(gains) and "ordinals" in gains and all(abs(found[w] - gains[w]) < 1e-3 for w in gains)
+
+
+def test_more_text_gives_more_contexts_and_better_scores(spark):
+    pick = random.Random(1)
+    vocab = ["".join(pick.choice("abcdefgh") for _ in range(pick.randrange(6, 12))) for _ in range(900)]
+    texts = [(i, " ".join(pick.choice(vocab) for _ in range(30))) for i in range(900)]
+    held = [i for i, _ in texts if zlib.crc32(str(i).encode()) % 10 == 0]
+    scores = []
+    for share in (9, 3, 1):
+        docs = [(i, t) for i, t in texts if i in held or i % share == 0]
+        found = lm.score_texts(spark.createDataFrame(docs, "doc_id long, text string")).where("held_out")
+        scores.append(found.groupBy().sum("score").first()[0])
+    assert scores[0] < scores[1] < scores[2]
