@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import new_run_dir
+from salesmart.session import new_run_dir, remove_folder
 
 #: White space between words, as a Java and Python character class body.
 SPACE = r"\x20\x09-\x0D"
@@ -23,6 +26,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`stored` whose tables are deleted at the end of the block."""
+    made = []
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        made.append(new_run_dir(spark, name))
+        df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            remove_folder(spark, path)
+
+
 def identified(docs: DataFrame, name: str) -> DataFrame:
     """``row_id, row``: every row packed in a struct beside a stable key, whatever its columns are called."""
     return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), name)

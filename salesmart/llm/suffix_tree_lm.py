@@ -24,9 +24,8 @@ training rows every byte is equally likely.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.common import LOWER, UPPER, WORD, stored, text_of
+from salesmart.llm.common import scratch, stored, text_of
 
 DEPTH = 6
 LEAST_SHARE = 2.0 ** -17
@@ -46,6 +45,8 @@ DISCOUNT = 0.75
 #: Contexts inside a word: how often one must be seen, and the longest word, in bytes, that has them.
 LEAST_SEEN = 4
 LONGEST_WORD = 64
+#: Up to so many contexts inside words are sent to all tasks; more are joined by a shuffle.
+SENT_CONTEXTS = 500_000
 FREQUENT_WORDS = 1 << 18
 #: Bytes scored one after another; the parts of a text are scored side by side.
 PART = 512
@@ -53,17 +54,16 @@ SLICE_BYTES = 4 << 20
 #: Distinct substrings or words that a task holds before it passes their counts on.
 HELD = 2_000_000
 
-_LOWER = str.maketrans(UPPER, LOWER)
-_WORD = re.compile(WORD)
 _START = b"\n" * DEPTH
 
 
-def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").translate(_LOWER))
+def words_of(text: str | None) -> list[bytes]:
+    """The words in UTF-8. On bytes, both steps treat ASCII letters and white space only."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def spelled(words: list[str]) -> bytes:
-    return "".join([w + " " for w in words]).encode("utf-8", "surrogatepass") + b"\n"
+def spelled(words: list[bytes]) -> bytes:
+    return b" ".join([*words, b"\n"])
 
 
 def _substrings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def _count_substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
-    flush = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+    flush = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
     for batch in batches:
         for text, training in zip(batch.column("text").to_pylist(), batch.column("training").to_pylist()):
             found = words_of(text)
@@ -217,42 +217,46 @@ def word_chances(model: Automaton, words: list[bytes]) -> list[np.ndarray]:
     return [found[start + DEPTH + 1:start + size] for start, size in zip(starts, sizes)]
 
 
-def word_gains(words: DataFrame, model: Broadcast) -> DataFrame:
-    """``word, gain``: what contexts inside words add to the log10 probability of each word of ``word, n``."""
+def word_gains(words: DataFrame, model: Broadcast, keep: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
+    """``word, gain``: what contexts inside words add to the log10 probability of each word of ``word, n``.
+    Words are in UTF-8; ``keep`` stores two tables that the result is read from."""
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def chances(texts: pd.Series) -> pd.Series:
-        return pd.Series(word_chances(model.value, [t.encode("utf-8", "surrogatepass") for t in texts]), index=texts.index)
+        return pd.Series(word_chances(model.value, texts.to_list()), index=texts.index)
 
-    spelling = F.encode(F.concat(F.lit(" "), "word", F.lit(" ")), "utf-8")
+    space = F.lit(" ").cast("binary")
+    spelling = F.concat(space, "word", space)
     long = words.select("word", "n", spelling.alias("s")).where(F.length("s").between(DEPTH + 2, LONGEST_WORD + 2))
-    places = stored(long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "base")).select(
+    places = keep(long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "base")).select(
         "word", "n", F.xxhash64(F.substring(F.col("s"), F.lit(1), F.col("i") + DEPTH + 1)).alias("context"),
-        F.substring(F.col("s"), F.col("i") + DEPTH + 2, F.lit(1)).alias("next"), F.col("base").cast("double").alias("base")), "places")
+        F.substring(F.col("s"), F.col("i") + DEPTH + 2, F.lit(1)).alias("next"), "base"), "places")
     seen = places.where("n > 0").groupBy("context", "next").agg(F.sum("n").alias("n"), F.max("base").alias("base"))
     own = lambda x: (x["n"] - DISCOUNT) / F.col("total")
     chance = lambda x: own(x) + F.col("rest") * F.pow(F.lit(10.0), x["base"])
     contexts = (seen.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n", "base")).alias("seen"))
                 .where(F.col("total") >= LEAST_SEEN).withColumn("rest", DISCOUNT * F.size("seen") / F.col("total")))
     apart = F.aggregate("seen", F.lit(0.0), lambda total, x: total + chance(x) * (F.log(chance(x)) - x["base"] * float(np.log(10))))
-    kept = stored(contexts.where(apart >= LEAST_DIVERGENCE).select(
+    kept = keep(contexts.where(apart >= LEAST_DIVERGENCE).select(
         "context", "rest", F.map_from_entries(F.transform("seen", lambda x: F.struct(x["next"], own(x)))).alias("own")), "word_contexts")
     found = F.coalesce(F.try_element_at("own", F.col("next")), F.lit(0.0)) + F.col("rest") * F.pow(F.lit(10.0), "base")
+    kept = F.broadcast(kept) if kept.count() <= SENT_CONTEXTS else kept
     return places.join(kept, "context").groupBy("word").agg(F.sum(F.log10(found) - F.col("base")).alias("gain"))
 
 
 def fit(texts: DataFrame, least_share: float = LEAST_SHARE) -> Automaton:
     """The automaton of a ``text`` column."""
-    spark = texts.sparkSession
-    level = stored(texts.select("text").mapInArrow(_count_substrings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "substrings")
-    total = level.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        level = stored(level.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("code")).agg(
-            F.sum("n").alias("n")), "substrings") if depth < DEPTH else level
-        context = F.shiftright("code", 8).alias("context")
-        common = level.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-        found = level.withColumn("context", context).join(common, "context").select("code", "n").toPandas().sort_values("code")
-        levels.insert(0, (found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)))
+    with scratch(texts.sparkSession) as keep:
+        level = keep(texts.select("text").mapInArrow(_count_substrings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "substrings")
+        total = level.agg(F.sum("n")).first()[0] or 0
+        levels = []
+        for depth in range(DEPTH, -1, -1):
+            level = keep(level.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("code")).agg(
+                F.sum("n").alias("n")), "substrings") if depth < DEPTH else level
+            context = F.shiftright("code", 8).alias("context")
+            common = level.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
+            # No more than 1 / least_share contexts can be common, so they are sent to all tasks.
+            found = level.withColumn("context", context).join(F.broadcast(common), "context").select("code", "n").toPandas().sort_values("code")
+            levels.insert(0, (found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)))
     return build(levels) if total else build([])
 
 
@@ -263,18 +267,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(text_of(text_col).alias("text"), (~held_out).alias("training"))
     training = texts.where("training").select("text")
     model = spark.sparkContext.broadcast(fit(training))
-    words = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    counts = stored(words.join(word_gains(words, model), "word", "left").select("word", "n", F.coalesce("gain", F.lit(0.0)).alias("gain")),
-                    "word_scores")
+    with scratch(spark) as keep:
+        words = keep(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+        counts = stored(words.join(word_gains(words, model, keep), "word", "left")
+                        .select("word", "n", F.coalesce("gain", F.lit(0.0)).alias("gain")), "word_scores")
     ends = training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, size = words + ends, words + ends + 0.1 * (distinct + bool(ends) + 1)
     # Each of these words makes up at least 1 / FREQUENT_WORDS of the corpus, so there are no more of them.
     common = counts.where((F.col("n") * FREQUENT_WORDS >= tokens) & (F.length("word") <= 64)).toPandas()
-    lookup = spark.sparkContext.broadcast(dict(zip(common["word"], zip(np.log10((common["n"] + 0.1) / size).tolist(), common["gain"]))))
+    lookup = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), zip(np.log10((common["n"] + 0.1) / size).tolist(), common["gain"]))))
     end = float(np.log10((ends + 0.1) / size))
 
-    @F.pandas_udf("tokens long, known long, base double, score double, rare array<struct<word:string,n:int>>")
+    @F.pandas_udf("tokens long, known long, base double, score double, rare array<struct<word:binary,n:int>>")
     def run(texts: pd.Series) -> pd.DataFrame:
         frequent, rows, spelling = lookup.value, [], []
         for text in texts:

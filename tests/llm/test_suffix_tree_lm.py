@@ -95,25 +95,25 @@ def test_the_tree_and_contexts_inside_words_match_plain_counting(spark):
         assert abs(lm.score(model, [text])[0] - want) < 1e-3 * max(1, abs(want))
 
     words = Counter(w for t in texts for w in lm.words_of(t))
-    words["ordinals"] = 0
+    words[b"ordinals"] = 0
     prefixes = {}
     for word, n in words.items():
-        s = f" {word} ".encode()
+        s = b" " + word + b" "
         for i in range(lm.DEPTH + 1, len(s)):
             if n:
                 prefixes.setdefault(s[:i], Counter())[s[i]] += n
     gains = {}
     for word in words:
-        s = f" {word} ".encode()
+        s = b" " + word + b" "
         for i in range(lm.DEPTH + 1, len(s)):
             n, base = prefixes.get(s[:i], Counter()), lambda b: chance(s[i - lm.DEPTH:i], b)
             if n.total() >= lm.LEAST_SEEN:
                 mixed = lambda b: lm.DISCOUNT * len(n) / n.total() * base(b) + (n[b] - lm.DISCOUNT * (b in n)) / n.total()
                 if sum(mixed(b) * math.log(mixed(b) / base(b)) for b in n) >= lm.LEAST_DIVERGENCE:
                     gains[word] = gains.get(word, 0) + math.log10(mixed(s[i]) / base(s[i]))
-    found = lm.word_gains(spark.createDataFrame(list(words.items()), "word string, n long"), spark.sparkContext.broadcast(model))
-    found = {r.word: r.gain for r in found.collect()}
-    assert set(found) == set(gains) and "ordinals" in gains and all(abs(found[w] - gains[w]) < 1e-3 for w in gains)
+    found = lm.word_gains(spark.createDataFrame([(bytearray(w), n) for w, n in words.items()], "word binary, n long"), spark.sparkContext.broadcast(model))
+    found = {bytes(r.word): r.gain for r in found.collect()}
+    assert set(found) == set(gains) and b"ordinals" in gains and all(abs(found[w] - gains[w]) < 1e-3 for w in gains)
 
 
 def test_more_text_gives_more_contexts_and_better_scores(spark):
