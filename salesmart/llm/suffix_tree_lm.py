@@ -219,7 +219,7 @@ def word_chances(model: Automaton, words: list[bytes]) -> list[np.ndarray]:
 
 def word_gains(words: DataFrame, model: Broadcast, keep: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """``word, gain``: what contexts inside words add to the log10 probability of each word of ``word, n``.
-    Words are in UTF-8; ``keep`` stores two tables that the result is read from."""
+    Words are in UTF-8; ``keep`` stores the contexts that the result is read from."""
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def chances(texts: pd.Series) -> pd.Series:
         return pd.Series(word_chances(model.value, texts.to_list()), index=texts.index)
@@ -227,20 +227,24 @@ def word_gains(words: DataFrame, model: Broadcast, keep: Callable[[DataFrame, st
     space = F.lit(" ").cast("binary")
     spelling = F.concat(space, "word", space)
     long = words.select("word", "n", spelling.alias("s")).where(F.length("s").between(DEPTH + 2, LONGEST_WORD + 2))
-    places = keep(long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "base")).select(
-        "word", "n", F.xxhash64(F.substring(F.col("s"), F.lit(1), F.col("i") + DEPTH + 1)).alias("context"),
-        F.substring(F.col("s"), F.col("i") + DEPTH + 2, F.lit(1)).alias("next"), "base"), "places")
-    seen = places.where("n > 0").groupBy("context", "next").agg(F.sum("n").alias("n"), F.max("base").alias("base"))
+    # One number for a context and the byte after it: 56 bits of the context's hash, then the byte. The places
+    # are worked out again for the second use, since a stored table of them is as large as the texts.
+    context = F.xxhash64(F.substring(F.col("s"), F.lit(1), F.col("i") + DEPTH + 1))
+    after = F.conv(F.hex(F.substring(F.col("s"), F.col("i") + DEPTH + 2, F.lit(1))), 16, 10).cast("long")
+    places = (long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "base"))
+              .select("word", "n", F.shiftleft(context, 8).bitwiseOR(after).alias("code"), "base"))
+    seen = places.where("n > 0").groupBy("code").agg(F.sum("n").alias("n"), F.max("base").alias("base"))
+    context, after = F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("next")
     own = lambda x: (x["n"] - DISCOUNT) / F.col("total")
     chance = lambda x: own(x) + F.col("rest") * F.pow(F.lit(10.0), x["base"])
-    contexts = (seen.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n", "base")).alias("seen"))
+    contexts = (seen.groupBy(context).agg(F.sum("n").alias("total"), F.collect_list(F.struct(after, "n", "base")).alias("seen"))
                 .where(F.col("total") >= LEAST_SEEN).withColumn("rest", DISCOUNT * F.size("seen") / F.col("total")))
     apart = F.aggregate("seen", F.lit(0.0), lambda total, x: total + chance(x) * (F.log(chance(x)) - x["base"] * float(np.log(10))))
     kept = keep(contexts.where(apart >= LEAST_DIVERGENCE).select(
         "context", "rest", F.map_from_entries(F.transform("seen", lambda x: F.struct(x["next"], own(x)))).alias("own")), "word_contexts")
-    found = F.coalesce(F.try_element_at("own", F.col("next")), F.lit(0.0)) + F.col("rest") * F.pow(F.lit(10.0), "base")
+    found = F.coalesce(F.try_element_at("own", after), F.lit(0.0)) + F.col("rest") * F.pow(F.lit(10.0), "base")
     kept = F.broadcast(kept) if kept.count() <= SENT_CONTEXTS else kept
-    return places.join(kept, "context").groupBy("word").agg(F.sum(F.log10(found) - F.col("base")).alias("gain"))
+    return places.withColumn("context", context).join(kept, "context").groupBy("word").agg(F.sum(F.log10(found) - F.col("base")).alias("gain"))
 
 
 def fit(texts: DataFrame, least_share: float = LEAST_SHARE) -> Automaton:
