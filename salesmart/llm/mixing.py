@@ -21,8 +21,8 @@ from salesmart.llm.common import WORD, stored, text_of
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_EPOCHS = 2
-#: Distinct keys in one range of a source.
-RANGE_ROWS = 100_000
+#: Most rows in one range of a source, about.
+RANGE_ROWS = 10_000
 
 
 def source_name(col: Column) -> Column:
@@ -51,21 +51,22 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
 
 def source_cuts(items: DataFrame, targets: DataFrame) -> DataFrame:
     """``source, epochs, cut``: whole epochs, and the largest key taken once more (null: none)."""
-    keyed = items.groupBy("source", "key").agg(F.sum("size").alias("size"))
-    counts = keyed.groupBy("source").agg(F.count("*").alias("n"))
-    # Keys are spread evenly over the 64-bit range, so equal ranges hold about equally many.
-    place = F.floor((F.col("key") / F.lit(2.0 ** 64) + 0.5) * F.ceil(F.col("n") / RANGE_ROWS))
-    ranged = keyed.join(counts, "source").select("source", "key", "size", place.alias("range"))
-    ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
+    # Keys are spread evenly over the 64-bit range, so equal ranges of a source hold about equally many.
+    ranges = -(-items.count() // RANGE_ROWS) or 1
+    place = F.floor((F.col("key") / F.lit(2.0 ** 64) + 0.5) * ranges)
+    keyed = items.groupBy("source", place.alias("range"), "key").agg(F.sum("size").alias("size"))
+    words = items.groupBy("source", place.alias("range")).agg(F.sum("size").alias("words"))
     start = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
-    running = F.sum("size").over(Window.partitionBy("source", "range").orderBy("key"))
-    summed = ranged.withColumn("within", running).join(ranges.select("source", "range", start.alias("start")), ["source", "range"])
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = targets.select("source", epochs.alias("epochs"),
                              (F.col("target") - epochs * F.col("source_size")).alias("rest"))
+    starts = words.select("source", "range", start.alias("start")).join(budgets, "source")
+    running = F.sum("size").over(Window.partitionBy("source", "range").orderBy("key"))
+    # Rows meet only one small row of their range, never all rows of their source.
+    summed = keyed.withColumn("within", running).join(starts, ["source", "range"])
     # A document that crosses the budget is taken when that comes nearer to it.
     taken = (F.col("rest") > 0) & (F.col("start") + F.col("within") - F.col("size") / 2 <= F.col("rest"))
-    return summed.join(budgets, "source").groupBy("source", "epochs").agg(F.max(F.when(taken, F.col("key"))).alias("cut"))
+    return summed.groupBy("source", "epochs").agg(F.max(F.when(taken, F.col("key"))).alias("cut"))
 
 
 def draw_key(id_col: Column, text: Column, seed: int) -> Column:

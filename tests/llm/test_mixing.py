@@ -44,3 +44,17 @@ def test_odd_tables(spark):
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
     rows = mixing.mix(spark.createDataFrame([(None, None, None), (1, "", "a"), (1, "", "a")], schema)).collect()
     assert [(r.size, r.target, r.taken) for r in rows] == [(0, 0.0, 0)] * 3
+
+
+def test_a_dominant_source_is_cut_in_ranges(spark, monkeypatch):
+    rows = [(i, "w " * (i % 5), "big" if i % 10 else "small") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = sorted((r.doc_id, r.taken) for r in mixing.mix(docs).collect())
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 50)
+    assert sorted((r.doc_id, r.taken) for r in mixing.mix(docs).collect()) == whole
+    items = docs.selectExpr("source", "xxhash64(doc_id) AS key", "1L AS size")
+    plan = mixing.source_cuts(items, spark.createDataFrame([("big", 2700, 900.0), ("small", 300, 30.0)],
+                                                           "source string, source_size long, target double"))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in steps.splitlines() if "Window" in line and "size" in line]
+    assert any("[source#" in line and "range#" in line.split("specifiedwindowframe")[-1] for line in sorts)
