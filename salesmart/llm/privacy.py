@@ -18,6 +18,7 @@ empty and are returned as null; an empty table gives an empty result. Repeated r
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,23 +34,38 @@ PATTERNS = {
 }
 TERM = r"[\p{L}][\p{L}\p{N}]++"
 DISCLOSURE = 0.8
+#: Characters in each of the blocks in which long texts are cut up.
+BLOCK = 1024
 
 
-def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
-    """Array of (start, end, value) of all matches or those whose value is wanted, leftmost first."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)").alias("found"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(part["value"])
-        longer = F.concat(state["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value"))))
-        return F.struct(end.alias("at"), (longer if wanted is None else F.when(wanted(part["value"]), longer).otherwise(
-            state["found"])).alias("found"))
 
-    # The last gap has no match behind it.
-    whole = F.filter(parts, lambda p: p["value"].isNotNull())
-    return F.aggregate(whole, start, step, lambda state: state["found"])
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Every element of an array joined with all before it, in log n passes: the n-th one reaches 2^n elements back."""
+    def passes(whole: Column) -> Column:
+        shifts = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda shift: shift < F.size(whole))
+        return F.aggregate(shifts, whole, lambda done, shift: F.transform(
+            done, lambda x, i: F.when(i >= shift, join(x, F.get(done, i - shift))).otherwise(x)))
+
+    return _let(values, passes)
+
+
+def _parts(text: Column, pattern: str) -> Column:
+    """Array of (gap, value): each match with the text before it; the last gap has no match behind it."""
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Array of (start, end, value) of all matches, leftmost first."""
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda x, before: x + before)
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value")))
+
+    return _let(F.filter(_parts(text, pattern), lambda p: p["value"].isNotNull()), placed)
 
 
 def _luhn(digits: Column) -> Column:
@@ -83,17 +99,16 @@ def _entity(kind: Column, value: Column) -> Column:
     return F.when(kind == "email", F.lower(value)).otherwise(F.regexp_replace(value, "[^0-9.]", ""))
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of the spans, so that all other positions stay."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, s: Column) -> Column:
-        begin, end = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
-        gap = F.substring(text, state["at"] + 1, begin - state["at"])
-        return F.struct(F.concat(state["out"], gap, F.repeat(F.lit(" "), end - begin)).alias("out"), end.alias("at"))
+def _blanked(text: Column) -> Column:
+    """The text with line feeds in place of personal data, so that all other positions stay."""
+    def without(kind: str, text: Column) -> Column:
+        blank = lambda value: F.when(_valid(kind, value), F.repeat(F.lit("\n"), F.length(value))).otherwise(value)
+        return F.array_join(F.transform(_parts(text, PATTERNS[kind]), lambda p: F.concat(
+            p["gap"], F.coalesce(blank(p["value"]), F.lit("")))), "")
 
-    places = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    return F.aggregate(places, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    for kind in PATTERNS:
+        text = _let(text, partial(without, kind))
+    return text
 
 
 def _terms(text: Column) -> Column:
@@ -107,14 +122,18 @@ def _disclosing(held: DataFrame, docs: DataFrame, copies: DataFrame, n: int, dis
     ``held`` has the rows with entities and their text without them, ``docs`` all ``n`` texts, ``copies`` how often repeated ones occur."""
     # The copies of a text count as one together.
     share = F.coalesce(1 / F.col("copies"), F.lit(1.0))
-    each = held.join(copies, "copy", "left").select("row_id", "rest", share.alias("share"), F.explode(F.array_distinct(
-        F.transform("spans", lambda s: _entity(s["kind"], s["value"])))).alias("entity"))
-    met = each.select("row_id", "share", "entity", F.explode(_terms(F.col("rest"))).alias("term"))
+    each = stored(held.join(copies, "copy", "left").select("row_id", share.alias("share"), F.explode(F.array_distinct(
+        F.transform("spans", lambda s: _entity(s["kind"], s["value"])))).alias("entity")), "entities")
+    entities = stored(each.groupBy("entity").agg(F.sum("share").alias("mentions")), "mentions")
+    beside = held.select("row_id", F.explode(_terms(F.col("rest"))).alias("term"))
+    parts = F.regexp_extract_all("entity", F.lit(TERM), F.lit(0))
+    # Whoever met once stays below the threshold. So an entity of one text is only paired with the words it is made of.
+    often = each.join(entities.where("mentions > 1.5").select("entity"), "entity", "left_semi").join(beside, "row_id")
+    once = each.join(entities.where("mentions <= 1.5").select("entity"), "entity", "left_semi").withColumn(
+        "term", F.explode(F.array_distinct(parts))).join(beside, ["row_id", "term"])
+    met = stored(often.unionByName(once), "pairs")
     together = met.groupBy("entity", "term").agg(F.sum("share").alias("both"))
-    named = F.array_contains(F.regexp_extract_all("entity", F.lit(TERM), F.lit(0)), F.col("term")).cast("int")
-    # Whoever met once stays below the threshold, so those pairs need no further counts.
-    together = stored(together.withColumn("named", named).where("both + named > 1.5"), "pairs")
-    entities = each.groupBy("entity").agg(F.sum("share").alias("mentions"))
+    together = stored(together.withColumn("named", F.array_contains(parts, F.col("term")).cast("int")).where("both + named > 1.5"), "counts")
     docs = docs.withColumn("copy", F.xxhash64("text")).join(copies, "copy", "left").select("text", share.alias("share"))
     words = docs.select("share", F.explode(_terms(F.col("text"))).alias("term"))
     texts = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("share").alias("texts"))
@@ -132,11 +151,11 @@ def find_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = text_of("text")
     own = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(own.withColumn("spans", personal_spans(text)).select(
-        "row_id", "id", "spans", F.xxhash64(text).alias("copy"), F.when(F.size("spans") > 0, _blanked(text, F.col("spans"))).alias("rest")), "spans")
+        "row_id", "id", "spans", F.xxhash64(text).alias("copy"), F.when(F.size("spans") > 0, _blanked(text)).alias("rest")), "spans")
     copies = stored(rows.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     held = rows.where("rest is not null")
     words = _disclosing(held, docs.select(text_of(text_col).alias("text")), copies, rows.count(), disclosure)
-    places = matches(F.col("rest"), TERM, lambda value: F.array_contains("words", F.lower(value)))
+    places = F.filter(matches(F.col("rest"), TERM), lambda m: F.array_contains("words", F.lower(m["value"])))
     terms = held.join(words, "row_id").select("row_id", F.transform(places, lambda m: F.struct(m["start"], m["end"])).alias("terms"))
     return rows.select("row_id", "id", "spans").join(terms, "row_id", "left")
 
@@ -157,16 +176,21 @@ def span_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span (kind, start, end), in order of start, replaced by its kind; overlapping ones become one."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        longer = F.struct(F.concat(state["out"], gap, F.lit("["), s["kind"], F.lit("]")).alias("out"), s["end"].alias("at"))
-        return F.when(s["start"] >= state["at"], longer).otherwise(
-            F.struct(state["out"].alias("out"), F.greatest(state["at"], s["end"]).alias("at")))
-
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    """The text with each span (start, end, kind), in order of start, replaced by its kind; overlapping ones become one."""
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        # Characters are found by counting from the front, so only the blocks around the part are searched.
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, F.floor((end - 1) / BLOCK).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(near, start - first * BLOCK + 1, end - start)).otherwise("")
+
+    def replaced(blocks: Column, spans: Column, reach: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0))
+        pieces = F.transform(spans, lambda s, i: F.when(s["start"] >= before(i), F.concat(
+            part(blocks, before(i), s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(pieces, ""), part(blocks, before(F.size(spans)), F.length(text)))
+
+    return _let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: _let(spans, lambda found: _let(
+        running(F.transform(found, lambda s: s["end"]), F.greatest), lambda reach: replaced(blocks, found, reach))))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

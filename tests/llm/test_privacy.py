@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+import time
 from hashlib import sha256
 
 from salesmart.llm import privacy
@@ -79,3 +82,45 @@ def test_copies_count_once(spark):
     rows += [(1000 + i, f"please write the office today number {i}") for i in range(400)]
     found = {r.doc_id: r.text for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {found[k] for k in range(60)} == {"ask [term] via [email] tonight"}
+
+
+def test_terms_equal_brute_force(spark):
+    rng = random.Random(4)
+    words = [f"word{chr(97 + i)}" for i in range(26)] + ["rarebird", "oddfellow", "lonewolf"]
+    people = {"rarebird": "rarebird@one.example", "oddfellow": "x1@two.example", "lonewolf": "+1 743 555 3824"}
+    texts = {i: " ".join(rng.sample(words[:26], 6)) for i in range(300)}
+    for i in range(0, 40):
+        name, value = rng.choice(list(people.items()))
+        texts[i] += f" {name} {value}" if i % 5 else f" {value}"
+    texts |= {300 + i: texts[i] for i in range(0, 60, 2)}
+    distinct = set(texts.values())
+    terms = {t: set(re.findall(r"[a-z]\w+", re.sub(r"\S+@\S+", " ", t))) for t in distinct}
+    want = {}
+    for value in people.values():
+        holding = [t for t in distinct if value in t]
+        for term in set().union(*(terms[t] for t in holding)):
+            named = int(term in re.findall(r"[a-z]\w+", value))
+            both, mentions = sum(term in terms[t] for t in holding) + named, len(holding) + named
+            n = len(distinct) + named
+            # A term counts wherever it stands, also inside an address.
+            seen = sum(term in re.findall(r"[a-z]\w+", t) for t in distinct) + named
+            score = math.log2(both * n / (mentions * (max(seen, both) + len(distinct) ** 0.2))) / math.log2((n + 1) / mentions)
+            if both > 1 and score >= 0.8:
+                want.setdefault(value, set()).add(term)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = privacy.find_personal(docs).collect()
+    assert want and len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.id]
+        expected = {t for v, ts in want.items() if v in text for t in ts & terms[text]}
+        assert {text[t.start:t.end] for t in r.terms or []} == expected
+
+
+def test_time_is_linear_in_the_matches(spark):
+    text = " ".join(f"é name{i} n{i}@office.example" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, "n5@office.example and name5")], "doc_id long, text string")
+    begin = time.monotonic()
+    found = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert time.monotonic() - begin < 100  # many minutes if each match copies those before it
+    assert found[1].count("[email]") == 100_000 and "@" not in found[1]
+    assert found[1].startswith("é name0 [email] é name1 [email]")
