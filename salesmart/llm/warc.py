@@ -12,6 +12,7 @@ to put those payloads together.
 
 A null or empty page has an empty payload. Null ids and urls are left empty and read back as null; a
 null id counts as the largest. The last record of a file that breaks off has the payload that is there.
+A record with a wrong length ends the chain of its file; :func:`unread` lists what lies behind it.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), name(F.col("id")),
-        F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("\r\nWARC-Date: "), F.date_format(
+            F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(text_of("url"), r"[\r\n]", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"), F.when(revisit, refers).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block),
@@ -93,20 +95,34 @@ def reached(links: DataFrame) -> DataFrame:
             F.max("jump").alias("jump"), F.max("seen").alias("seen")), "jumps")
 
 
+def _candidates(spark: SparkSession, path: str, *columns: Column) -> tuple[DataFrame, DataFrame]:
+    """All pieces with their ``head`` and the offset ``next`` behind the record it describes, and those of true records."""
+    head = F.substring_index("value", GAP, 1)
+    found = stored(_pieces(spark, path, head.alias("head"), *columns), "pieces")
+    length = _field(F.col("head"), "Content-Length").try_cast("long")
+    found = found.withColumn("next", F.col("at") + len(MAGIC) + F.octet_length("head") + 2 * len(GAP) + length)
+    return found, found.join(stored(reached(found.where("next is not null").select("file", "at", "next")), "records"), ["file", "at"])
+
+
+def unread(spark: SparkSession, path: str) -> DataFrame:
+    """``file, at, bytes``: files whose chain of records doesn't end where the file ends, and where it stops.
+
+    ``bytes`` are left behind that offset; they are negative if the last record lacks so many."""
+    found, true = _candidates(spark, path)
+    sizes = found.groupBy("file").agg(F.max(F.col("at") + F.col("width")).alias("size"))
+    ends = true.groupBy("file").agg(F.max("next").alias("next"))
+    at = F.coalesce("next", F.lit(0))
+    return sizes.join(ends, "file", "left").select("file", at.alias("at"), (F.col("size") - at).alias("bytes")).where("bytes != 0")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``page_id, url, payload_bytes, payload_digest, record_type, refers_to`` of every record in the files of ``path``."""
-    value = F.col("value")
-    head = F.substring_index(value, GAP, 1)
-    found = stored(_pieces(spark, path, head.alias("head"), *_payload(value, head)), "pieces")
-    length = _field(F.col("head"), "Content-Length").try_cast("long")
-    body = F.octet_length("head") + len(GAP) + length + len(GAP)
-    found = found.withColumn("next", F.col("at") + len(MAGIC) + body)
-    true = found.join(stored(reached(found.where("next is not null").select("file", "at", "next")), "records"), ["file", "at"])
-    whole = true.where(body <= F.col("width") - len(MAGIC))
-    records = whole.select("head", "payload_bytes", "digest")
-    split = stored(true.where(body > F.col("width") - len(MAGIC)).select("file", "at", "next", "head"), "split_records")
+    found, true = _candidates(spark, path, *_payload(F.col("value"), F.substring_index("value", GAP, 1)))
+    within = F.col("next") <= F.col("at") + F.col("width")
+    records = true.where(within).select("head", "payload_bytes", "digest")
+    split = stored(true.where(~within).select("file", "at", "next", "head"), "split_records")
     if not split.isEmpty():
-        records = records.unionByName(_joined(spark, path, split))
+        records = records.unionByName(_joined(spark, path, found.select("file", "at"), split))
     number = lambda name: F.regexp_extract(_field(F.col("head"), name), r"<urn:page:(-?\d+)>", 1)
     known = lambda col: F.when(col != "", col)
     kind = _field(F.col("head"), "WARC-Type")
@@ -128,18 +144,17 @@ def _payload(value: Column, head: Column) -> list[Column]:
     return [size.alias("payload_bytes"), base32_sha1(payload).alias("digest")]
 
 
-def _joined(spark: SparkSession, path: str, split: DataFrame) -> DataFrame:
+def _joined(spark: SparkSession, path: str, offsets: DataFrame, split: DataFrame) -> DataFrame:
     """Payloads that hold the magic, put together from their pieces."""
-    files = split.select("file").distinct()
-    pieces = _pieces(spark, path, F.col("value")).join(files, "file", "left_semi")
-    starts = split.select("file", "at", F.col("at").alias("start"), "next", "head")
+    starts = split.select("file", "at", F.col("at").alias("start"), "next")
     order = Window.partitionBy("file").orderBy("at")
     last = lambda c: F.last(c, ignorenulls=True).over(order)
-    owned = pieces.join(starts, ["file", "at"], "left").select(
-        "file", "at", "value", last("start").alias("start"), last("next").alias("next"), last("head").alias("head"))
-    texts = owned.where("at < next").groupBy("file", "start", "head").agg(
+    # Only offsets are sorted by file; the texts then go straight to their records.
+    owned = offsets.join(split.select("file").distinct(), "file", "left_semi").join(starts, ["file", "at"], "left").select(
+        "file", "at", last("start").alias("start"), last("next").alias("next")).where("at < next").drop("next")
+    texts = _pieces(spark, path, F.col("value")).join(stored(owned, "owned"), ["file", "at"]).groupBy("file", "start").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda x: x["value"]), MAGIC).alias("value"))
-    return texts.select("head", *_payload(F.col("value"), F.col("head")))
+    return texts.withColumn("head", F.substring_index("value", GAP, 1)).select("head", *_payload(F.col("value"), F.col("head")))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,21 @@ def test_no_pages(spark):
     path = new_run_dir(spark, "archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_bytes_behind_a_damaged_length_are_reported(spark):
+    pages = spark.createDataFrame([(i, "http://a/", f"page {i}") for i in range(20)], "page_id long, url string, html string")
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(pages.coalesce(1), path)
+    assert warc.unread(spark, path).count() == 0
+    whole = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    records = [warc.MAGIC + part for part in whole.split(warc.MAGIC)[1:]]
+    # The length of the twelfth record is damaged on purpose.
+    head, length, rest = records[11].partition("msgtype=response\r\nContent-Length: ")
+    for digits, n_read in (("1", 12), ("x", 11)):
+        damaged = "".join(records[:11]) + head + length + digits + rest[rest.index("\r"):] + "".join(records[12:])
+        broken = new_run_dir(spark, "archives")
+        spark.createDataFrame([(damaged,)], "value string").coalesce(1).write.option("lineSep", warc.GAP).text(broken)
+        assert warc.read_archives(spark, broken).count() == n_read
+        left = warc.unread(spark, broken).collect()
+        assert len(left) == 1 and left[0].bytes > sum(map(len, records[12:]))
