@@ -9,7 +9,7 @@ the longest repeated run starting there. Runs of at least ``min_words`` words ar
 their first copy: the one in the document with the smallest id, and there the first.
 
 Everything is DataFrame operations on small rows of names and positions. A line that very many documents
-share is counted before it is shuffled.
+share is counted before it is shuffled, and its positions are spread over all tasks.
 
 Lines end at line feeds; null texts stay null and have no lines. Null ids come last. A document that
 only repeats others keeps an empty text. Rows with equal ids are told apart by a generated key.
@@ -17,18 +17,39 @@ only repeats others keeps an empty text. Rows with equal ids are told apart by a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import WORD, stored
+from salesmart.llm.common import WORD, scratch, stored
 
 MIN_WORDS = 50
+#: Groups of more than one in this many rows are broadcast; there are always fewer of them than this.
+LARGE_GROUPS = 1000
+
+Keep = Callable[[DataFrame, str], DataFrame]
+
+
+def in_groups(rows: DataFrame, key: str, keep: Keep, *measures: Column) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, each with the measures of its group in the struct ``group``.
+
+    Rows of large groups stay spread over the tasks, since these groups come to them by broadcast. ``rows`` is read
+    twice, so it should be a stored table."""
+    groups = keep(rows.groupBy(key).agg(F.count("*").alias("n"), *measures).where("n > 1"), "groups")
+    total = groups.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_large = F.col("n") * LARGE_GROUPS > total
+    large = groups.where(is_large).select(key, F.struct("*").alias("large"))
+    small = groups.where(~is_large).select(F.col(key).alias("small_key"), F.struct("*").alias("small"))
+    dealt = rows.join(F.broadcast(large), key, "left").withColumn(
+        "dealt", F.when(F.col("large").isNull(), F.col(key)).otherwise(F.xxhash64("row_id", "pos")))
+    met = dealt.join(small, (F.col("dealt") == F.col("small_key")) & F.col("large").isNull(), "left")
+    return met.withColumn("group", F.coalesce("large", "small")).where("group is not null").drop("large", "small", "small_key", "dealt")
 
 
-def _repeated(rows: DataFrame) -> DataFrame:
+def _repeated(rows: DataFrame, keep: Keep) -> DataFrame:
     """Rows whose ``name`` occurs more than once."""
-    often = rows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    return rows.join(often, "name", "left_semi")
+    return keep(in_groups(rows, "name", keep).drop("group"), "names")
 
 
 def _at(rows: DataFrame, names: DataFrame, ahead: Column) -> DataFrame:
@@ -37,21 +58,21 @@ def _at(rows: DataFrame, names: DataFrame, ahead: Column) -> DataFrame:
     return rows.withColumn("then", F.col("pos") + ahead).join(later, ["row_id", "then"]).drop("then")
 
 
-def _levels(lines: DataFrame) -> list[DataFrame]:
+def _levels(lines: DataFrame, keep: Keep) -> list[DataFrame]:
     """``row_id, pos, name`` for runs of 1, 2, 4, ... lines that occur more than once."""
-    levels = [stored(_repeated(lines), "names")]
+    levels = [_repeated(lines, keep)]
     while not levels[-1].isEmpty():
         pairs = _at(levels[-1], levels[-1], F.lit(1 << len(levels) - 1))
-        levels.append(stored(_repeated(pairs.select("row_id", "pos", F.xxhash64("name", "next_name").alias("name"))), "names"))
+        levels.append(_repeated(keep(pairs.select("row_id", "pos", F.xxhash64("name", "next_name").alias("name")), "pairs"), keep))
     return levels[:-1]
 
 
-def earlier_runs(lines: DataFrame, order: DataFrame) -> DataFrame:
+def earlier_runs(lines: DataFrame, order: DataFrame, keep: Keep = stored) -> DataFrame:
     """``row_id, pos, len, source``: from each position, the longest run that also starts earlier.
 
     ``lines`` has ``row_id, pos, name``; ``order`` has ``row_id, doc``, the place of each document.
-    ``source`` is the document of the earlier copy."""
-    levels = _levels(lines)
+    ``source`` is the document of the earlier copy. ``keep`` stores intermediate tables."""
+    levels = _levels(lines, keep)
     if not levels:
         return lines.select("row_id", "pos", F.lit(0).alias("len"), F.lit(None).cast(order.schema["doc"].dataType).alias("source")).limit(0)
     # A guide stands for the first copy of a shared run, so that later copies can extend along with it.
@@ -59,47 +80,48 @@ def earlier_runs(lines: DataFrame, order: DataFrame) -> DataFrame:
         "row_id", "pos", F.struct("doc", "pos").alias("key"), F.lit(0).alias("len"), F.lit(0).cast("long").alias("run"),
         F.lit(False).alias("guide"), F.lit(None).cast(order.schema["doc"].dataType).alias("source"))
     for k in range(len(levels) - 1, -1, -1):
-        tried = _at(rows, levels[k], F.col("len")).withColumn("more", F.xxhash64("len", "run", "next_name"))
-        groups = tried.groupBy("more").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-        met = tried.join(groups, "more")
+        tried = keep(_at(rows, levels[k], F.col("len")).withColumn("more", F.xxhash64("len", "run", "next_name")), "tried")
+        met = in_groups(tried, "more", keep, F.min("key").alias("first")).withColumn("first", F.col("group.first"))
         longer = [F.col("len") + (1 << k), F.col("more")]
         step = met.select(
             "row_id", "pos", "key", longer[0].alias("len"), longer[1].alias("run"),
             (F.col("key") == F.col("first")).alias("guide"), F.when(F.col("key") != F.col("first"), F.col("first.doc")).alias("source"),
             F.col("guide").alias("was_guide")).where("guide or not was_guide").drop("was_guide")
         # Whoever found an earlier copy goes on from there; first copies also stay where they are.
-        step = stored(step, "runs")
+        step = keep(step, "runs")
         gone = step.where("not guide").select("row_id", "pos", "guide")
-        rows = stored(rows.join(gone, ["row_id", "pos", "guide"], "left_anti").select(step.columns).unionByName(step), "runs")
+        rows = keep(rows.join(gone, ["row_id", "pos", "guide"], "left_anti").select(step.columns).unionByName(step), "runs")
     return rows.where("len > 0 and not guide").select("row_id", "pos", "len", "source")
 
 
 def delete_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Per document: id, ``n_lines``, ``n_removed``, ``removed`` (first and last line, from 0), ``copied_from`` and the ``text`` left."""
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "documents")
-    order = rows.select("row_id", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id").alias("doc"))
-    split = rows.select("row_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    lines = stored(split.select("row_id", "pos", F.xxhash64("line").alias("name"), F.regexp_count("line", F.lit(WORD)).alias("words")), "lines")
-    found = earlier_runs(lines.select("row_id", "pos", "name"), order)
-    # Words up to each line's end, within one document.
-    through = lines.select("row_id", F.col("pos").alias("last"), F.sum("words").over(Window.partitionBy("row_id").orderBy("pos")).alias("through"),
-                           "words")
-    found = found.withColumn("last", F.col("pos") + F.col("len") - 1)
-    found = found.join(through.drop("words"), ["row_id", "last"]).join(
-        through.select("row_id", F.col("last").alias("pos"), (F.col("through") - F.col("words")).alias("before")), ["row_id", "pos"])
-    found = found.where(F.col("through") - F.col("before") >= min_words)
-    # Overlapping runs of a document become one range.
-    by_pos = Window.partitionBy("row_id").orderBy("pos", "last")
-    reach = F.max("last").over(by_pos.rowsBetween(Window.unboundedPreceding, -1))
-    found = found.withColumn("opens", F.coalesce(F.col("pos") > reach + 1, F.lit(True)).cast("int"))
-    found = found.withColumn("range", F.sum("opens").over(by_pos.rowsBetween(Window.unboundedPreceding, 0)))
-    ranges = found.groupBy("row_id", "range").agg(F.min("pos").alias("first"), F.max("last").alias("last"), F.collect_set("source.id").alias("ids"))
-    ranges = ranges.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed"),
-                                          F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("copied_from"))
+    with scratch(docs.sparkSession) as keep:
+        order = rows.select("row_id", F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id").alias("doc"))
+        split = rows.select("row_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+        lines = keep(split.select("row_id", "pos", F.xxhash64("line").alias("name"), F.regexp_count("line", F.lit(WORD)).alias("words")), "lines")
+        found = earlier_runs(lines.select("row_id", "pos", "name"), order, keep)
+        # Words up to each line's end, within one document.
+        through = lines.select("row_id", F.col("pos").alias("last"), F.sum("words").over(Window.partitionBy("row_id").orderBy("pos")).alias("through"),
+                               "words")
+        found = found.withColumn("last", F.col("pos") + F.col("len") - 1)
+        found = found.join(through.drop("words"), ["row_id", "last"]).join(
+            through.select("row_id", F.col("last").alias("pos"), (F.col("through") - F.col("words")).alias("before")), ["row_id", "pos"])
+        found = found.where(F.col("through") - F.col("before") >= min_words)
+        # Overlapping runs of a document become one range.
+        by_pos = Window.partitionBy("row_id").orderBy("pos", "last")
+        reach = F.max("last").over(by_pos.rowsBetween(Window.unboundedPreceding, -1))
+        found = found.withColumn("opens", F.coalesce(F.col("pos") > reach + 1, F.lit(True)).cast("int"))
+        found = found.withColumn("range", F.sum("opens").over(by_pos.rowsBetween(Window.unboundedPreceding, 0)))
+        ranges = found.groupBy("row_id", "range").agg(F.min("pos").alias("first"), F.max("last").alias("last"), F.collect_set("source.id").alias("ids"))
+        ranges = ranges.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed"),
+                                              F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("copied_from"))
+        # Ranges grow with the documents, so they are never broadcast.
+        ranges = stored(ranges, "ranges").hint("merge")
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists("removed", lambda r: i.between(r["first"], r["last"]))), "\n")
     n_removed = F.aggregate("removed", F.lit(0), lambda n, r: n + (r["last"] - r["first"] + 1).cast("int"))
-    # Ranges grow with the documents, so they are never broadcast.
-    return rows.join(stored(ranges, "ranges").hint("merge"), "row_id", "left").select(
+    return rows.join(ranges, "row_id", "left").select(
         F.col("id").alias(id_col), F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"),
         F.coalesce(n_removed, F.lit(0)).alias("n_removed"), "removed", "copied_from",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias(text_col))
