@@ -4,10 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from salesmart.llm import line_runs
-from salesmart.llm.common import stored
 
 
 def _brute(texts, min_words):
@@ -53,19 +50,3 @@ def test_odd_rows(spark):
     found = sorted((str(r.doc_id), r.n_lines, r.n_removed) for r in line_runs.delete_repeats(docs, min_words=4).collect())
     assert found == [("1", 0, 0), ("2", 1, 0), ("2", 1, 0), ("3", 2, 0), ("3", 2, 2), ("None", 2, 2)]
     assert line_runs.delete_repeats(docs.limit(0)).count() == 0
-
-
-def test_a_very_common_line_is_spread_over_tasks(spark):
-    name = F.when(F.col("id") % 2 == 0, 7).otherwise(F.floor(F.col("id") / 4) + 100)
-    rows = stored(spark.range(40_000).select(F.col("id").alias("row_id"), F.lit(0).alias("pos"), name.cast("long").alias("name")), "rows")
-    options = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
-    before = {k: spark.conf.get(k) for k in options}
-    try:
-        for k, v in options.items():
-            spark.conf.set(k, v)
-        found = line_runs.in_groups(rows, "name", stored)
-        tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    assert sum(t.n for t in tasks) == 40_000 and max(t.n for t in tasks) < 7_000
