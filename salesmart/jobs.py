@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import analysis, baskets, change_drivers, customers, history, marts, quality, sketches
+from salesmart.operators import analysis, baskets, change_drivers, customers, history, marts, quality, recommend, sketches
 from salesmart.plans import customer_tables, incremental, lookup, publish, refresh, serving, tables
 from salesmart.plans.stored_view import StoredView
 from salesmart.session import ensure_checkpoint_dir, new_run_dir, new_run_id, path_exists
@@ -282,6 +282,11 @@ def co_purchased_products(spark: SparkSession, root: str) -> DataFrame:
     return baskets.co_purchased_products(sales_tables(spark, root).purchases)
 
 
+def recommend_products(spark: SparkSession, root: str, before: str = "2025-10-01") -> DataFrame:
+    """Ten products for each buying customer that they haven't bought yet, learned from orders dated ``before``."""
+    return recommend.recommend_products(sales_tables(spark, root).purchases.where(F.col("order_date") < F.lit(before).cast("date")))
+
+
 # Sketches ------------------------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
