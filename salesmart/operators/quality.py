@@ -239,25 +239,20 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row, NULL and distinct non-NULL counts of every column of every table."""
+    """Row, NULL and distinct non-NULL counts of every column of every table.
+
+    Each column is counted from a scan of its own, so every value is read once and no row is copied."""
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
         for c in df.columns:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"__null_{c}"), F.count_distinct(c).alias(f"__dist_{c}")]
-        agg = df.agg(*aggs)
-        stacked = agg.select("__rows", F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"__null_{c}").alias("null_count"),
-                     F.col(f"__dist_{c}").alias("distinct_count")) for c in df.columns])).alias("c"))
-        parts.append(stacked.select(F.lit(name).alias("table_name"), "c.column_name",
-                                    F.col("__rows").cast("long").alias("row_count"),
-                                    F.col("c.null_count").cast("long").alias("null_count"),
-                                    F.col("c.distinct_count").cast("long").alias("distinct_count")))
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count")).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
-
-
 # Reference SQL (DuckDB dialect) stating what each check returns.
 def _allowed(table: str, column: str) -> str:
     return f"(SELECT value FROM allowed_values WHERE table_name = '{table}' AND column_name = '{column}')"

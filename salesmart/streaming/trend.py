@@ -101,30 +101,45 @@ def _month_end_ms(month: str) -> int:
     return int((start + pd.offsets.MonthBegin(1)).timestamp() * 1000)
 
 
+def _month_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums per order month of one task's rows, so that a month's state takes in a few sums and not all rows."""
+    for pdf in batches:
+        yield pdf.groupby("month", dropna=False, as_index=False).agg(
+            {"loaded_at": "max", "orders": "sum", "amount": "sum"})
+
+
 def _close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                   lateness_ms: int) -> Iterator[pd.DataFrame]:
     """Accumulate one order month until the landing-time watermark passes the month's end plus
     the allowed lateness, then emit it once as 'closed'; rows of a month that is already closed
-    are emitted as 'late' instead of changing the closed figures."""
-    month = key[0]
+    are emitted as 'late' instead of changing the closed figures. What a batch adds to a month that
+    is not closed yet is emitted as 'open'. Rows without an order date stay open."""
+    month = key[0] if isinstance(key[0], str) else None
+
+    def out(kind: str, orders: int, revenue: float) -> pd.DataFrame:
+        return pd.DataFrame({"month": pd.Series([month], dtype="object"), "kind": [kind], "orders": [orders], "revenue": [revenue]})
+
     if state.hasTimedOut:
         orders, revenue, _ = state.get
         state.update((orders, revenue, True))
-        yield pd.DataFrame({"month": [month], "kind": ["closed"], "orders": [orders], "revenue": [revenue]})
+        yield out("closed", orders, revenue)
         return
     orders, revenue, closed = state.get if state.exists else (0, 0.0, False)
     n, total = 0, 0.0
     for pdf in batches:
-        n += int(pdf["order_id"].notna().sum())
-        total += float(pdf["amount"].sum(skipna=True))
+        n += int(pdf["orders"].sum())
+        total += float(pdf["amount"].sum())
     if closed:
-        yield pd.DataFrame({"month": [month], "kind": ["late"], "orders": [n], "revenue": [total]})
+        yield out("late", n, total)
+        return
+    yield out("open", n, total)
+    if month is None:
         return
     orders, revenue = orders + n, revenue + total
     deadline = _month_end_ms(month) + lateness_ms
     if deadline <= state.getCurrentWatermarkMs():
         state.update((orders, revenue, True))
-        yield pd.DataFrame({"month": [month], "kind": ["closed"], "orders": [orders], "revenue": [revenue]})
+        yield out("closed", orders, revenue)
         return
     state.update((orders, revenue, False))
     state.setTimeoutTimestamp(deadline)
@@ -133,18 +148,22 @@ def _close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def month_close_stream(orders: DataFrame, lateness_days: int = 7, delay: str = "1 day") -> DataFrame:
     """Monthly completed revenue by order month, each month closed once the watermark on landing
     time passes its end plus ``lateness_days``; rows landing after their month closed are kept
-    apart as 'late' rows instead of being dropped or silently changing the closed month."""
-    rows = (orders.where(is_completed() & F.col("order_date").isNotNull())
-            .select("loaded_at", month_of("order_date").alias("month"), "order_id", order_amount().alias("amount")))
+    apart as 'late' rows instead of being dropped or silently changing the closed month.
+
+    Rows must arrive in the order they landed, give or take ``delay``: Spark drops those that landed before
+    the watermark."""
+    rows = orders.where(is_completed()).select(
+        month_of("order_date").alias("month"), "loaded_at", F.col("order_id").isNotNull().cast("long").alias("orders"), order_amount().alias("amount"))
+    sums = rows.mapInPandas(_month_sums, "month string, loaded_at timestamp, orders long, amount double")
     lateness_ms = lateness_days * 86_400_000
-    return (rows.withWatermark("loaded_at", delay).groupBy("month")
+    return (sums.withWatermark("loaded_at", delay).groupBy("month")
             .applyInPandasWithState(lambda k, it, st: _close_months(k, it, st, lateness_ms),
                                     MONTH_OUTPUT, MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def run_month_close(spark: SparkSession, source: str, schema: T.StructType, sink_path: str, checkpoint: str,
                     max_files: int | None = None, lateness_days: int = 7) -> None:
-    """Append closed months and diverted late rows to a Parquet sink (exactly once via the checkpoint)."""
+    """Append closed months, additions to open ones and diverted late rows to a Parquet sink (exactly once via the checkpoint)."""
     stream = month_close_stream(read_orders_stream(spark, source, schema, max_files), lateness_days)
     query = (stream.writeStream.outputMode("append").format("parquet")
              .option("path", sink_path).option("checkpointLocation", checkpoint)
@@ -153,10 +172,16 @@ def run_month_close(spark: SparkSession, source: str, schema: T.StructType, sink
 
 
 def read_month_close(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Closed-month totals with the late rows diverted after each month closed."""
-    out = spark.read.schema(MONTH_OUTPUT).parquet(sink_path)
-    return out.groupBy("month").agg(
-        F.sum(F.when(F.col("kind") == "closed", F.col("orders"))).alias("closed_orders"),
-        money(F.sum(F.when(F.col("kind") == "closed", F.col("revenue")))).alias("closed_revenue"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "late", F.col("orders"))), F.lit(0)).alias("late_orders"),
-        money(F.coalesce(F.sum(F.when(F.col("kind") == "late", F.col("revenue"))), F.lit(0.0))).alias("late_revenue"))
+    """One row per order month: totals when it closed and late rows since, or what an open month holds so far.
+    Completed rows without an order date are in an open month NULL."""
+    def total(column: str, kind: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col(column)))
+
+    def still_open(column: str):
+        return F.when(F.count_if(F.col("kind") == "closed") == 0, total(column, "open"))
+
+    return spark.read.schema(MONTH_OUTPUT).parquet(sink_path).groupBy("month").agg(
+        total("orders", "closed").alias("closed_orders"), money(total("revenue", "closed")).alias("closed_revenue"),
+        F.coalesce(total("orders", "late"), F.lit(0)).alias("late_orders"),
+        money(F.coalesce(total("revenue", "late"), F.lit(0.0))).alias("late_revenue"),
+        still_open("orders").alias("open_orders"), money(still_open("revenue")).alias("open_revenue"))

@@ -75,6 +75,27 @@ def test_month_close_diverts_late_rows(spark):
     got = {r["month"]: r for r in trend.read_month_close(spark, sink).collect()}
     assert got["2024-01"]["closed_orders"] == 5 and got["2024-01"]["closed_revenue"] == 50.0
     assert got["2024-01"]["late_orders"] == 1 and got["2024-01"]["late_revenue"] == 20.0
+    assert got["2024-01"]["open_orders"] is None and got["2024-03"]["closed_orders"] is None
+    assert (got["2024-03"]["open_orders"], got["2024-03"]["open_revenue"]) == (3, 30.0)
+
+
+def test_month_close_loses_no_completed_row(spark):
+    root = tempfile.mkdtemp(prefix="salesmart-close-")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = []
+    for month in range(1, 7):
+        ordered = _rows(month, 60, month) + _rows(10 + month, 5, max(month - 2, 1)) + [(None, "C1", "P1", None, 2.5, None, "completed", None)]
+        wave = [(*r[:7], dt.datetime(2024, month, 28, i % 24)) for i, r in enumerate(ordered)]
+        rows += wave
+        _deliver(spark, f"{root}/in", wave)
+        trend.run_month_close(spark, f"{root}/in", schema, f"{root}/sink", f"{root}/ckpt")
+    got = {r.month: r for r in trend.read_month_close(spark, f"{root}/sink").collect()}
+    done = [r for r in rows if r[6] == "completed"]
+    for month in {r[5] and r[5].strftime("%Y-%m") for r in done}:
+        own, found = [r for r in done if (r[5] and r[5].strftime("%Y-%m")) == month], got[month]
+        assert (found.closed_orders or 0) + found.late_orders + (found.open_orders or 0) == sum(r[0] is not None for r in own)
+        assert (found.closed_revenue or 0) + found.late_revenue + (found.open_revenue or 0) == sum((r[3] or 0) * r[4] for r in own)
+    assert got[None].closed_orders is None and got["2024-01"].closed_orders and got["2024-01"].late_orders and got["2024-06"].open_orders
 
 
 def test_ingest_takes_each_file_once(spark):
