@@ -54,9 +54,9 @@ sums AS (
   SELECT product_id, COALESCE(SUM(q) FILTER (y = 2024), 0) AS u1, COALESCE(SUM(q) FILTER (y = 2025), 0) AS u2,
          COALESCE(SUM(a) FILTER (y = 2024), 0) AS r1, COALESCE(SUM(a) FILTER (y = 2025), 0) AS r2
   FROM orders GROUP BY product_id)
-SELECT category, ROUND(SUM(r1), 2), ROUND(SUM(r2), 2),
-       ROUND(SUM(CASE WHEN u1 > 0 AND u2 > 0 THEN (u2 - u1) * r1 / u1 ELSE 0 END), 2),
-       ROUND(SUM(CASE WHEN u1 > 0 AND u2 > 0 THEN r2 - r1 / u1 * u2 ELSE 0 END), 2),
-       ROUND(SUM(CASE WHEN u1 > 0 AND u2 > 0 THEN 0 ELSE r2 - r1 END), 2)
+SELECT category, ROUND(SUM(r1), 2) AS revenue_2024, ROUND(SUM(r2), 2) AS revenue_2025,
+       ROUND(SUM(CASE WHEN u1 > 0 AND u2 > 0 THEN (u2 - u1) * r1 / u1 ELSE 0 END), 2) AS volume_effect,
+       ROUND(SUM(CASE WHEN u1 > 0 AND u2 > 0 THEN r2 - r1 / u1 * u2 ELSE 0 END), 2) AS price_effect,
+       ROUND(SUM(CASE WHEN u1 > 0 AND u2 > 0 THEN 0 ELSE r2 - r1 END), 2) AS range_effect
 FROM sums LEFT JOIN goods_now USING (product_id) GROUP BY category
 """
