@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +22,93 @@ def basket_items(orders: DataFrame) -> DataFrame:
             .select("customer_id", "order_date", "product_id").distinct())
 
 
-def co_purchased_products(orders: DataFrame, min_baskets: int = 3, chunk_size: int = 256) -> DataFrame:
+def _pair_counter(low: int, high: int, few: pa.Table, lists: pa.Table, min_baskets: int) -> Iterator[pa.Table]:
+    """Pairs between the products of two chunks, in tables ``product_a, product_b, baskets``.
+
+    ``lists`` has the numbers of each product's large baskets, ``few`` the counts from all other baskets. Counts
+    are held for 1024 products of one chunk at a time."""
+    lists = lists.sort_by("product_id").combine_chunks()
+    names, chunk = lists["product_id"].combine_chunks(), lists["chunk"].to_numpy()
+    listed = lists["baskets"].combine_chunks()
+    product = np.repeat(np.arange(len(names)), np.diff(listed.offsets.to_numpy()))
+    in_order = np.argsort(listed.flatten().to_numpy(), kind="stable")
+    basket, product = listed.flatten().to_numpy()[in_order], product[in_order]
+    left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
+    row, column = np.full(len(names), -1), np.full(len(names), -1)
+    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
+
+    of_right = column[product] >= 0
+    starts = np.unique(basket[of_right], return_index=True)
+    columns = dict(zip(starts[0].tolist(), np.split(column[product[of_right]], starts[1][1:])))
+
+    a, b = (pc.fill_null(pc.index_in(few[c], value_set=names), -1).to_numpy() for c in ("product_a", "product_b"))
+    counts = few["baskets"].to_numpy()
+    alone = (a < 0) | (b < 0)
+    yield few.filter(pa.array(alone & (counts >= min_baskets))).select(["product_a", "product_b", "baskets"])
+    a, b, counts = a[~alone], b[~alone], counts[~alone]
+    # Names are in order, so a < b holds in both numberings; the chunk of a may be either one.
+    turned = (row[a] < 0) | (column[b] < 0)
+    a, b = np.where(turned, b, a), np.where(turned, a, b)
+
+    for first in range(0, len(left), 1024):
+        size = min(1024, len(left) - first)
+        together = np.zeros((size, len(right)), np.int32)
+        inside = (row[a] >= first) & (row[a] < first + size)
+        together[row[a[inside]] - first, column[b[inside]]] = counts[inside]
+        own = (row[product] >= first) & (row[product] < first + size)
+        numbers, cuts = np.unique(basket[own], return_index=True)
+        for number, rows in zip(numbers.tolist(), np.split(row[product[own]] - first, cuts[1:])):
+            if number in columns:
+                together[rows[:, None], columns[number]] += 1
+        x, y = np.nonzero(together >= min_baskets)
+        found, x, y = together[x, y], left[x + first], right[y]
+        if low == high:
+            once = x < y
+            found, x, y = found[once], x[once], y[once]
+        yield pa.table({"product_a": names.take(pa.array(np.minimum(x, y))), "product_b": names.take(pa.array(np.maximum(x, y))),
+                        "baskets": found.astype(np.int64)})
+
+
+def co_purchased_products(orders: DataFrame, min_baskets: int = 3, chunk_size: int = 16384, small: int = 32) -> DataFrame:
     """Unordered product pairs (product_a < product_b) found together in at least ``min_baskets``
     baskets, with the number of such baskets.
 
     A pair can only reach the threshold if each of its products does, so items are first pruned
-    to products present in ``min_baskets`` baskets or more. Each basket's items are then cut into
-    chunks of about ``chunk_size`` by a hash of the product, and pairs are formed per block of two
-    chunks by an equi-join on (basket, block). A small basket is one block; a very large one — a
-    reseller buying thousands of products in a day — is spread over many blocks and so over many
-    tasks, each producing at most ``chunk_size``² pairs, instead of one task producing them all.
-    Pair counts are then summed with a map-side combined aggregate."""
-    basket = ["customer_id", "order_date"]
+    to products present in ``min_baskets`` baskets or more. Baskets of up to ``small`` products are
+    written out as pairs. A reseller's basket of thousands of products has millions of pairs, nearly
+    all of them too rare to be returned, so these are never rows: products are dealt into chunks of about
+    ``chunk_size``, and each task counts the pairs between two chunks in place, over the large baskets
+    that their products are in."""
     items = basket_items(orders)
     frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__b")).where(F.col("__b") >= min_baskets)
-    # The pruned items feed the basket sizes and both sides of the pair join: materialise them
-    # once (they are far fewer than the order rows).
-    kept = materialize(items.join(frequent.select("product_id"), "product_id", "left_semi"))
-    sizes = kept.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_size)).cast("int").alias("__chunks"))
-    chunked = kept.join(sizes, basket).withColumn("__chunk", F.pmod(F.xxhash64("product_id"), F.col("__chunks")).cast("int"))
-    blocks = chunked.select(*basket, "product_id", "__chunk",
-                            F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)).alias("__other"))
-    blocks = blocks.select(*basket, "product_id", "__chunk",
-                           F.least("__chunk", "__other").alias("__lo"), F.greatest("__chunk", "__other").alias("__hi"))
-    left = blocks.where(F.col("__chunk") == F.col("__lo")).select(*basket, "__lo", "__hi", F.col("product_id").alias("__x"))
-    right = blocks.where(F.col("__chunk") == F.col("__hi")).select(*basket, "__lo", "__hi", F.col("product_id").alias("__y"))
-    pairs = (left.join(right, [*basket, "__lo", "__hi"])
-             .where((F.col("__lo") < F.col("__hi")) | (F.col("__x") < F.col("__y")))
-             .select(F.least("__x", "__y").alias("product_a"), F.greatest("__x", "__y").alias("product_b")))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
-    return counted.where(F.col("baskets") >= min_baskets)
+    baskets = materialize(items.join(frequent.select("product_id"), "product_id", "left_semi")
+                          .groupBy("customer_id", "order_date").agg(F.collect_list("product_id").alias("products"))
+                          .where(F.size("products") > 1).select("products"))
+    pairs = (baskets.where(F.size("products") <= small).select("products", F.posexplode("products").alias("at", "x"))
+             .select("x", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("y")))
+    few = materialize(pairs.groupBy(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b"))
+                      .agg(F.count(F.lit(1)).alias("baskets")))
+    lists = materialize(baskets.where(F.size("products") > small).withColumn("basket", F.monotonically_increasing_id())
+                        .select("basket", F.explode("products").alias("product_id"))
+                        .groupBy("product_id").agg(F.collect_list("basket").alias("baskets")))
+    listed = lists.count()
+    if not listed:
+        return few.where(F.col("baskets") >= min_baskets)
+    # A task also reads the small baskets' counts for its pairs, about a million at most.
+    chunks = math.ceil(max(listed / chunk_size, math.sqrt(few.count() / 500_000)))
+    chunk_of = lambda name: F.pmod(F.xxhash64(name), F.lit(chunks)).cast("int")
+    dealt = (lists.withColumn("chunk", chunk_of("product_id"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+             .select(F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "product_id", "chunk", "baskets"))
+    rest = few.select(F.least(chunk_of("product_a"), chunk_of("product_b")).alias("low"),
+                      F.greatest(chunk_of("product_a"), chunk_of("product_b")).alias("high"), "product_a", "product_b", "baskets")
+    schema = few.schema
+
+    def count(key: tuple[pa.Scalar, ...], rest: pa.Table, dealt: pa.Table) -> pa.Table:
+        low, high = (k.as_py() for k in key)
+        return pa.concat_tables(_pair_counter(low, high, rest, dealt, min_baskets))
+
+    return rest.groupBy("low", "high").cogroup(dealt.groupBy("low", "high")).applyInArrow(count, schema)
 
 
 # Reference SQL (DuckDB dialect) stating what the pair counts are.

@@ -167,6 +167,23 @@ def test_co_purchased_pairs_split_large_baskets(spark):
         assert got == expect, chunk
 
 
+def test_pairs_of_small_and_large_baskets_are_added_up(spark):
+    """Made-up baskets; those above five products are counted in place, the others written out as pairs."""
+    import random
+    from collections import Counter
+    from itertools import combinations
+
+    from salesmart.operators.baskets import co_purchased_products
+    pick = random.Random(4)
+    baskets = {(f"C{i}", D(2024, 1, 1 + i % 9)): pick.sample(range(45), 30 if i % 4 == 0 else pick.randrange(1, 6)) for i in range(60)}
+    rows = [("O", c, f"P{p}", 1, 1.0, d, "completed") for (c, d), products in baskets.items() for p in products]
+    counts = Counter(pair for products in baskets.values() for pair in combinations(sorted(f"P{p}" for p in products), 2))
+    orders = spark.createDataFrame(rows + rows[:50], schemas.ORDERS)
+    for least in (3, 6):
+        got = [tuple(r) for r in co_purchased_products(orders, least, chunk_size=12, small=5).collect()]
+        assert sorted(got) == sorted((*pair, n) for pair, n in counts.items() if n >= least)
+
+
 def test_customer_segments_separate_clear_groups(spark):
     """Three made-up groups of customers with very different spend and frequency."""
     from salesmart.operators.customers import customer_segments
