@@ -198,21 +198,29 @@ def validate_orders(orders: DataFrame, allowed: DataFrame) -> DataFrame:
     return checked.select(*orders.columns, order_reasons(F.col("__status").isNotNull()).alias("reasons"))
 
 
-def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, many: int = 100_000) -> DataFrame:
     """Order rows referencing a customer or product id that no dimension row has.
 
     The ids missing from each dimension are found on distinct ids first; that set is small in
-    practice, so flagging rows joins the fact to it instead of to the whole dimension."""
-    def missing(ref: str, dim: DataFrame) -> DataFrame:
-        ids = orders.select(ref).where(F.col(ref).isNotNull()).distinct()
-        keys = dim.select(ref).where(F.col(ref).isNotNull()).distinct()
-        return ids.join(keys, ref, "left_anti").withColumn(f"__miss_{ref}", F.lit(True))
-
-    flagged = (orders.join(missing("customer_id", customers), "customer_id", "left")
-               .join(missing("product_id", products), "product_id", "left"))
-    mc = F.coalesce(F.col("__miss_customer_id"), F.lit(False))
-    mp = F.coalesce(F.col("__miss_product_id"), F.lit(False))
-    return flagged.where(mc | mp).select(*orders.columns, mc.alias("missing_customer"), mp.alias("missing_product"))
+    practice, so flagging rows joins the fact to it instead of to the whole dimension. Ids of more than
+    ``many`` rows are few, whatever the size, and are flagged where the rows are; these rows and those
+    without an id are then spread over all tasks, so none gets all orders of a large account."""
+    def flag(rows: DataFrame, ref: str, dim: DataFrame) -> DataFrame:
+        ids = orders.where(F.col(ref).isNotNull()).groupBy(ref).agg(F.count(F.lit(1)).alias("__rows"))
+        keys = dim.select(ref).where(F.col(ref).isNotNull()).distinct().withColumn("__known", F.lit(True))
+        large = ids.where(F.col("__rows") > many).join(keys, ref, "left").select(ref, F.col("__known").isNull().alias("__large"))
+        missing = ids.join(keys, ref, "left_anti").select(F.col(ref).alias("__id"), F.lit(0).cast("long").alias("__spread"), F.lit(True).alias("__miss"))
+        apart = F.col("__large").isNotNull() | F.col(ref).isNull()
+        rows = (rows.join(F.broadcast(large), ref, "left")
+                .withColumn("__id", F.when(~apart, F.col(ref)))
+                .withColumn("__spread", F.when(apart, F.xxhash64(*orders.columns)).otherwise(F.lit(0))))
+        return (rows.join(missing, ["__id", "__spread"], "left")
+                .withColumn(f"missing_{ref.removesuffix('_id')}", F.coalesce("__large", "__miss", F.lit(False)))
+                .drop("__id", "__spread", "__large", "__miss"))
+
+    flagged = flag(flag(orders, "customer_id", customers), "product_id", products)
+    return (flagged.where(F.col("missing_customer") | F.col("missing_product"))
+            .select(*orders.columns, "missing_customer", "missing_product"))
 
 
 def duplicate_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

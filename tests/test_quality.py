@@ -81,6 +81,17 @@ def test_orphans_keep_repeats_and_flag_each_side(frames):
     assert got == [("O2", True, True)]
 
 
+def test_orphans_of_large_accounts_and_rows_without_ids(spark):
+    """Made-up rows; ids of more than three rows count as large."""
+    customers, products = ["known", "gone", "few", None, "C1"], ["P1", "lost", None]
+    rows = [(f"O{i}", c, p) for i in range(8) for c in customers for p in products if c != "few" or i == 0]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string")
+    buyers, goods = spark.createDataFrame([("known",), ("C1",), ("C1",)], "customer_id string"), spark.createDataFrame([("P1",)], "product_id string")
+    expect = [(*r, r[1] in ("gone", "few"), r[2] == "lost") for r in rows if r[1] in ("gone", "few") or r[2] == "lost"]
+    for many in (3, 100):
+        assert sorted(map(tuple, quality.orphan_orders(orders, buyers, goods, many).collect()), key=str) == sorted(expect, key=str)
+
+
 def test_duplicate_keys_count_versions(frames):
     orders, buyers, goods, _ = frames
     got = {(r["table_name"], r["key_value"]): (r["row_count"], r["versions"]) for r in quality.duplicate_keys(
