@@ -91,22 +91,26 @@ def run(spark: SparkSession, purchases_path: str, state: str, through: dt.date |
         return []
     stamp = f"{time.time_ns():020d}-{run_id}"
     out = f"{state}/runs/{stamp}"
-    incoming = latest_rows(rows, "order_id")
     current = read_current_orders(spark, state, purchases.schema)
-    ids = incoming.select("order_id")
+    ids = rows.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     previous = materialize(current.join(ids, "order_id", "left_semi"))
-    merged = materialize(latest_rows(previous.drop("month").unionByName(incoming), "order_id")
+    merged = materialize(latest_rows(previous.drop("month").unionByName(rows), "order_id")
                          .withColumn("month", month_of("order_date")))
     touched = materialize(previous.select("month").unionByName(merged.select("month")).distinct())
     in_touched = current.join(touched, current["month"].eqNullSafe(touched["month"]), "left_semi")
-    rewritten = materialize(in_touched.join(ids, "order_id", "left_anti").unionByName(merged))
-    trend = (rewritten.where(is_completed()).groupBy("month")
-             .agg(F.count("order_id").alias("total_orders"), F.sum(order_amount()).alias("revenue")))
-    finished = per_day.select("day", F.lit(run_id).alias("run_id"), "rows", F.current_timestamp().alias("finished_at"))
+    rewritten = in_touched.join(merged.select("order_id"), "order_id", "left_anti").unionByName(merged)
     stamped = F.lit(stamp).alias("stamp")
-    for part, frame in {"orders": rewritten.select("*", stamped), "months": touched.select(stamped, "month"),
-                        "trend": trend.select("*", stamped), "days": finished}.items():
+
+    def write(part: str, frame: DataFrame) -> None:
         frame.write.mode("errorifexists").option("compression", "snappy").parquet(f"{out}/{part}")
+
+    write("orders", rewritten.select("*", stamped))
+    # The trend reads the rows as written; nobody else sees them before the run is committed.
+    trend = (spark.read.schema(rewritten.schema).parquet(f"{out}/orders").where(is_completed()).groupBy("month")
+             .agg(F.count("order_id").alias("total_orders"), F.sum(order_amount()).alias("revenue")))
+    write("months", touched.select(stamped, "month"))
+    write("trend", trend.select("*", stamped))
+    write("days", per_day.select("day", F.lit(run_id).alias("run_id"), "rows", F.current_timestamp().alias("finished_at")))
     touch(spark, f"{state}/done/{stamp}")
     return days
 
