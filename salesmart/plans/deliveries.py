@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.plans.releases import MartReleases
 from salesmart.plans.stored_view import StoredView
-from salesmart.session import materialize, path_exists
+from salesmart.session import few_listing_tasks, materialize, path_exists
 from salesmart.sources.catalog import declare_sources, ensure_namespace, quote_name
 from salesmart.sources.delimited import numbered_lines, parse_feed_lines
 
@@ -76,7 +76,8 @@ class DeliveredSales:
         for feed, folder in self.folders.items():
             if path_exists(self.spark, folder):
                 # Only paths and times are asked for, so no file is read.
-                listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+                with few_listing_tasks(self.spark):
+                    listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
                 found.append(listed.select(F.lit(feed).alias("feed"), self.file_name[feed](F.col("path")).alias("file_name"),
                                            F.col("modificationTime").alias("sent_at"), "path"))
         known = self.files().groupBy(*FILE).agg(F.max("sent_at").alias("known"))
@@ -96,7 +97,9 @@ class DeliveredSales:
         for feed, own in paths.items():
             # The reader's metadata has paths as URLs.
             path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-            lines = materialize(self.spark.read.option("lineSep", "\n").text(own).select(
+            with few_listing_tasks(self.spark):
+                text = self.spark.read.option("lineSep", "\n").text(own)
+            lines = materialize(text.select(
                 self.file_name[feed](path).alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
             parts.append(numbered_lines(lines).select(F.lit(feed).alias("feed"), "file_name", "line_no", "line",

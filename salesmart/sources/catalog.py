@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.text import typed_sql
+from salesmart.session import few_listing_tasks, new_run_dir
 from salesmart.sources.delimited import reader_options, text_schema
 
 
@@ -34,13 +35,19 @@ def register_source(spark: SparkSession, table: str, path: str, schema: T.Struct
 
     For ``fmt='csv'`` the delivered-feed conventions apply: one header line per file, fields split at commas,
     no quoting unless ``quoted``, and ``\\N`` for NULL. The files are then declared as ``<table>_text``, all of
-    text, and ``table`` is a view that types the fields as :func:`read_delimited` does."""
+    text, and ``table`` is a view that types the fields as :func:`read_delimited` does.
+
+    Creating a table lists its folder, and so does the view over it. The table is therefore created over a place
+    without files and then moved, which leaves one listing."""
     if fmt == "csv":
         _drop_declaration(spark, f"{table}_text")
         _drop_declaration(spark, table)
-        spark.catalog.createTable(f"{table}_text", path=path, source=fmt, schema=text_schema(schema), **reader_options(quoted))
+        spark.catalog.createTable(f"{table}_text", path=new_run_dir(spark, "no_files"), source=fmt, schema=text_schema(schema),
+                                  **reader_options(quoted))
+        spark.sql(f"ALTER TABLE {quote_name(f'{table}_text')} SET LOCATION '{path}'")
         fields = ", ".join(f"{typed_sql(f.name, f.dataType)} AS `{f.name}`" for f in schema.fields)
-        spark.sql(f"CREATE VIEW {quote_name(table)} AS SELECT {fields} FROM {quote_name(f'{table}_text')}")
+        with few_listing_tasks(spark):
+            spark.sql(f"CREATE VIEW {quote_name(table)} AS SELECT {fields} FROM {quote_name(f'{table}_text')}")
     else:
         _drop_declaration(spark, table)
         spark.catalog.createTable(table, path=path, source=fmt, schema=schema)

@@ -7,7 +7,7 @@ import tempfile
 
 from salesmart import schemas
 from salesmart.plans.deliveries import DeliveredSales
-from salesmart.session import materialize
+from salesmart.session import LISTING_TASKS_CONF, materialize
 from salesmart.sources.catalog import declare_sources
 from salesmart.sources.delimited import numbered_lines, parse_feed_lines
 from pyspark.sql import functions as F
@@ -60,6 +60,29 @@ def test_a_file_sent_again_replaces_what_it_said(spark):
     assert sales.files().groupBy("feed", "file_name").count().where("count > 1").collect()[0].file_name == "dt=2/p.csv"
 
 
+def _tasks(spark, group: str, action) -> int:
+    """The tasks of all jobs that ``action`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    return sum(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="salesmart-listed-")
+    for i in range(300):
+        _send(f"{root}/orders", f"dt={i}/p.csv", HEADER, f"O{i},C1,P1,1,10,2024-01-01,completed")
+    before = spark.conf.get(LISTING_TASKS_CONF)
+    sales = DeliveredSales(spark, {"orders": f"{root}/orders"}, f"{root}/tables", "del_many", "del_many_marts")
+    assert _tasks(spark, "declare", sales.declare) < 100
+    assert _tasks(spark, "list", sales._new_files) < 100
+    assert spark.conf.get(LISTING_TASKS_CONF) == before and spark.table("del_many.orders").count() == 300
+
+
 def test_a_stopped_run_is_taken_up(spark, monkeypatch):
     sales, _ = _sales(spark, "c")
     sales.declare()
