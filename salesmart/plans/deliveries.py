@@ -27,9 +27,11 @@ from salesmart.plans.releases import MartReleases
 from salesmart.plans.stored_view import StoredView
 from salesmart.session import few_listing_tasks, materialize, path_exists
 from salesmart.sources.catalog import declare_sources, ensure_namespace, quote_name
-from salesmart.sources.delimited import numbered_lines, parse_feed_lines
+from salesmart.sources.delimited import lines_with_id, numbered_lines, parse_feed_lines
 
 FILE = ["feed", "file_name"]
+# So many ids are sent to all tasks that look for them.
+FEW_IDS = 1_000_000
 
 
 def name_below(folder: str) -> Callable[[Column], Column]:
@@ -38,6 +40,12 @@ def name_below(folder: str) -> Callable[[Column], Column]:
     return lambda path: F.regexp_replace(path, rf"^([a-z0-9]+:)?/*\Q{place}\E/+", "")
 
 
+def _last(rows: DataFrame, key: str, others: list[str]) -> DataFrame:
+    """Of each id the row delivered last. Rows without an id are all kept, each under its own place."""
+    own_place = [F.when(F.col(key).isNull(), F.col(c)).alias(f"own_{c}") for c in ("file_name", "line_no")]
+    return rows.groupBy(key, *own_place).agg(F.max(F.struct("file_name", "line_no", *others)).alias("last")).select(key, "last.*")
+
+
 class DeliveredSales:
     """The raw and merged tables of one namespace, and the marts of another.
 
@@ -115,25 +123,28 @@ class DeliveredSales:
         done = stored.notes().get("batch", "")
         if done >= latest:
             return
-        landed, replaced = self.spark.table(self.landed), self._replaced()
-        valid = landed.join(replaced, [*FILE, "batch"], "left_anti")
-        rows = parse_feed_lines(valid.where(F.col("batch") > done), feed)
+        replaced = self._replaced()
+        # Lists of files are sent to all tasks, so that lines are told apart where they are read.
+        valid = self.spark.table(self.landed).join(F.broadcast(replaced), [*FILE, "batch"], "left_anti")
+        lines = lines_with_id(valid, feed)
+        new = lines.where(F.col("batch") > done)
+        current = None
         if stored.live():
             current = stored.read()
-            again = replaced.where((F.col("feed") == feed) & (F.col("last") > done))
+            again = replaced.where((F.col("feed") == feed) & (F.col("last") > done)).select("file_name").distinct()
             if not again.isEmpty():
-                taken_back = parse_feed_lines(landed.join(again, [*FILE, "batch"], "left_semi"), feed)
-                ids = materialize(taken_back.where(F.col(key).isNotNull()).select(key).distinct())
-                rows = rows.unionByName(parse_feed_lines(valid.where(F.col("batch") <= done), feed).join(ids, key, "left_semi"))
-                left = current.where(F.col(key).isNotNull()).join(ids, key, "left_anti")
-                nameless = current.where(F.col(key).isNull()).join(again.select("file_name").distinct(), "file_name", "left_anti")
-                current = left.unionByName(nameless)
-            rows = current.unionByName(rows)
-        # Rows without an id are all kept, each under its own place.
-        own_place = [F.when(F.col(key).isNull(), F.col(c)).alias(f"own_{c}") for c in ("file_name", "line_no")]
-        others = [c for c in rows.columns if c not in ("file_name", "line_no", key)]
-        last = rows.groupBy(key, *own_place).agg(F.max(F.struct("file_name", "line_no", *others)).alias("last"))
-        stored.replace(last.select(key, "last.*"), batch=latest)
+                # Earlier rows matter only to an id whose current row is taken back and not sent again by its file.
+                gone = current.where(F.col(key).isNotNull()).join(F.broadcast(again), "file_name", "left_semi").select(key, "file_name")
+                ids = materialize(gone.join(new.select(key, "file_name"), [key, "file_name"], "left_anti").select(key))
+                ids = F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+                new = new.unionByName(lines.where(F.col("batch") <= done).join(ids, key, "left_semi"))
+                current = current.join(F.broadcast(again), "file_name", "left_anti")
+        # Only the last line of an id is parsed.
+        last = _last(new, key, ["feed", "line"]).select("feed", "file_name", "line_no", "line")
+        rows = parse_feed_lines(last, feed)
+        if current is not None:
+            rows = _last(current.unionByName(rows), key, [c for c in rows.columns if c not in ("file_name", "line_no", key)])
+        stored.replace(rows, batch=latest)
         stored.expire(2)
         for name, which in ((f"current_{feed}", "IS NOT NULL"), (f"{feed}_without_id", "IS NULL")):
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {quote_name(f'{self.namespace}.{name}')} AS "

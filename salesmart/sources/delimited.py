@@ -36,6 +36,14 @@ def parse_feed_lines(lines: DataFrame, feed: str, schema: T.StructType | None =
     return fields.select("file_name", "line_no", *text.typed_columns(F.col("fields"), schema))
 
 
+def lines_with_id(lines: DataFrame, feed: str) -> DataFrame:
+    """The data lines of a feed, still as text, with the id that :func:`parse_feed_lines` reads from each."""
+    key = schemas.KEYS[feed]
+    place = schemas.FEEDS[feed].names.index(key) + 1
+    fields = F.split(text.strip_line_end("line"), ",", place + 1)
+    return lines.where((F.col("feed") == feed) & (F.col("line_no") > 1)).withColumn(key, text.field(fields, place))
+
+
 def checked_lines(lines: DataFrame, feed: str, schema: T.StructType | None = None) -> DataFrame:
     """Every data line of a feed as delivered, with the sorted ``reasons`` why it doesn't fit the columns.
 
@@ -57,11 +65,11 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``file_name, block, at, line``: the start of the file's part that a task read, and a number
     that grows by one from line to line of a part, kept in a stored table. Only the line counts of the parts
-    are brought together, so a large file is read and numbered by many tasks."""
+    are brought together and sent to all tasks, so lines stay where they were read, however large a file is."""
     parts = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
     offsets = parts.select("file_name", "block", (earlier - F.col("first") + 1).alias("offset"))
-    numbered = lines.join(offsets, ["file_name", "block"])
+    numbered = lines.join(F.broadcast(offsets), ["file_name", "block"])
     return numbered.select("file_name", (F.col("at") + F.col("offset")).cast("int").alias("line_no"), "line")
 
 

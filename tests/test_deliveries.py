@@ -60,6 +60,24 @@ def test_a_file_sent_again_replaces_what_it_said(spark):
     assert sales.files().groupBy("feed", "file_name").count().where("count > 1").collect()[0].file_name == "dt=2/p.csv"
 
 
+def test_ids_go_back_to_rows_of_files_that_stand(spark, monkeypatch):
+    for tag, few in (("e", 0), ("f", 1000)):
+        monkeypatch.setattr("salesmart.plans.deliveries.FEW_IDS", few)
+        sales, folders = _sales(spark, tag)
+        _send(folders["orders"], "dt=2/p.csv", HEADER, "O1,C1,P1,3,10,2024-01-01,completed", "O3,C1,P1,1,21,2024-02-01,completed",
+              "O8,C1,P1,1,8,2024-04-01,completed")
+        _send(folders["orders"], "dt=3/p.csv", HEADER, "O8,C1,P1,1,9,2024-04-01,completed", ",C1,P1,1,9,2024-04-01,completed")
+        assert sales.run() and _trend(spark, tag) == {"2024-01": (1, 30.0), "2024-02": (1, 21.0), "2024-04": (1, 9.0)}
+        # O1 returns to the first file, O3 has a new price, and O8's row in the last file stands.
+        _send(folders["orders"], "dt=2/p.csv", HEADER, "O3,C1,P1,1,22,2024-02-01,completed", at=60)
+        assert sales.run() and _trend(spark, tag) == {"2024-01": (1, 10.0), "2024-02": (1, 22.0), "2024-04": (1, 9.0)}
+        # Both files that named O8 are replaced, one of them naming it again.
+        _send(folders["orders"], "dt=3/p.csv", HEADER, at=120)
+        _send(folders["orders"], "dt=2/p.csv", HEADER, "O8,C1,P1,1,7,2024-04-01,completed", at=120)
+        assert sales.run() and _trend(spark, tag) == {"2024-01": (1, 10.0), "2024-02": (1, 20.0), "2024-04": (1, 7.0)}
+        assert spark.table(f"del_{tag}.orders_without_id").count() == 1
+
+
 def _tasks(spark, group: str, action) -> int:
     """The tasks of all jobs that ``action`` starts."""
     spark.sparkContext.setJobGroup(group, group)
