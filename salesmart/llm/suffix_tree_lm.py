@@ -24,17 +24,15 @@ training rows every byte is equally likely.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.llm.common import scratch, stored, text_of
 
@@ -51,10 +49,12 @@ FREQUENT_WORDS = 1 << 18
 #: Bytes scored one after another; the parts of a text are scored side by side.
 PART = 512
 SLICE_BYTES = 4 << 20
-#: Distinct substrings or words that a task holds before it passes their counts on.
+#: Distinct substrings that a task holds before it passes their counts on.
 HELD = 2_000_000
 
 _START = b"\n" * DEPTH
+#: Lower case for A-Z, a space for white space.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -66,17 +66,49 @@ def spelled(words: list[bytes]) -> bytes:
     return b" ".join([*words, b"\n"])
 
 
+def _pieces(texts: pa.Array) -> list[pa.Array]:
+    """The texts in binary, null as empty, in arrays of about ``SLICE_BYTES``."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    step = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+    return [texts[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
+def _bytes_of(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The bytes of all texts of a ``large_binary`` array, and where in them each text starts and ends."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return memoryview(data or b"")[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def spelled_all(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same as :func:`spelled` for all texts of a piece: their bytes in a row, and where each ends."""
+    data, offsets = _bytes_of(pc.binary_join_element_wise(texts, *(pa.scalar(x, pa.large_binary()) for x in (b" \n", b""))))
+    data = np.frombuffer(bytearray(data).translate(_PLAIN), np.uint8)
+    kept = data != 32
+    kept[1:] |= kept[:-1].copy()  # the first space after a word
+    last = offsets[1:] - 1
+    data[last], kept[last] = 10, True
+    return data[kept], np.cumsum(np.add.reduceat(kept, offsets[:-1], dtype=np.int64)) if len(texts) else last
+
+
+def words_in(spelling: np.ndarray) -> pa.Array:
+    """All words of spelled texts."""
+    gap = (spelling == 32) | (spelling == 10)
+    at = np.flatnonzero(gap)
+    ends = (at - np.arange(len(at)))[spelling[at] == 32]
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(spelling[~gap])])
+
+
 def _substrings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte with the ``DEPTH`` before it as one number, newest byte lowest, and how often it occurs."""
-    data = np.frombuffer(b"".join([_START + t for t in texts]), np.uint8)
-    codes = np.zeros(len(data), np.uint64)
-    for back in range(DEPTH + 1):
-        codes[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
-    ends = np.cumsum([len(t) + DEPTH for t in texts])
-    starts = np.r_[0, ends[:-1]]
+    data = b"".join([_START + t for t in texts])
+    # Eight bytes from every place on, read as one number; the last of them is dropped.
+    codes = np.ndarray(len(data) - DEPTH, ">u8", data + b"\0", strides=(1,)).astype(np.uint64) >> np.uint64(8)
     real = np.ones(len(data), bool)
-    real[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
-    return np.unique(codes[real], return_counts=True)
+    ends = np.cumsum([len(t) + DEPTH for t in texts])
+    real[(ends[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False  # these reach into the next text
+    return np.unique(codes[real[:len(codes)]], return_counts=True)
 
 
 def _sliced(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
@@ -92,34 +124,37 @@ def _sliced(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
         yield held
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    return codes[first], np.add.reduceat(counts, first)
+
+
 def _count_substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    flush = lambda: pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
+    held = []
+    flush = lambda: pa.RecordBatch.from_arrays([held[0][0].view(np.int64), held[0][1]], ["code", "n"])
     for batch in batches:
         for texts in _sliced(spelled(words_of(t.as_py())) for t in batch.column("text")):
-            new, n = _substrings(texts)
-            both = np.r_[codes, new]
-            order = np.argsort(both, kind="stable")
-            both, n = both[order], np.r_[counts, n][order]
-            first = np.flatnonzero(np.r_[True, both[1:] != both[:-1]])
-            codes, counts = both[first], np.add.reduceat(n, first)
-            if len(codes) > HELD:
-                yield flush()
-                codes, counts = codes[:0], counts[:0]
-    yield flush()
+            held.append(_substrings(texts))
+            if sum(len(codes) for codes, _ in held) > 2 * HELD:
+                held = [_merged(held)]
+                if len(held[0][0]) > HELD:
+                    yield flush()
+                    held = []
+    if held:
+        held = [_merged(held)]
+        yield flush()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[str] = Counter()
-    flush = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+    """Words of training texts with their number, words of other texts with 0."""
     for batch in batches:
-        for text, training in zip(batch.column("text").to_pylist(), batch.column("training").to_pylist()):
-            found = words_of(text)
-            counts.update(found if training else dict.fromkeys(found, 0))
-            if len(counts) > HELD // 4:
-                yield flush()
-                counts.clear()
-    yield flush()
+        training = batch.column("training")
+        for texts, times in (batch.column("text").filter(training), 1), (batch.column("text").filter(pc.invert(training)), 0):
+            counts = pa.chunked_array([words_in(spelled_all(piece)[0]) for piece in _pieces(texts)]).value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field("values"), pc.multiply(counts.field("counts"), times)], ["word", "n"])
 
 
 class Automaton(NamedTuple):
@@ -181,48 +216,57 @@ def build(levels: list[tuple[np.ndarray, np.ndarray]], least_divergence: float =
 def score(model: Automaton, texts: list[bytes]) -> np.ndarray:
     """log10 of each text's probability."""
     symbol, after, chance = model
-    pad = after.shape[1] - 1
-    counts = np.array([-(-len(t) // PART) for t in texts], np.int64)
-    flat = np.full(int(counts.sum()) * PART + DEPTH, pad, symbol.dtype)
-    ends = np.cumsum(counts)
-    for text, end, n in zip(texts, ends, counts):
-        flat[(end - n) * PART:][:len(text)] = symbol[np.frombuffer(text, np.uint8)]
-    part = np.arange(len(flat) // PART) * PART
-    state, total = np.zeros(len(part), np.int32), np.zeros(len(part))
-    opening = np.isin(part // PART, ends - counts)
-    for back in range(DEPTH, 0, -1):  # what stands before each part sets its state
-        letter = np.where(opening, symbol[10], flat[part - back])
-        state = after[state, letter]
-    for i in range(PART):
-        letter = flat[part + i]
-        total += chance[state, letter]
-        state = after[state, letter]
-    return np.add.reduceat(total, ends - counts) if len(texts) else total
-
-
-def word_chances(model: Automaton, words: list[bytes]) -> list[np.ndarray]:
-    """For each word, log10 of the chance of every byte that has more than ``DEPTH`` bytes of the word and the
-    space before it in front of it; the space after the word counts as its last byte."""
-    sizes = np.array([len(w) + 2 for w in words], np.int64)
-    flat = model.symbol[np.frombuffer(b"".join([b" " + w + b" " for w in words]), np.uint8)]
-    starts = np.cumsum(sizes) - sizes
-    found = np.zeros(len(flat), np.float32)
+    pad, width = after.shape[1] - 1, after.shape[1]
+    # A state is the place where its row starts, so that one sum finds the entry of a state and a symbol.
+    after, chance = (after.astype(np.int64) * width).ravel(), chance.ravel()
+    scores = [np.zeros(0)]
+    for texts in _sliced(texts):
+        counts = np.array([-(-len(t) // PART) for t in texts], np.int64)
+        ends = np.cumsum(counts)
+        flat = np.full((ends[-1], PART), pad, symbol.dtype)
+        for text, end, n in zip(texts, ends, counts):
+            flat[end - n:end].reshape(-1)[:len(text)] = symbol[np.frombuffer(text, np.uint8)]
+        before = np.roll(flat[:, -DEPTH:], 1, axis=0)  # what stands before each part sets its state
+        before[ends - counts] = symbol[10]
+        state, total = np.zeros(len(flat), np.int64), np.zeros(len(flat))
+        for letter in before.T:
+            state = after.take(state + letter)
+        for letter in np.ascontiguousarray(flat.T):
+            state += letter
+            total += chance.take(state)
+            state = after.take(state)
+        scores.append(np.add.reduceat(total, ends - counts))
+    return np.concatenate(scores)
+
+
+def word_chances(model: Automaton, words: pa.Array) -> pa.Array:
+    """For each word, ``next, base`` of every byte that has more than ``DEPTH`` bytes of the word and the space
+    before it in front of it: the byte and log10 of its chance. The space after the word counts as its last byte."""
+    space, none = pa.scalar(b" ", pa.large_binary()), pa.scalar(b"", pa.large_binary())
+    data, offsets = _bytes_of(pc.binary_join_element_wise(none, words.cast(pa.large_binary()), none, space))
+    data = np.frombuffer(data, np.uint8)
+    flat, starts, sizes = model.symbol[data], offsets[:-1], np.diff(offsets)
+    found, real = np.zeros(len(flat), np.float32), np.zeros(len(flat), bool)
     longest_first = np.argsort(-sizes, kind="stable")
+    starts, lengths = starts[longest_first], -sizes[longest_first]
     state = np.zeros(len(words), np.int32)
     for i in range(int(sizes.max(initial=0))):
-        own = longest_first[:np.searchsorted(-sizes[longest_first], -i)]
-        letter = flat[starts[own] + i]
-        found[starts[own] + i] = model.chance[state[own], letter]
-        state[own] = model.after[state[own], letter]
-    return [found[start + DEPTH + 1:start + size] for start, size in zip(starts, sizes)]
+        own = np.searchsorted(lengths, -i)
+        at, state = starts[:own] + i, state[:own]
+        letter = flat[at]
+        if i > DEPTH:
+            found[at], real[at] = model.chance[state, letter], True
+        state = model.after[state, letter]
+    ends = np.r_[0, np.cumsum(np.maximum(sizes - DEPTH - 1, 0))].astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([data[real].astype(np.int16), found[real]], ["next", "base"]))
 
 
 def word_gains(words: DataFrame, model: Broadcast, keep: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """``word, gain``: what contexts inside words add to the log10 probability of each word of ``word, n``.
     Words are in UTF-8; ``keep`` stores the contexts that the result is read from."""
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def chances(texts: pd.Series) -> pd.Series:
-        return pd.Series(word_chances(model.value, texts.to_list()), index=texts.index)
+    @F.arrow_udf("array<struct<next:short,base:float>>")
+    def chances(texts: pa.Array) -> pa.Array:
+        return word_chances(model.value, texts)
 
     space = F.lit(" ").cast("binary")
     spelling = F.concat(space, "word", space)
@@ -230,9 +274,8 @@ def word_gains(words: DataFrame, model: Broadcast, keep: Callable[[DataFrame, st
     # One number for a context and the byte after it: 56 bits of the context's hash, then the byte. The places
     # are worked out again for the second use, since a stored table of them is as large as the texts.
     context = F.xxhash64(F.substring(F.col("s"), F.lit(1), F.col("i") + DEPTH + 1))
-    after = F.conv(F.hex(F.substring(F.col("s"), F.col("i") + DEPTH + 2, F.lit(1))), 16, 10).cast("long")
-    places = (long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "base"))
-              .select("word", "n", F.shiftleft(context, 8).bitwiseOR(after).alias("code"), "base"))
+    places = (long.select("word", "n", "s", F.posexplode(chances("word")).alias("i", "x"))
+              .select("word", "n", F.shiftleft(context, 8).bitwiseOR(F.col("x.next").cast("long")).alias("code"), "x.base"))
     seen = places.where("n > 0").groupBy("code").agg(F.sum("n").alias("n"), F.max("base").alias("base"))
     context, after = F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("next")
     own = lambda x: (x["n"] - DISCOUNT) / F.col("total")
@@ -280,27 +323,34 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     tokens, size = words + ends, words + ends + 0.1 * (distinct + bool(ends) + 1)
     # Each of these words makes up at least 1 / FREQUENT_WORDS of the corpus, so there are no more of them.
     common = counts.where((F.col("n") * FREQUENT_WORDS >= tokens) & (F.length("word") <= 64)).toPandas()
-    lookup = spark.sparkContext.broadcast(dict(zip(map(bytes, common["word"]), zip(np.log10((common["n"] + 0.1) / size).tolist(), common["gain"]))))
+    values = np.c_[np.log10((common["n"].to_numpy(float) + 0.1) / size), common["gain"].to_numpy(float)]
+    lookup = spark.sparkContext.broadcast((pa.array(map(bytes, common["word"]), pa.binary()), values))
     end = float(np.log10((ends + 0.1) / size))
 
-    @F.pandas_udf("tokens long, known long, base double, score double, rare array<struct<word:binary,n:int>>")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        frequent, rows, spelling = lookup.value, [], []
-        for text in texts:
-            found = words_of(text)
-            base, known, gain, rare = end, int(ends > 0), 0.0, []
-            for word, n in Counter(found).items():
-                if (value := frequent.get(word)) is None:
-                    rare.append((word, n))
-                else:
-                    base += n * value[0]
-                    gain += n * value[1]
-                    known += n
-            rows.append((len(found) + 1, known, base, rare, gain))
-            spelling.append(spelled(found))
-        scores = np.concatenate([score(model.value, part) for part in _sliced(spelling)] or [[]])
-        out = pd.DataFrame(rows, columns=["tokens", "known", "base", "rare", "gain"])
-        return out.assign(score=scores + out["gain"])[["tokens", "known", "base", "score", "rare"]]
+    def parts(texts: pa.Array) -> pa.Array:
+        spelling, stops = spelled_all(texts)
+        starts = np.r_[0, stops[:-1]]
+        words = words_in(spelling)
+        row = np.repeat(np.arange(len(texts)), np.add.reduceat(spelling == 32, starts, dtype=np.int64) if len(texts) else 0)
+        place = pc.index_in(words, value_set=lookup.value[0])
+        rare = place.is_null().to_numpy(zero_copy_only=False)
+        place, known = place.drop_null().to_numpy(), row[~rare]
+        total = lambda x=None: np.bincount(known, x, len(texts))
+        base, gain = (total(column[place]) for column in lookup.value[1].T)
+        # Each rare word once for a text, with its number.
+        names = words.filter(pa.array(rare)).dictionary_encode()
+        pairs, times = np.unique(row[rare] * max(len(names.dictionary), 1) + names.indices.to_numpy(), return_counts=True)
+        of, name = np.divmod(pairs, max(len(names.dictionary), 1))
+        rest = pa.StructArray.from_arrays([names.dictionary.take(pa.array(name)), times.astype(np.int32)], ["word", "n"])
+        scores = score(model.value, [spelling[a:b].tobytes() for a, b in zip(starts, stops)])
+        return pa.StructArray.from_arrays(
+            [np.bincount(row, minlength=len(texts)) + 1, total() + int(ends > 0), base + end, scores + gain,
+             pa.ListArray.from_arrays(np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32), rest)],
+            ["tokens", "known", "base", "score", "rare"])
+
+    @F.arrow_udf("tokens long, known long, base double, score double, rare array<struct<word:binary,n:int>>")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([parts(piece) for piece in _pieces(texts)])
 
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("id"), held_out.alias("held_out"),
                               run(F.col(text_col)).alias("out")).select("row_id", "id", "held_out", "out.*"), "scores")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from salesmart.llm import suffix_tree_lm as lm
 
@@ -37,6 +38,26 @@ def test_scores_and_baseline(spark):
     assert lm.score_texts(docs.limit(0)).count() == 0
 
 
+def test_texts_are_spelled_and_counted_together_as_one_by_one(monkeypatch):
+    # Made-up texts: white space of all kinds, characters that only look like it, and none at all.
+    texts = [None, "", " \t\n", "One  TWO\r\n\x0bthree\x0c", "a\x1cb\u00a0c \x00 \u00c4\u00d6", "one", " one two ", "x" * 90 + " one", ""]
+    plain = [lm.words_of(t) for t in texts]
+    monkeypatch.setattr(lm, "SLICE_BYTES", 20)
+    pieces = lm._pieces(pa.array(["not read", *texts], pa.string())[1:])
+    assert len(pieces) > 2 and sum(map(len, pieces)) == len(texts)
+    found = []
+    for piece in pieces:
+        spelling, ends = lm.spelled_all(piece)
+        found += [spelling[start:end].tobytes() for start, end in zip([0, *ends], ends)]
+    assert found == [lm.spelled(words) for words in plain]
+    training = [i % 3 > 0 for i in range(len(texts))]
+    counts = {True: Counter(), False: Counter()}
+    for kind, words in zip(training, plain):
+        counts[kind].update(words)
+    batches = list(lm._count_words(iter([pa.record_batch({"text": pa.array(texts, pa.string()), "training": training})])))
+    assert [dict(zip(*b.to_pydict().values())) for b in batches] == [dict(counts[True]), dict.fromkeys(counts[False], 0)]
+
+
 def _slow_score(model, text):
     state, total = 0, 0.0
     for _ in range(lm.DEPTH):
